@@ -2,7 +2,7 @@
 
 All of them are built-in Spark SQL expressions, so they stay inside
 whole-stage code generation. Jobs that call them expect the session time
-zone to be UTC (see ``gridcast.plans.workspace.use_utc``).
+zone to be UTC (see ``gridcast.plans.workspace.prepare_session``).
 """
 
 from __future__ import annotations
@@ -12,12 +12,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Accepted raw time texts, after trimming blanks: ISO 8601 with 'T' and a
-# 'Z' or numeric offset, or 'YYYY-MM-DD HH:MM:SS' which is read as UTC.
-_ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
-_SPACE_NO_ZONE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-
-
 def require_columns(df: DataFrame, required: Iterable[str], context: str) -> None:
     """Raise ValueError naming every required column missing from ``df``."""
     present = set(df.columns)
@@ -29,14 +23,22 @@ def require_columns(df: DataFrame, required: Iterable[str], context: str) -> Non
 def parse_utc_text(text: Column | str) -> Column:
     """Parse raw time text to a UTC instant; anything else gives NULL.
 
-    Impossible calendar values (month 13, 30 February) also give NULL
-    because ``try_to_timestamp`` validates the fields.
+    Accepted, after trimming blanks: ``YYYY-MM-DDTHH:MM:SS`` followed by
+    ``Z`` or a ``+HH:MM``/``-HH:MM`` offset, and ``YYYY-MM-DD HH:MM:SS``,
+    which is read as UTC. The shape is checked with cheap length and
+    character tests (no regular expression per row); the cast then
+    validates digits and calendar fields, so month 13 or 30 February give
+    NULL. The result does not depend on the session time zone.
     """
     t = F.trim(F.col(text) if isinstance(text, str) else text)
-    normalised = F.when(t.rlike(_ISO_WITH_ZONE), t).when(
-        t.rlike(_SPACE_NO_ZONE), F.concat(F.regexp_replace(t, " ", "T"), F.lit("Z"))
+    n = F.length(t)
+    sep = F.substring(t, 11, 1)
+    zoned = (n == 20) & t.endswith("Z") | (
+        (n == 25) & F.substring(t, 20, 1).isin("+", "-") & (F.substring(t, 23, 1) == ":")
     )
-    return F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    shaped = ((sep == "T") & zoned) | ((sep == " ") & (n == 19))
+    normalised = F.when(shaped, F.when(sep == " ", F.concat(t, F.lit("Z"))).otherwise(t))
+    return normalised.try_cast("timestamp")
 
 
 def clean_double(c: Column | str) -> Column:
@@ -47,8 +49,9 @@ def clean_double(c: Column | str) -> Column:
 
 
 def hour_start(ts: Column | str) -> Column:
-    """Start of the UTC hour of an instant."""
-    return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)
+    """Start of the UTC hour of an instant (independent of the session time zone)."""
+    secs = F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
 
 
 def plus_hours(ts: Column | str, hours: Column | int) -> Column:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.operators import covariates as cov
 from gridcast.plans.preparation import weekly_table
-from gridcast.plans.workspace import output_dir, read_table, use_utc, write_table
+from gridcast.plans.workspace import output_dir, read_table, prepare_session, write_table
 from gridcast.sources import weather
 
 
 def daily_weather_table(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return weather.parse_weather_files(read_table(spark, folder, "weather_files"))
 
 
@@ -21,7 +21,7 @@ def weekly_temperature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_weather_files(spark: SparkSession, folder: str) -> DataFrame:
     """Typed daily station temperatures; writes them and the list of rejected files."""
-    use_utc(spark)
+    prepare_session(spark)
     files = read_table(spark, folder, "weather_files")
     out = output_dir(spark, folder)
     weather.rejected_files(files).write.mode("overwrite").parquet(f"{out}/weather_rejected_files")

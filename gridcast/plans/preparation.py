@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import gaps, resample
-from gridcast.plans.workspace import output_dir, read_table, use_utc, write_table
+from gridcast.plans.workspace import output_dir, read_table, prepare_session, write_table
 from gridcast.sources import telemetry as tele
 
 KEYS = ("point_code",)
@@ -15,7 +15,7 @@ MAX_GAP_HOURS = 3
 
 def hourly_table(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly mean load per point from the raw telemetry of ``folder`` (not written)."""
-    use_utc(spark)
+    prepare_session(spark)
     return tele.hourly_load(read_table(spark, folder, "load_telemetry"))
 
 
@@ -39,7 +39,7 @@ def hourly_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """Per-point repeat and revision counts; writes the de-duplicated readings."""
-    use_utc(spark)
+    prepare_session(spark)
     raw = read_table(spark, folder, "load_telemetry")
     out = output_dir(spark, folder)
     raw.dropDuplicates(["reading_id"]).write.mode("overwrite").parquet(f"{out}/telemetry_deduplicated")
@@ -48,7 +48,7 @@ def dedupe_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings failing a cleaning rule with the first reason; writes clean and quarantined rows."""
-    use_utc(spark)
+    prepare_session(spark)
     classified = tele.classify_readings(
         read_table(spark, folder, "load_telemetry"), read_table(spark, folder, "metering_points")
     )
@@ -90,7 +90,7 @@ def weekly_load_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per point, what each cleaning step removed or filled, one row per step."""
-    use_utc(spark)
+    prepare_session(spark)
     raw = read_table(spark, folder, "load_telemetry")
     parsed = tele.parse_readings(tele.distinct_readings(raw)).where(F.col("point_code").isNotNull())
     removed = parsed.groupBy("point_code").agg(

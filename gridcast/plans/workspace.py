@@ -13,15 +13,44 @@ import hashlib
 import os
 import re
 import tempfile
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.checkpoint.dir"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC: hour, day and week labels are UTC."""
+_SHIPPED: set[str] = set()
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC and make this package importable on executors.
+
+    Hour, day and week labels are UTC. Grouped Arrow jobs run functions of
+    this package in executor Python workers, so the package is zipped once
+    per application into the shared folder and added with ``addPyFile``.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
+
+
+def ship_package(spark: SparkSession) -> None:
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    target = f"{shared_root(spark)}/gridcast-pkg-{re.sub(r'[^A-Za-z0-9]+', '_', app)}.zip"
+    if target.startswith("/") or target.startswith("file:"):
+        local = target.removeprefix("file:")
+        with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+            for base, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py") or name.endswith(".sql"):
+                        full = os.path.join(base, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        sc.addPyFile(local)
+    _SHIPPED.add(app)
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -34,14 +34,16 @@ def hourly_load(telemetry: DataFrame, start: str = SERIES_START) -> DataFrame:
 
     Copies of a reading count once: the first aggregation keys on
     ``reading_id`` inside the hour, the second averages the distinct
-    readings. Both aggregations are partial (map-side) so a point that sends
-    many readings per hour is combined before the shuffle.
+    readings. The rows are shuffled once, hashed on (point, hour), which
+    satisfies both aggregations; hashing on the hour as well keeps a point
+    that sends most of the readings spread over many tasks.
     """
     readings = (
         parse_readings(telemetry)
         .where(F.col("reading_ts").isNotNull() & F.col("load_mw").isNotNull())
         .where(F.col("reading_ts") >= F.to_timestamp(F.lit(start)))
         .select("point_code", hour_start("reading_ts").alias("hour_ts"), "reading_id", "load_mw")
+        .repartition("point_code", "hour_ts")
     )
     per_reading = readings.groupBy("point_code", "hour_ts", "reading_id").agg(
         F.first("load_mw").alias("load_mw")
