@@ -30,11 +30,20 @@ def weekly_table(spark: SparkSession, folder: str) -> DataFrame:
     return resample.resample_mean(filled, KEYS, "hour_ts", "load_mw", "week", "week_end")
 
 
+def with_month(df: DataFrame, ts: str = "hour_ts") -> DataFrame:
+    """Add the ``month`` partition column (first day of the UTC month of ``ts``).
+
+    Month partitions keep the file count at tasks x months; a day partition
+    would multiply it by thirty, and a point partition by the number of points.
+    """
+    return df.withColumn("month", F.trunc(F.to_date(ts), "month"))
+
+
 def hourly_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed hourly load per point, written partitioned by day and returned."""
-    hourly = hourly_table(spark, folder).withColumn("day", F.to_date("hour_ts"))
+    """Typed hourly load per point, written partitioned by month of the hour and returned."""
+    hourly = with_month(hourly_table(spark, folder))
     path = f"{output_dir(spark, folder)}/hourly_load"
-    return write_table(hourly, path, ["day"]).select("point_code", "hour_ts", "load_mw", "n_readings")
+    return write_table(hourly, path, ["month"]).select("point_code", "hour_ts", "load_mw", "n_readings")
 
 
 def dedupe_telemetry(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,3 +120,66 @@ def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
         "point_code",
         F.inline(F.array(*[F.struct(F.lit(s).alias("step"), F.col(s).alias("n")) for s in steps])),
     )
+
+
+RAW_TABLES = ("load_telemetry", "metering_points", "weather_files", "holiday_calendar", "issued_forecasts")
+REQUIRED_COLUMNS = {
+    "load_telemetry": tele.TELEMETRY_COLUMNS,
+    "metering_points": ("point_code", "country_code", "subdivision", "station_code"),
+    "weather_files": ("file_id", "file_name", "delivered_at", "content"),
+    "holiday_calendar": ("country_code", "subdivision", "holiday_date", "holiday_name"),
+    "issued_forecasts": ("forecast_id", "point_code", "provider", "issued_at", "target_ts", "forecast_mw"),
+}
+
+
+def inspect_raw_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and column name, position and type of every raw input table."""
+    from gridcast.sources.profile import check_required, profile_tables
+
+    prepare_session(spark)
+    tables = {name: read_table(spark, folder, name) for name in RAW_TABLES}
+    check_required(tables, REQUIRED_COLUMNS)
+    return profile_tables(spark, tables)
+
+
+def prepare_load_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw telemetry, weather files and holidays to the weekly modelling table per point.
+
+    Writes the filled hourly, daily, weekly load, weekly temperature, merged
+    weekly and data-quality tables, overwriting earlier outputs. The filled
+    hourly table is written once and the later tables read it back, so the
+    raw telemetry is scanned and shuffled once.
+    """
+    from gridcast.operators import covariates as cov
+    from gridcast.sources import weather
+
+    prepare_session(spark)
+    tables = {name: read_table(spark, folder, name) for name in RAW_TABLES}
+    from gridcast.sources.profile import check_required
+
+    check_required(tables, {k: v for k, v in REQUIRED_COLUMNS.items() if k != "issued_forecasts"})
+    out = output_dir(spark, folder)
+    filled = gaps.fill_hourly(tele.hourly_load(tables["load_telemetry"]), KEYS, max_gap=MAX_GAP_HOURS)
+    filled = write_table(with_month(filled), f"{out}/prepared/hourly_filled", ["month"]).drop("month")
+    daily = resample.resample_mean(filled, KEYS, "hour_ts", "load_mw", "day", "date")
+    write_table(daily, f"{out}/prepared/daily_load")
+    weekly = write_table(resample.resample_mean(filled, KEYS, "hour_ts", "load_mw", "week", "week_end"),
+                         f"{out}/prepared/weekly_load")
+    temps = write_table(cov.weekly_temperature(weather.parse_weather_files(tables["weather_files"])),
+                        f"{out}/prepared/weekly_temperature")
+    points = tables["metering_points"]
+    with_temp = cov.join_weekly_temperature(weekly, points, temps)
+    holidays = cov.holiday_week_features(weekly, points, tables["holiday_calendar"])
+    merged = (
+        weekly.join(with_temp.drop("load_mw"), [*KEYS, "week_end"], "left")
+        .join(holidays, [*KEYS, "week_end"], "left")
+        .select(
+            *KEYS, "week_end", "load_mw", "n_obs",
+            "temperature_2m_mean", "temperature_2m_min", "temperature_2m_max",
+            F.coalesce("holiday_count", F.lit(0)).cast("int").alias("holiday_count"),
+            F.coalesce("has_holiday", F.lit(0)).cast("int").alias("has_holiday"),
+        )
+    )
+    merged = write_table(merged, f"{out}/prepared/weekly_merged")
+    write_table(quality_summary(spark, folder), f"{out}/prepared/data_quality_summary")
+    return merged
