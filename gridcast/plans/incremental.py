@@ -1,0 +1,34 @@
+"""Incremental stage: batch upserts and streams that keep the hourly table and provider scores current."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridcast.plans.workspace import output_dir, prepare_session, read_table
+from gridcast.streaming import hourly as hourly_stream
+from gridcast.streaming import scores as score_stream
+
+MERGE_FROM = "2020-07-01"
+
+
+def merge_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Store telemetry received before July 2020, then upsert each later day of arrivals."""
+    prepare_session(spark)
+    state = f"{output_dir(spark, folder)}/merge_hourly"
+    return hourly_stream.merge_daily_batches(spark, state, read_table(spark, folder, "load_telemetry"), MERGE_FROM)
+
+
+def stream_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly load kept current from telemetry replayed as a stream; resumes after a stop."""
+    prepare_session(spark)
+    state = f"{output_dir(spark, folder)}/stream_hourly"
+    return hourly_stream.stream_hourly(spark, state, read_table(spark, folder, "load_telemetry"))
+
+
+def stream_forecast_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider scores kept current while forecasts and telemetry both stream in; resumes after a stop."""
+    prepare_session(spark)
+    state = f"{output_dir(spark, folder)}/stream_scores"
+    return score_stream.stream_scores(
+        spark, state, read_table(spark, folder, "load_telemetry"), read_table(spark, folder, "issued_forecasts")
+    )

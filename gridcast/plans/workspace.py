@@ -15,6 +15,7 @@ import re
 import tempfile
 import zipfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.checkpoint.dir"
@@ -90,3 +91,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table can be read at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
