@@ -77,3 +77,39 @@ def differenced_table(spark: SparkSession, folder: str) -> DataFrame:
 def differenced_series(spark: SparkSession, folder: str) -> DataFrame:
     """Level, first, seasonal and first-then-seasonal differences of weekly load."""
     return differenced_table(spark, folder)
+
+
+def stl_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend, seasonal (period 52) and residual parts of each point's weekly load."""
+    from gridcast.operators.stl import stl_decomposition as stl
+    from gridcast.plans.workspace import prepare_session
+
+    prepare_session(spark)
+    return stl(weekly_table(spark, folder), KEYS, "week_end", "load_mw", period=SEASON)
+
+
+def explore_load_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every exploratory table per point and returns (table, rows) for each."""
+    from gridcast.plans.covariates import join_weekly_temperature
+    from gridcast.plans.workspace import output_dir, write_table
+
+    out = f"{output_dir(spark, folder)}/exploration"
+    tables = {
+        "weekday_profile": weekday_profile(spark, folder),
+        "hour_profile": hour_profile(spark, folder),
+        "month_profile": month_profile(spark, folder),
+        "rolling_stats_52": rolling_stats_52(spark, folder),
+        "last_104_weeks": last_104_weeks(spark, folder),
+        "stl_decomposition": stl_decomposition(spark, folder),
+        "load_temperature_pairs": join_weekly_temperature(spark, folder)
+        .where(F.col("temperature_2m_mean").isNotNull())
+        .select(*KEYS, "week_end", "load_mw", "temperature_2m_mean"),
+    }
+    counts = []
+    for name, df in tables.items():
+        written = write_table(df, f"{out}/{name}")
+        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
