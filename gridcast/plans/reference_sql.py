@@ -1,0 +1,71 @@
+"""DuckDB statements of what some jobs return, over the raw tables registered as views.
+
+They restate the jobs' definitions in plain SQL so tests can compare the
+Spark results with an independent engine. Timestamps are returned as UTC
+wall-clock values.
+"""
+
+# Typed hourly load: accepted time shapes, copies counted once, NaN as null, from 2015 on.
+HOURLY_LOAD_SQL = """
+WITH r AS (
+  SELECT DISTINCT reading_id, point_code, trim(utc_timestamp) AS t,
+         CASE WHEN isnan(load_mw) THEN NULL ELSE load_mw END AS load_mw
+  FROM load_telemetry
+), p AS (
+  SELECT reading_id, point_code, load_mw,
+         CASE
+           WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(Z|[+-]\\d{2}:\\d{2})')
+             THEN timezone('UTC', try_cast(t AS TIMESTAMPTZ))
+           WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+             THEN try_cast(t AS TIMESTAMP)
+         END AS ts
+  FROM r
+)
+SELECT point_code, date_trunc('hour', ts) AS hour_ts, avg(load_mw) AS load_mw,
+       count(reading_id) AS n_readings
+FROM p
+WHERE ts IS NOT NULL AND load_mw IS NOT NULL AND ts >= TIMESTAMP '2015-01-01'
+GROUP BY 1, 2
+"""
+
+# Latest issue per point, provider and target hour.
+LATEST_ISSUED_SQL = """
+SELECT point_code, provider, timezone('UTC', target_ts) AS target_ts, forecast_id,
+       timezone('UTC', issued_at) AS issued_at, horizon_h, forecast_mw,
+       lower_80, upper_80, lower_95, upper_95
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY point_code, provider, target_ts
+                               ORDER BY issued_at DESC, forecast_id DESC) AS rk
+  FROM issued_forecasts
+  WHERE point_code IS NOT NULL AND provider IS NOT NULL AND target_ts IS NOT NULL
+) WHERE rk = 1
+"""
+
+# Issued forecasts whose interval chain is false or unknown while some bound is present.
+INTERVAL_ORDER_VIOLATIONS_SQL = """
+SELECT forecast_id, point_code, provider, timezone('UTC', target_ts) AS target_ts
+FROM issued_forecasts
+WHERE (lower_80 IS NOT NULL OR upper_80 IS NOT NULL OR lower_95 IS NOT NULL OR upper_95 IS NOT NULL)
+  AND NOT coalesce(lower_95 <= lower_80 AND lower_80 <= forecast_mw AND forecast_mw <= upper_80
+                   AND upper_80 <= upper_95, false)
+"""
+
+# Repeat and revision counts per point.
+DEDUPE_SUMMARY_SQL = """
+WITH per_reading AS (
+  SELECT point_code, reading_id, count(*) AS copies, any_value(trim(utc_timestamp)) AS t
+  FROM load_telemetry GROUP BY 1, 2
+), parsed AS (
+  SELECT *, CASE
+           WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(Z|[+-]\\d{2}:\\d{2})')
+             THEN timezone('UTC', try_cast(t AS TIMESTAMPTZ))
+           WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+             THEN try_cast(t AS TIMESTAMP)
+         END AS ts
+  FROM per_reading
+)
+SELECT point_code, sum(copies)::BIGINT AS rows, count(*)::BIGINT AS distinct_readings,
+       (sum(copies) - count(*))::BIGINT AS repeated_rows,
+       (count(ts) - count(DISTINCT ts))::BIGINT AS revised_readings
+FROM parsed GROUP BY 1
+"""
