@@ -104,7 +104,7 @@ def compare_weekly_models(spark: SparkSession, folder: str) -> DataFrame:
     return scores.skill_and_rank(metrics, KEYS)
 
 
-def interval_coverage_weekly(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage of the ARIMA and regression-ARIMA 80% and 95% intervals per point."""
     s1, _ = sarima_outputs(spark, folder)
     s2, _ = sarimax_outputs(spark, folder)
