@@ -12,6 +12,51 @@ from gridcast.sources import telemetry as tele
 KEYS = ("point_code",)
 MAX_GAP_HOURS = 3
 
+# DuckDB statement of the same result over the raw tables as views; timestamps as UTC wall-clock values.
+# Typed hourly load: accepted time shapes, copies counted once, NaN as null, from 2015 on.
+HOURLY_LOAD_SQL = """
+WITH r AS (
+  SELECT DISTINCT reading_id, point_code, trim(utc_timestamp) AS t,
+         CASE WHEN isnan(load_mw) THEN NULL ELSE load_mw END AS load_mw
+  FROM load_telemetry
+), p AS (
+  SELECT reading_id, point_code, load_mw,
+         CASE
+           WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(Z|[+-]\\d{2}:\\d{2})')
+             THEN timezone('UTC', try_cast(t AS TIMESTAMPTZ))
+           WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+             THEN try_cast(t AS TIMESTAMP)
+         END AS ts
+  FROM r
+)
+SELECT point_code, date_trunc('hour', ts) AS hour_ts, avg(load_mw) AS load_mw,
+       count(reading_id) AS n_readings
+FROM p
+WHERE ts IS NOT NULL AND load_mw IS NOT NULL AND ts >= TIMESTAMP '2015-01-01'
+GROUP BY 1, 2
+"""
+
+# DuckDB statement of the same result over the raw tables as views; timestamps as UTC wall-clock values.
+# Repeat and revision counts per point.
+DEDUPE_SUMMARY_SQL = """
+WITH per_reading AS (
+  SELECT point_code, reading_id, count(*) AS copies, any_value(trim(utc_timestamp)) AS t
+  FROM load_telemetry GROUP BY 1, 2
+), parsed AS (
+  SELECT *, CASE
+           WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(Z|[+-]\\d{2}:\\d{2})')
+             THEN timezone('UTC', try_cast(t AS TIMESTAMPTZ))
+           WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+             THEN try_cast(t AS TIMESTAMP)
+         END AS ts
+  FROM per_reading
+)
+SELECT point_code, sum(copies)::BIGINT AS rows, count(*)::BIGINT AS distinct_readings,
+       (sum(copies) - count(*))::BIGINT AS repeated_rows,
+       (count(ts) - count(DISTINCT ts))::BIGINT AS revised_readings
+FROM parsed GROUP BY 1
+"""
+
 
 def hourly_table(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly mean load per point from the raw telemetry of ``folder`` (not written)."""

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.plans import reference_sql
+from gridcast.plans import issued, preparation
 from gridcast.plans.workspace import prepare_session
 from gridcast.sources import forecasts as fc
 from gridcast.sources import telemetry as tele
@@ -88,19 +88,19 @@ def test_hourly_load_matches_duckdb(spark, data_dir, odd):
     prepare_session(spark)
     got = tele.hourly_load(spark.read.parquet(f"{folder}/load_telemetry.parquet")).collect()
     con = _duck(folder, ["load_telemetry"])
-    _compare(got, con.execute(reference_sql.HOURLY_LOAD_SQL).fetchall())
+    _compare(got, con.execute(preparation.HOURLY_LOAD_SQL).fetchall())
 
 
 def test_dedupe_summary_matches_duckdb(spark, data_dir):
     folder = os.path.join(os.path.dirname(data_dir), "odd")
     got = tele.dedupe_summary(spark.read.parquet(f"{folder}/load_telemetry.parquet")).collect()
-    _compare(got, _duck(folder, ["load_telemetry"]).execute(reference_sql.DEDUPE_SUMMARY_SQL).fetchall())
+    _compare(got, _duck(folder, ["load_telemetry"]).execute(preparation.DEDUPE_SUMMARY_SQL).fetchall())
 
 
 def test_latest_forecasts_and_interval_checks_match_duckdb(spark, data_dir):
     prepare_session(spark)
     issued = spark.read.parquet(f"{data_dir}/issued_forecasts.parquet")
     con = _duck(data_dir, ["issued_forecasts"])
-    _compare(fc.latest_issued(issued).collect(), con.execute(reference_sql.LATEST_ISSUED_SQL).fetchall())
+    _compare(fc.latest_issued(issued).collect(), con.execute(issued.LATEST_ISSUED_SQL).fetchall())
     got = checks.interval_order_violations(issued).select("forecast_id", "point_code", "provider", "target_ts")
-    _compare(got.collect(), con.execute(reference_sql.INTERVAL_ORDER_VIOLATIONS_SQL).fetchall())
+    _compare(got.collect(), con.execute(issued.INTERVAL_ORDER_VIOLATIONS_SQL).fetchall())
