@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridcast.functions import calendar_columns
 from gridcast.operators import covariates as cov
 from gridcast.operators import features as feat
-from gridcast.operators import splits, windows
+from gridcast.operators import scaling, splits, windows
 from gridcast.plans.covariates import weekly_temperature_table
 from gridcast.plans.exploration import HOLDOUT_YEARS
 from gridcast.plans.preparation import KEYS, filled_hourly_table, weekly_table
@@ -83,17 +83,8 @@ def standardize_covariates(spark: SparkSession, folder: str) -> DataFrame:
     """Z-scores of weekly temperature and holiday count from train-period statistics."""
     rows = merged_weekly_table(spark, folder).dropna(subset=["load_mw", *feat.TEMPERATURES])
     split = splits.holdout_split(rows, KEYS, "week_end", years=HOLDOUT_YEARS)
-    g = Window.partitionBy(*KEYS)
-    is_train = F.col("split") == "train"
-
-    def z(col: str) -> F.Column:
-        x = F.col(col).cast("double")
-        m = F.avg(F.when(is_train, x)).over(g)
-        s = F.stddev_pop(F.when(is_train, x)).over(g)
-        return (x - m) / F.when(s == 0, F.lit(1.0)).otherwise(s)
-
-    return split.select(*KEYS, "week_end", "split", z("temperature_2m_mean").alias("temp_z"),
-                        z("holiday_count").alias("holiday_z"))
+    scaled = scaling.standard_scale(split, KEYS, {"temperature_2m_mean": "temp_z", "holiday_count": "holiday_z"})
+    return scaled.select(*KEYS, "week_end", "split", "temp_z", "holiday_z")
 
 
 def hourly_split_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,13 +94,8 @@ def hourly_split_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def minmax_scale_series(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly load scaled to each point's train range, test values not clipped."""
-    split = hourly_split_table(spark, folder)
-    g = Window.partitionBy(*KEYS)
-    is_train = F.col("split") == "train"
-    lo = F.min(F.when(is_train, F.col("load_mw"))).over(g)
-    hi = F.max(F.when(is_train, F.col("load_mw"))).over(g)
-    rng = F.when(hi - lo == 0, F.lit(1.0)).otherwise(hi - lo)
-    return split.select(*KEYS, "hour_ts", "split", ((F.col("load_mw") - lo) / rng).alias("scaled"))
+    scaled = scaling.minmax_scale(hourly_split_table(spark, folder), KEYS, "load_mw", "scaled")
+    return scaled.select(*KEYS, "hour_ts", "split", "scaled")
 
 
 def sequence_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.operators import arima, scores, splits
+from gridcast.operators import arima, scaling, scores, splits
 from gridcast.plans.exploration import HOLDOUT_YEARS, SEASON, holdout_table
 from gridcast.plans.features import merged_weekly_table
 from gridcast.plans.preparation import KEYS
@@ -53,21 +53,11 @@ def sarima_search_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardized_split(spark: SparkSession, folder: str) -> DataFrame:
     """Merged weekly rows with complete weather, split, and covariates z-scored on train rows."""
-    from pyspark.sql import Window
-
     rows = merged_weekly_table(spark, folder).dropna(
         subset=["load_mw", "temperature_2m_mean", "temperature_2m_min", "temperature_2m_max"]
     )
     split = splits.holdout_split(rows, KEYS, "week_end", years=HOLDOUT_YEARS)
-    g = Window.partitionBy(*KEYS)
-    is_train = F.col("split") == "train"
-    out = split
-    for src, dst in (("temperature_2m_mean", "temp_z"), ("holiday_count", "holiday_z")):
-        x = F.col(src).cast("double")
-        m = F.avg(F.when(is_train, x)).over(g)
-        s = F.stddev_pop(F.when(is_train, x)).over(g)
-        out = out.withColumn(dst, (x - m) / F.when(s == 0, F.lit(1.0)).otherwise(s))
-    return out
+    return scaling.standard_scale(split, KEYS, {"temperature_2m_mean": "temp_z", "holiday_count": "holiday_z"})
 
 
 def sarimax_outputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -88,7 +88,8 @@ def hourly_load(spark: SparkSession, folder: str) -> DataFrame:
     """Typed hourly load per point, written partitioned by month of the hour and returned."""
     hourly = with_month(hourly_table(spark, folder))
     path = f"{output_dir(spark, folder)}/hourly_load"
-    return write_table(hourly, path, ["month"]).select("point_code", "hour_ts", "load_mw", "n_readings")
+    written = write_table(hourly, path, ["month"], sort_by=["month", "point_code", "hour_ts"])
+    return written.select("point_code", "hour_ts", "load_mw", "n_readings")
 
 
 def dedupe_telemetry(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +206,9 @@ def prepare_load_data(spark: SparkSession, folder: str) -> DataFrame:
     check_required(tables, {k: v for k, v in REQUIRED_COLUMNS.items() if k != "issued_forecasts"})
     out = output_dir(spark, folder)
     filled = gaps.fill_hourly(tele.hourly_load(tables["load_telemetry"]), KEYS, max_gap=MAX_GAP_HOURS)
-    filled = write_table(with_month(filled), f"{out}/prepared/hourly_filled", ["month"]).drop("month")
+    filled = write_table(
+        with_month(filled), f"{out}/prepared/hourly_filled", ["month"], sort_by=["month", "point_code", "hour_ts"]
+    ).drop("month")
     daily = resample.resample_mean(filled, KEYS, "hour_ts", "load_mw", "day", "date")
     write_table(daily, f"{out}/prepared/daily_load")
     weekly = write_table(resample.resample_mean(filled, KEYS, "hour_ts", "load_mw", "week", "week_end"),

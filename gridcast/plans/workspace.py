@@ -78,13 +78,29 @@ def output_dir(spark: SparkSession, inputs: str) -> str:
     return f"{shared_root(spark)}/gridcast-out/{slug}-{digest}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite a Parquet table and return it read back (this also cuts lineage)."""
-    writer = df.write.mode("overwrite")
+def write_table(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    sort_by: list[str] | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Overwrite a table and return it read back (this also cuts lineage).
+
+    ``sort_by`` orders rows within each task before writing, so files hold
+    narrow key and time ranges and their min/max statistics skip well.
+    ``fmt`` is ``parquet`` or ``csv`` (with a header); CSV is read back as text.
+    """
+    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+        back = df.sparkSession.read.option("header", True).csv(path)
+    else:
+        writer.parquet(path)
+        back = df.sparkSession.read.parquet(path)
     return back.select(*df.columns)
 
 
