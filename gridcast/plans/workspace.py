@@ -71,11 +71,17 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+# Layout version of the written state (stream checkpoints, arrival logs, stage markers).
+# A new version starts from empty state instead of resuming state of another layout.
+STATE_VERSION = "v2"
+
+
 def output_dir(spark: SparkSession, inputs: str) -> str:
-    """Stable output folder for one input folder, so a rerun overwrites its earlier outputs."""
+    """Stable output folder for one input folder, so a rerun overwrites its earlier outputs
+    and resumable jobs (streams, the stage runner) pick up their saved progress."""
     slug = re.sub(r"[^A-Za-z0-9]+", "_", os.path.basename(inputs.rstrip("/")))[-40:]
     digest = hashlib.sha1(inputs.encode()).hexdigest()[:10]
-    return f"{shared_root(spark)}/gridcast-out/{slug}-{digest}"
+    return f"{shared_root(spark)}/gridcast-out/{STATE_VERSION}/{slug}-{digest}"
 
 
 def write_table(
