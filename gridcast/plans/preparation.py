@@ -36,6 +36,37 @@ WHERE ts IS NOT NULL AND load_mw IS NOT NULL AND ts >= TIMESTAMP '2015-01-01'
 GROUP BY 1, 2
 """
 
+# DuckDB statement of the same result over the raw tables as views; timestamps as UTC wall-clock values.
+GAP_RUNS_SQL = """
+WITH h AS (""" + HOURLY_LOAD_SQL + """), k AS (
+  SELECT point_code, hour_ts, lead(hour_ts) OVER (PARTITION BY point_code ORDER BY hour_ts) AS next_ts FROM h
+)
+SELECT point_code, hour_ts + INTERVAL 1 HOUR AS run_start, next_ts - INTERVAL 1 HOUR AS run_end,
+       CAST((epoch(next_ts) - epoch(hour_ts)) // 3600 - 1 AS BIGINT) AS hours
+FROM k WHERE next_ts IS NOT NULL AND next_ts > hour_ts + INTERVAL 1 HOUR
+"""
+
+# DuckDB statement of the same result over the raw tables as views; weeks run Monday to Sunday.
+WEEKLY_LOAD_SQL = """
+WITH h AS (""" + HOURLY_LOAD_SQL + """), k AS (
+  SELECT point_code, hour_ts, load_mw,
+         lead(hour_ts) OVER (PARTITION BY point_code ORDER BY hour_ts) AS next_ts,
+         lead(load_mw) OVER (PARTITION BY point_code ORDER BY hour_ts) AS next_v
+  FROM h
+), g AS (
+  SELECT point_code, hour_ts, load_mw, next_v,
+         coalesce((epoch(next_ts) - epoch(hour_ts)) // 3600 - 1, 0) AS gap
+  FROM k
+), filled AS (
+  SELECT point_code, hour_ts + to_hours(CAST(j AS BIGINT)) AS ts,
+         CASE WHEN j = 0 THEN load_mw
+              WHEN gap <= 3 THEN load_mw + (next_v - load_mw) * j / (gap + 1) END AS v
+  FROM g, unnest(generate_series(0, CAST(gap AS BIGINT))) AS t(j)
+)
+SELECT point_code, CAST(date_trunc('week', ts) AS DATE) + 6 AS week_end, avg(v) AS load_mw, count(v) AS n_obs
+FROM filled WHERE v IS NOT NULL GROUP BY 1, 2
+"""
+
 # DuckDB statement of the same result over the raw tables as views; timestamps as UTC wall-clock values.
 # Repeat and revision counts per point.
 DEDUPE_SUMMARY_SQL = """

@@ -27,7 +27,10 @@ from gridcast.streaming.arrivals import write_arrival_log
 
 
 def _merge_latest(spark: SparkSession, state: str, forecasts: DataFrame, tag: str) -> DataFrame:
-    """Merge new issues into the latest table; returns the touched (point_code) keys."""
+    """Merge new issues into the latest table; returns the touched (point_code) keys.
+
+    Only the target months present in the new issues are read and rewritten.
+    """
     new = latest_issued(forecasts).withColumn("month", F.trunc(F.to_date("target_ts"), "month"))
     path = f"{state}/latest"
     if not table_exists(spark, path):
@@ -47,10 +50,21 @@ def _merge_latest(spark: SparkSession, state: str, forecasts: DataFrame, tag: st
 
 
 def _refresh_scores(spark: SparkSession, state: str, touched: DataFrame, tag: str) -> None:
+    """Recompute the scores of the touched points from stored state.
+
+    Hourly actuals are read only for the months that hold forecasts of
+    those points (a short list of partition values), not the whole history.
+    """
     from gridcast.plans.issued import score_table
 
     latest = spark.read.parquet(f"{state}/latest").join(touched, "point_code", "left_semi")
-    hourly = upsert.hourly_table(spark, state).join(touched, "point_code", "left_semi")
+    months = [r[0] for r in latest.select("month").distinct().collect()]
+    hourly = (
+        upsert.read_hourly(spark, state)
+        .where(F.col("month").isin(months))
+        .join(touched, "point_code", "left_semi")
+        .select(*upsert.HOURLY_COLUMNS)
+    )
     fresh = score_table(pair_with_actuals(latest.select(*ISSUED_COLUMNS), hourly))
     path = f"{state}/scores"
     if table_exists(spark, path):
