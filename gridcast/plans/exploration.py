@@ -88,9 +88,19 @@ def stl_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     return stl(weekly_table(spark, folder), KEYS, "week_end", "load_mw", period=SEASON)
 
 
+def load_temperature_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly load against same-week station mean temperature per point (weeks with both)."""
+    from gridcast.plans.covariates import join_weekly_temperature
+
+    return (
+        join_weekly_temperature(spark, folder)
+        .where(F.col("temperature_2m_mean").isNotNull())
+        .select(*KEYS, "week_end", "load_mw", "temperature_2m_mean")
+    )
+
+
 def explore_load_series(spark: SparkSession, folder: str) -> DataFrame:
     """Writes every exploratory table per point and returns (table, rows) for each."""
-    from gridcast.plans.covariates import join_weekly_temperature
     from gridcast.plans.workspace import output_dir, write_table
 
     out = f"{output_dir(spark, folder)}/exploration"
@@ -101,9 +111,7 @@ def explore_load_series(spark: SparkSession, folder: str) -> DataFrame:
         "rolling_stats_52": rolling_stats_52(spark, folder),
         "last_104_weeks": last_104_weeks(spark, folder),
         "stl_decomposition": stl_decomposition(spark, folder),
-        "load_temperature_pairs": join_weekly_temperature(spark, folder)
-        .where(F.col("temperature_2m_mean").isNotNull())
-        .select(*KEYS, "week_end", "load_mw", "temperature_2m_mean"),
+        "load_temperature_pairs": load_temperature_pairs(spark, folder),
     }
     counts = []
     for name, df in tables.items():

@@ -20,9 +20,16 @@ def grid_table(spark: SparkSession, folder: str) -> DataFrame:
     return arima.sarima_grid(train, KEYS, "week_end", "load_mw")
 
 
-def stored_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """The order-search grid, written once per run so later steps reuse the fits."""
-    return write_table(grid_table(spark, folder), f"{output_dir(spark, folder)}/sarima_grid")
+def stored_grid(spark: SparkSession, folder: str, owner: str | None = None) -> DataFrame:
+    """The order-search grid, written once so later steps reuse the fits instead of refitting.
+
+    The ``sarima_grid`` output is the published table; other jobs keep their
+    own copy under ``_work/<owner>`` so jobs running side by side never
+    overwrite a table another one is reading.
+    """
+    out = output_dir(spark, folder)
+    path = f"{out}/sarima_grid" if owner is None else f"{out}/_work/{owner}/sarima_grid"
+    return write_table(grid_table(spark, folder), path)
 
 
 def sarima_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,16 +39,16 @@ def sarima_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_best_order(spark: SparkSession, folder: str) -> DataFrame:
     """Per point, the least-AIC converged order (else least AIC), or an error row."""
-    return arima.select_best_order(stored_grid(spark, folder), KEYS)
+    return arima.select_best_order(stored_grid(spark, folder, "select_best_order"), KEYS)
 
 
 def check_grid_complete(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate orders missing from, repeated in or foreign to each point's grid."""
-    return arima.grid_violations(stored_grid(spark, folder), KEYS)
+    return arima.grid_violations(stored_grid(spark, folder, "check_grid_complete"), KEYS)
 
 
-def sarima_outputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    best = arima.select_best_order(stored_grid(spark, folder), KEYS)
+def sarima_outputs(spark: SparkSession, folder: str, owner: str = "sarima") -> tuple[DataFrame, DataFrame]:
+    best = arima.select_best_order(stored_grid(spark, folder, owner), KEYS)
     return arima.sarima_forecast(holdout_table(spark, folder), best, KEYS, "week_end", "load_mw")
 
 
@@ -73,7 +80,7 @@ def sarimax_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Covariate, AR, MA and variance parameters of each point's ARIMA and regression-ARIMA fits."""
-    _, c1 = sarima_outputs(spark, folder)
+    _, c1 = sarima_outputs(spark, folder, "model_coefficients")
     _, c2 = sarimax_outputs(spark, folder)
     return c1.unionByName(c2)
 
@@ -84,9 +91,10 @@ def compare_weekly_models(spark: SparkSession, folder: str) -> DataFrame:
     from gridcast.plans.trees import tree_forecast_table
 
     base = forecast_table(spark, folder).select(*KEYS, "model", "week_end", "actual", "forecast")
-    s1, _ = sarima_outputs(spark, folder)
+    s1, _ = sarima_outputs(spark, folder, "compare_weekly_models")
     s2, _ = sarimax_outputs(spark, folder)
-    parts = [base, s1.select(base.columns), s2.select(base.columns), tree_forecast_table(spark, folder).select(base.columns)]
+    trees_part = tree_forecast_table(spark, folder, "compare_weekly_models").select(base.columns)
+    parts = [base, s1.select(base.columns), s2.select(base.columns), trees_part]
     allf = parts[0]
     for p in parts[1:]:
         allf = allf.unionByName(p)
@@ -96,7 +104,7 @@ def compare_weekly_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage of the ARIMA and regression-ARIMA 80% and 95% intervals per point."""
-    s1, _ = sarima_outputs(spark, folder)
+    s1, _ = sarima_outputs(spark, folder, "weekly_interval_coverage")
     s2, _ = sarimax_outputs(spark, folder)
     both = s1.unionByName(s2)
     levels = F.array(

@@ -174,16 +174,16 @@ def weekly_load_means(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_table(spark, folder)
 
 
-def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per point, what each cleaning step removed or filled, one row per step."""
-    prepare_session(spark)
-    raw = read_table(spark, folder, "load_telemetry")
+def quality_table(raw: DataFrame, filled: DataFrame) -> DataFrame:
+    """Per point, what each cleaning step removed or filled, one row per step (all five listed).
+
+    ``raw`` is the telemetry, ``filled`` the gap-filled hourly grid (with ``filled``).
+    """
     parsed = tele.parse_readings(tele.distinct_readings(raw)).where(F.col("point_code").isNotNull())
     removed = parsed.groupBy("point_code").agg(
         F.count_if(F.col("reading_ts").isNull()).alias("bad_timestamp"),
         F.count_if(F.col("reading_ts") < F.to_timestamp(F.lit(tele.SERIES_START))).alias("before_start"),
     )
-    filled = gaps.fill_hourly(tele.hourly_load(raw), KEYS, max_gap=MAX_GAP_HOURS)
     grid = filled.groupBy("point_code").agg(
         F.count_if(F.col("load_mw").isNull() | F.col("filled")).alias("missing_hours"),
         F.count_if(F.col("filled")).alias("filled_hours"),
@@ -199,6 +199,13 @@ def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per point, what each cleaning step removed or filled, one row per step."""
+    prepare_session(spark)
+    raw = read_table(spark, folder, "load_telemetry")
+    filled = gaps.fill_hourly(tele.hourly_load(raw), KEYS, max_gap=MAX_GAP_HOURS)
+    return quality_table(raw, filled)
+
 RAW_TABLES = ("load_telemetry", "metering_points", "weather_files", "holiday_calendar", "issued_forecasts")
 REQUIRED_COLUMNS = {
     "load_telemetry": tele.TELEMETRY_COLUMNS,
@@ -240,9 +247,10 @@ def prepare_load_data(spark: SparkSession, folder: str) -> DataFrame:
     filled = write_table(
         with_month(filled), f"{out}/prepared/hourly_filled", ["month"], sort_by=["month", "point_code", "hour_ts"]
     ).drop("month")
-    daily = resample.resample_mean(filled, KEYS, "hour_ts", "load_mw", "day", "date")
+    filled_values = filled.select(*KEYS, "hour_ts", "load_mw")
+    daily = resample.resample_mean(filled_values, KEYS, "hour_ts", "load_mw", "day", "date")
     write_table(daily, f"{out}/prepared/daily_load")
-    weekly = write_table(resample.resample_mean(filled, KEYS, "hour_ts", "load_mw", "week", "week_end"),
+    weekly = write_table(resample.resample_mean(filled_values, KEYS, "hour_ts", "load_mw", "week", "week_end"),
                          f"{out}/prepared/weekly_load")
     temps = write_table(cov.weekly_temperature(weather.parse_weather_files(tables["weather_files"])),
                         f"{out}/prepared/weekly_temperature")
@@ -260,5 +268,5 @@ def prepare_load_data(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     merged = write_table(merged, f"{out}/prepared/weekly_merged")
-    write_table(quality_summary(spark, folder), f"{out}/prepared/data_quality_summary")
+    write_table(quality_table(tables["load_telemetry"], filled), f"{out}/prepared/data_quality_summary")
     return merged

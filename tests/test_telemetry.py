@@ -99,8 +99,8 @@ def test_dedupe_summary_matches_duckdb(spark, data_dir):
 
 def test_latest_forecasts_and_interval_checks_match_duckdb(spark, data_dir):
     prepare_session(spark)
-    issued = spark.read.parquet(f"{data_dir}/issued_forecasts.parquet")
+    raw = spark.read.parquet(f"{data_dir}/issued_forecasts.parquet")
     con = _duck(data_dir, ["issued_forecasts"])
-    _compare(fc.latest_issued(issued).collect(), con.execute(issued.LATEST_ISSUED_SQL).fetchall())
-    got = checks.interval_order_violations(issued).select("forecast_id", "point_code", "provider", "target_ts")
+    _compare(fc.latest_issued(raw).collect(), con.execute(issued.LATEST_ISSUED_SQL).fetchall())
+    got = checks.interval_order_violations(raw).select("forecast_id", "point_code", "provider", "target_ts")
     _compare(got.collect(), con.execute(issued.INTERVAL_ORDER_VIOLATIONS_SQL).fetchall())
