@@ -64,3 +64,37 @@ def holiday_week_features(weekly: DataFrame, points: DataFrame, calendar: DataFr
         F.count_distinct("holiday_date").cast("int").alias("holiday_count")
     )
     return counts.withColumn("has_holiday", (F.col("holiday_count") > 0).cast("int"))
+
+
+def weekly_with_covariates(
+    weekly: DataFrame, points: DataFrame, weekly_temp: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Weekly load with station temperatures, ``holiday_count`` and ``has_holiday`` in one pass.
+
+    The weekly rows flow once through the point, temperature and calendar
+    joins and one aggregation on (point, week), so the weekly series is not
+    computed again for each covariate and joined back. ``collect_set`` of the
+    holiday dates (a handful per week) counts distinct dates with a
+    partial aggregate.
+    """
+    require_columns(points, ["point_code", "station_code", "country_code", "subdivision"], "metering points")
+    pts = points.select(
+        "point_code", "station_code", "country_code", F.col("subdivision").alias("point_subdivision")
+    )
+    with_temp = weekly.join(pts, "point_code", "left").join(weekly_temp, ["station_code", "week_end"], "left")
+    hol = holiday_weeks(calendar).select(
+        F.col("country_code").alias("_country"), F.col("subdivision").alias("_subdivision"),
+        F.col("week_end").alias("_week"), "holiday_date",
+    )
+    applies = (
+        (with_temp.country_code == hol._country)
+        & (with_temp.week_end == hol._week)
+        & (hol._subdivision.isNull() | (hol._subdivision == with_temp.point_subdivision))
+    )
+    joined = with_temp.join(hol, applies, "left")
+    carried = [c for c in weekly.columns if c not in ("point_code", "week_end")] + list(TEMPERATURE_COLUMNS)
+    counted = joined.groupBy("point_code", "week_end").agg(
+        *[F.first(c).alias(c) for c in carried],
+        F.size(F.collect_set("holiday_date")).cast("int").alias("holiday_count"),
+    )
+    return counted.withColumn("has_holiday", (F.col("holiday_count") > 0).cast("int"))

@@ -19,19 +19,13 @@ LOOKBACK_HOURS = 168
 
 def merged_weekly_table(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly load with station temperatures and holiday features per point."""
-    weekly = weekly_table(spark, folder)
-    points = read_table(spark, folder, "metering_points")
-    temps = cov.join_weekly_temperature(weekly, points, weekly_temperature_table(spark, folder))
-    holidays = cov.holiday_week_features(weekly, points, read_table(spark, folder, "holiday_calendar"))
-    return (
-        weekly.join(temps.drop("load_mw"), [*KEYS, "week_end"], "left")
-        .join(holidays, [*KEYS, "week_end"], "left")
-        .select(
-            *KEYS, "week_end", "load_mw", "n_obs", *feat.TEMPERATURES,
-            F.coalesce("holiday_count", F.lit(0)).cast("int").alias("holiday_count"),
-            F.coalesce("has_holiday", F.lit(0)).cast("int").alias("has_holiday"),
-        )
+    merged = cov.weekly_with_covariates(
+        weekly_table(spark, folder),
+        read_table(spark, folder, "metering_points"),
+        weekly_temperature_table(spark, folder),
+        read_table(spark, folder, "holiday_calendar"),
     )
+    return merged.select(*KEYS, "week_end", "load_mw", "n_obs", *feat.TEMPERATURES, "holiday_count", "has_holiday")
 
 
 def feature_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -254,18 +254,9 @@ def prepare_load_data(spark: SparkSession, folder: str) -> DataFrame:
                          f"{out}/prepared/weekly_load")
     temps = write_table(cov.weekly_temperature(weather.parse_weather_files(tables["weather_files"])),
                         f"{out}/prepared/weekly_temperature")
-    points = tables["metering_points"]
-    with_temp = cov.join_weekly_temperature(weekly, points, temps)
-    holidays = cov.holiday_week_features(weekly, points, tables["holiday_calendar"])
-    merged = (
-        weekly.join(with_temp.drop("load_mw"), [*KEYS, "week_end"], "left")
-        .join(holidays, [*KEYS, "week_end"], "left")
-        .select(
-            *KEYS, "week_end", "load_mw", "n_obs",
-            "temperature_2m_mean", "temperature_2m_min", "temperature_2m_max",
-            F.coalesce("holiday_count", F.lit(0)).cast("int").alias("holiday_count"),
-            F.coalesce("has_holiday", F.lit(0)).cast("int").alias("has_holiday"),
-        )
+    merged = cov.weekly_with_covariates(weekly, tables["metering_points"], temps, tables["holiday_calendar"]).select(
+        *KEYS, "week_end", "load_mw", "n_obs",
+        "temperature_2m_mean", "temperature_2m_min", "temperature_2m_max", "holiday_count", "has_holiday",
     )
     merged = write_table(merged, f"{out}/prepared/weekly_merged")
     write_table(quality_table(tables["load_telemetry"], filled), f"{out}/prepared/data_quality_summary")

@@ -63,3 +63,29 @@ def test_holiday_counts_per_week(spark):
     out = {(r.point_code, r.week_end): r.holiday_count for r in cov.holiday_week_features(weekly, points, cal).collect()}
     assert [out[("P1", w)] for w in weeks] == [2, 2, 2]
     assert all(out[(p, w)] == 0 for p in ("P2", "P9") for w in weeks)
+
+
+def test_one_pass_covariates_equal_separate_joins(spark):
+    cal = spark.createDataFrame(
+        [("XA", None, dt.date(2015, 12, 25), "Winter Feast"), ("XA", None, dt.date(2015, 12, 25), "Other name"),
+         ("XA", "XA-01", dt.date(2015, 12, 21), "Regional Day"), ("XB", None, dt.date(2015, 12, 22), "Day")],
+        "country_code string, subdivision string, holiday_date date, holiday_name string",
+    )
+    points = spark.createDataFrame([("P1", "S1", "XA", "XA-01"), ("P2", None, "XB", None)],
+                                   "point_code string, station_code string, country_code string, subdivision string")
+    temps = spark.createDataFrame([("S1", dt.date(2015, 12, 27), 1.0, 0.0, 2.0)],
+                                  "station_code string, week_end date, temperature_2m_mean double, "
+                                  "temperature_2m_min double, temperature_2m_max double")
+    weekly = spark.createDataFrame(
+        [(p, w, 10.0, 7) for p in ("P1", "P2", "P9") for w in (dt.date(2015, 12, 27), dt.date(2016, 1, 3))],
+        "point_code string, week_end date, load_mw double, n_obs bigint",
+    )
+    merged = {(r.point_code, r.week_end): r for r in cov.weekly_with_covariates(weekly, points, temps, cal).collect()}
+    temp_rows = {(r.point_code, r.week_end): r for r in cov.join_weekly_temperature(weekly, points, temps).collect()}
+    hol_rows = {(r.point_code, r.week_end): r for r in cov.holiday_week_features(weekly, points, cal).collect()}
+    assert set(merged) == set(temp_rows) == set(hol_rows)
+    for k, r in merged.items():
+        assert r.temperature_2m_mean == temp_rows[k].temperature_2m_mean
+        assert (r.holiday_count, r.has_holiday) == (hol_rows[k].holiday_count, hol_rows[k].has_holiday)
+    assert merged[("P1", dt.date(2015, 12, 27))].holiday_count == 2
+    assert merged[("P2", dt.date(2015, 12, 27))].holiday_count == 1
