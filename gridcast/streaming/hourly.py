@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.plans.workspace import table_exists
 from gridcast.streaming import upsert
 from gridcast.streaming.arrivals import write_arrival_log
 

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from gridcast.operators import baselines, scores, splits
 from tests.helpers import approx

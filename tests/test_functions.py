@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from gridcast.functions import calendar_columns, clean_double, parse_utc_text, week_end
 
