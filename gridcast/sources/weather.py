@@ -99,3 +99,17 @@ def parse_weather_files(files: DataFrame) -> DataFrame:
         *[F.col(f"_row.{c}").alias(c) for c in TEMPERATURE_COLUMNS],
         F.col("_row.file_id").alias("file_id"),
     )
+
+
+def weather_files_from_paths(spark, paths: str | list[str]) -> DataFrame:
+    """Load raw weather CSV files from storage as the ``weather_files`` table (one row per file).
+
+    Each file is read whole with the text source; its path gives ``file_name``,
+    its modification time ``delivered_at``, and a hash of the path ``file_id``.
+    """
+    files = spark.read.text(paths, wholetext=True).select(
+        F.col("value").alias("content"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+    )
+    return files.select(F.xxhash64("file_name").alias("file_id"), "file_name", "delivered_at", "content")

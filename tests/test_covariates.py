@@ -89,3 +89,11 @@ def test_one_pass_covariates_equal_separate_joins(spark):
         assert (r.holiday_count, r.has_holiday) == (hol_rows[k].holiday_count, hol_rows[k].has_holiday)
     assert merged[("P1", dt.date(2015, 12, 27))].holiday_count == 2
     assert merged[("P2", dt.date(2015, 12, 27))].holiday_count == 1
+
+
+def test_weather_files_read_from_storage(spark, tmp_path):
+    path = tmp_path / "ws-t1_daily.csv"
+    path.write_text(GOOD_FILE, encoding="utf-8")
+    files = weather.weather_files_from_paths(spark, str(path))
+    rows = weather.parse_weather_files(files).collect()
+    assert {r.station_code for r in rows} == {"WS-T1"} and len(rows) == 2
