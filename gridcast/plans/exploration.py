@@ -6,11 +6,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators import resample, splits, windows
-from gridcast.plans.preparation import KEYS, filled_hourly_table, weekly_table
+from gridcast.plans.preparation import INTERPOLATE_GAPS_SQL, KEYS, WEEKLY_LOAD_SQL, filled_hourly_table, weekly_table
 
 HOLDOUT_YEARS = 2
 SEASON = 52
 
+# DuckDB statement of the same result over the raw tables as views; all 24 hours per point.
+HOUR_PROFILE_SQL = """
+WITH f AS (""" + INTERPOLATE_GAPS_SQL + """), p AS (SELECT DISTINCT point_code FROM f),
+s AS (SELECT point_code, hour FROM p, range(24) AS r(hour))
+SELECT s.point_code, CAST(s.hour AS INTEGER) AS hour, avg(f.load_mw) AS load_mw, count(f.load_mw) AS n_obs
+FROM s LEFT JOIN f ON f.point_code = s.point_code AND hour(f.hour_ts) = s.hour
+GROUP BY 1, 2
+"""
+
+# DuckDB statement of the same result over the raw tables as views.
+SPLIT_SUMMARY_SQL = """
+WITH y AS (""" + WEEKLY_LOAD_SQL + """), s AS (
+  SELECT point_code, week_end,
+         CASE WHEN week_end <= max(week_end) OVER (PARTITION BY point_code) - INTERVAL 2 YEAR
+              THEN 'train' ELSE 'test' END AS split
+  FROM y
+)
+SELECT point_code, split, min(week_end) AS first_week, max(week_end) AS last_week, count(*) AS rows
+FROM s GROUP BY 1, 2
+"""
+
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean hourly load per point and weekday (Monday = 0), all seven present."""

@@ -46,8 +46,9 @@ SELECT point_code, hour_ts + INTERVAL 1 HOUR AS run_start, next_ts - INTERVAL 1
 FROM k WHERE next_ts IS NOT NULL AND next_ts > hour_ts + INTERVAL 1 HOUR
 """
 
-# DuckDB statement of the same result over the raw tables as views; weeks run Monday to Sunday.
-WEEKLY_LOAD_SQL = """
+# DuckDB statement of the same result over the raw tables as views: the hourly grid with gaps of
+# up to three hours filled linearly in time.
+INTERPOLATE_GAPS_SQL = """
 WITH h AS (""" + HOURLY_LOAD_SQL + """), k AS (
   SELECT point_code, hour_ts, load_mw,
          lead(hour_ts) OVER (PARTITION BY point_code ORDER BY hour_ts) AS next_ts,
@@ -57,14 +58,25 @@ WITH h AS (""" + HOURLY_LOAD_SQL + """), k AS (
   SELECT point_code, hour_ts, load_mw, next_v,
          coalesce((epoch(next_ts) - epoch(hour_ts)) // 3600 - 1, 0) AS gap
   FROM k
-), filled AS (
-  SELECT point_code, hour_ts + to_hours(CAST(j AS BIGINT)) AS ts,
-         CASE WHEN j = 0 THEN load_mw
-              WHEN gap <= 3 THEN load_mw + (next_v - load_mw) * j / (gap + 1) END AS v
-  FROM g, unnest(generate_series(0, CAST(gap AS BIGINT))) AS t(j)
 )
-SELECT point_code, CAST(date_trunc('week', ts) AS DATE) + 6 AS week_end, avg(v) AS load_mw, count(v) AS n_obs
-FROM filled WHERE v IS NOT NULL GROUP BY 1, 2
+SELECT point_code, hour_ts + to_hours(CAST(j AS BIGINT)) AS hour_ts,
+       CASE WHEN j = 0 THEN load_mw
+            WHEN gap <= 3 THEN load_mw + (next_v - load_mw) * j / (gap + 1) END AS load_mw,
+       j > 0 AND gap <= 3 AS filled
+FROM g, unnest(generate_series(0, CAST(gap AS BIGINT))) AS t(j)
+"""
+
+# DuckDB statement of the same result over the raw tables as views; weeks run Monday to Sunday.
+WEEKLY_LOAD_SQL = """
+SELECT point_code, CAST(date_trunc('week', hour_ts) AS DATE) + 6 AS week_end, avg(load_mw) AS load_mw,
+       count(load_mw) AS n_obs
+FROM (""" + INTERPOLATE_GAPS_SQL + """) WHERE load_mw IS NOT NULL GROUP BY 1, 2
+"""
+
+# DuckDB statement of the same result over the raw tables as views.
+DAILY_LOAD_SQL = """
+SELECT point_code, CAST(hour_ts AS DATE) AS date, avg(load_mw) AS load_mw, count(load_mw) AS n_obs
+FROM (""" + INTERPOLATE_GAPS_SQL + """) WHERE load_mw IS NOT NULL GROUP BY 1, 2
 """
 
 # DuckDB statement of the same result over the raw tables as views; timestamps as UTC wall-clock values.
