@@ -1,33 +1,15 @@
-"""Hourly load maintained from telemetry that arrives as a stream or in daily batches."""
+"""Hourly load maintained from telemetry files that land in a folder and are read as a stream.
+
+Batch deliveries (one call per delivered batch) use ``upsert.merge_batch``
+directly; this module adds the streaming driver loop around it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from gridcast.streaming import upsert
-from gridcast.streaming.arrivals import write_arrival_log
-
-
-def merge_daily_batches(
-    spark: SparkSession, state: str, telemetry: DataFrame, first_day: str
-) -> DataFrame:
-    """Store everything received before ``first_day``, then merge each later calendar day.
-
-    Each day's rows are one batch merged with ``upsert.merge_batch``; the
-    table after the last batch equals the hourly means of the whole table.
-    Only the list of arrival days is brought to the driver.
-    """
-    start = F.to_timestamp(F.lit(first_day))
-    upsert.initialise(spark, state, telemetry.where(F.col("received_at") < start))
-    later = telemetry.where(F.col("received_at") >= start).withColumn("_day", F.to_date("received_at"))
-    days = [r[0] for r in later.select("_day").distinct().orderBy("_day").collect()]
-    for day in days:
-        batch = later.where(F.col("_day") == F.lit(day)).drop("_day")
-        upsert.merge_batch(spark, state, batch, f"day-{day.isoformat()}")
-    return upsert.hourly_table(spark, state)
 
 
 def run_stream(
@@ -54,20 +36,19 @@ def run_stream(
     query.awaitTermination()
 
 
-def stream_hourly(spark: SparkSession, state: str, telemetry: DataFrame, unit: str = "quarter") -> DataFrame:
-    """Maintain the hourly table from telemetry replayed as a stream in ``received_at`` order.
+def stream_hourly(spark: SparkSession, state: str, source: str, schema) -> DataFrame:
+    """Maintain the hourly table from raw telemetry files landing under ``source``.
 
-    The stream's progress is checkpointed under ``state``; a micro-batch
-    that is replayed after a stop merges to the same table, so readings are
-    neither lost nor counted twice.
+    Files are taken in the order they appear, one per micro-batch. The
+    stream's progress is checkpointed under ``state``; a micro-batch that is
+    replayed after a stop merges to the same table, so readings are neither
+    lost nor counted twice.
     """
-    source = f"{state}/arrivals"
-    write_arrival_log(telemetry, "received_at", source, unit)
     if not upsert.is_initialised(spark, state):
-        upsert.initialise(spark, state, telemetry.limit(0))
+        upsert.initialise(spark, state, spark.createDataFrame([], schema))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         upsert.merge_batch(batch.sparkSession, state, batch, f"stream-{batch_id:06d}")
 
-    run_stream(spark, source, telemetry.schema, f"{state}/checkpoint", on_batch)
+    run_stream(spark, source, schema, f"{state}/checkpoint", on_batch)
     return upsert.hourly_table(spark, state)

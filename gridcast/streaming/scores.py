@@ -1,7 +1,7 @@
 """Provider scores kept current while issued forecasts and telemetry both arrive as streams.
 
-One streaming query reads both arrival logs (forecasts in ``issued_at``
-order, telemetry in ``received_at`` order). Every micro-batch
+One streaming query reads both landing folders (forecast files and
+telemetry files, each in the order they appear). Every micro-batch
 
 1. merges its telemetry rows into the hourly table (``upsert.merge_batch``),
 2. merges its forecast rows into the latest-forecast table: for each touched
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from gridcast.plans.workspace import table_exists
 from gridcast.sources.forecasts import ISSUED_COLUMNS, latest_issued, pair_with_actuals
 from gridcast.streaming import upsert
-from gridcast.streaming.arrivals import write_arrival_log
 
 
 def _merge_latest(spark: SparkSession, state: str, forecasts: DataFrame, tag: str) -> DataFrame:
@@ -76,22 +75,27 @@ def _refresh_scores(spark: SparkSession, state: str, touched: DataFrame, tag: st
 
 
 def stream_scores(
-    spark: SparkSession, state: str, telemetry: DataFrame, issued: DataFrame, unit: str = "quarter"
+    spark: SparkSession,
+    state: str,
+    telemetry_source: str,
+    forecast_source: str,
+    telemetry_schema,
+    forecast_schema,
 ) -> DataFrame:
-    """Run (or resume) the combined stream to the end of both logs; returns the score table."""
-    write_arrival_log(telemetry, "received_at", f"{state}/arrivals/telemetry", unit)
-    write_arrival_log(issued, "issued_at", f"{state}/arrivals/forecasts", unit)
+    """Run (or resume) the combined stream to the end of both folders; returns the score table."""
+    telemetry_columns = [f.name for f in spark.createDataFrame([], telemetry_schema).schema.fields]
+    forecast_columns = [f.name for f in spark.createDataFrame([], forecast_schema).schema.fields]
     if not upsert.is_initialised(spark, state):
-        upsert.initialise(spark, state, telemetry.limit(0))
+        upsert.initialise(spark, state, spark.createDataFrame([], telemetry_schema))
 
     tele_stream = (
-        spark.readStream.schema(telemetry.schema).option("maxFilesPerTrigger", 1)
-        .option("recursiveFileLookup", "true").parquet(f"{state}/arrivals/telemetry")
+        spark.readStream.schema(telemetry_schema).option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true").parquet(telemetry_source)
         .withColumn("_kind", F.lit("telemetry"))
     )
     fc_stream = (
-        spark.readStream.schema(issued.schema).option("maxFilesPerTrigger", 1)
-        .option("recursiveFileLookup", "true").parquet(f"{state}/arrivals/forecasts")
+        spark.readStream.schema(forecast_schema).option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true").parquet(forecast_source)
         .withColumn("_kind", F.lit("forecast"))
     )
     both = tele_stream.unionByName(fc_stream, allowMissingColumns=True)
@@ -101,8 +105,8 @@ def stream_scores(
         tag = f"scores-{batch_id:06d}"
         batch.write.mode("overwrite").parquet(f"{state}/staging/{tag}-input")
         rows = session.read.parquet(f"{state}/staging/{tag}-input")
-        tele_rows = rows.where(F.col("_kind") == "telemetry").select(*telemetry.columns)
-        fc_rows = rows.where(F.col("_kind") == "forecast").select(*issued.columns)
+        tele_rows = rows.where(F.col("_kind") == "telemetry").select(*telemetry_columns)
+        fc_rows = rows.where(F.col("_kind") == "forecast").select(*forecast_columns)
         upsert.merge_batch(session, state, tele_rows, tag)
         touched = tele_rows.select("point_code").distinct()
         if fc_rows.limit(1).count():
