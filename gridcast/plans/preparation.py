@@ -190,11 +190,20 @@ def quality_table(raw: DataFrame, filled: DataFrame) -> DataFrame:
     """Per point, what each cleaning step removed or filled, one row per step (all five listed).
 
     ``raw`` is the telemetry, ``filled`` the gap-filled hourly grid (with ``filled``).
+    Copies of a reading are identical, so each copy falls in the same step.
+    Only the rows a step removes keep their ``reading_id`` for de-duplication;
+    all other rows of a point collapse to one row in the map-side partial
+    aggregate, so the shuffle carries the removed rows, not the telemetry.
     """
-    parsed = tele.parse_readings(tele.distinct_readings(raw)).where(F.col("point_code").isNotNull())
-    removed = parsed.groupBy("point_code").agg(
-        F.count_if(F.col("reading_ts").isNull()).alias("bad_timestamp"),
-        F.count_if(F.col("reading_ts") < F.to_timestamp(F.lit(tele.SERIES_START))).alias("before_start"),
+    start = F.to_timestamp(F.lit(tele.SERIES_START))
+    ts = F.col("reading_ts")
+    reason = F.when(ts.isNull(), F.lit("bad_timestamp")).when(ts < start, F.lit("before_start"))
+    marked = tele.parse_readings(raw).where(F.col("point_code").isNotNull()).select(
+        "point_code", reason.alias("reason"), F.when(reason.isNotNull(), F.col("reading_id")).alias("removed_id")
+    )
+    removed = marked.distinct().groupBy("point_code").agg(
+        F.count_if(F.col("reason") == "bad_timestamp").alias("bad_timestamp"),
+        F.count_if(F.col("reason") == "before_start").alias("before_start"),
     )
     grid = filled.groupBy("point_code").agg(
         F.count_if(F.col("load_mw").isNull() | F.col("filled")).alias("missing_hours"),

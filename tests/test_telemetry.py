@@ -104,3 +104,35 @@ def test_latest_forecasts_and_interval_checks_match_duckdb(spark, data_dir):
     _compare(fc.latest_issued(raw).collect(), con.execute(issued.LATEST_ISSUED_SQL).fetchall())
     got = checks.interval_order_violations(raw).select("forecast_id", "point_code", "provider", "target_ts")
     _compare(got.collect(), con.execute(issued.INTERVAL_ORDER_VIOLATIONS_SQL).fetchall())
+
+
+def test_quality_table_counts_removed_readings_once_and_lists_every_point(spark):
+    prepare_session(spark)
+    from gridcast.operators import gaps
+
+    # Made-up telemetry: copies of a junk-time and an early reading, a 2-hour and a 5-hour gap,
+    # and a point whose only readings have no load.
+    rows = [
+        (1, "P1", "junk", 1.0, "scada", RECEIVED),
+        (1, "P1", "junk", 1.0, "scada", RECEIVED),
+        (2, "P1", None, 1.0, "scada", RECEIVED),
+        (3, "P1", "2014-06-01T00:00:00Z", 1.0, "scada", RECEIVED),
+        (3, "P1", "2014-06-01T00:00:00Z", 1.0, "scada", RECEIVED),
+        (4, "P1", "2016-01-01T00:00:00Z", 1.0, "scada", RECEIVED),
+        (5, "P1", "2016-01-01T03:00:00Z", 4.0, "scada", RECEIVED),
+        (6, "P1", "2016-01-01T09:00:00Z", 4.0, "scada", RECEIVED),
+        (7, "P2", "2016-01-01T00:00:00Z", None, "scada", RECEIVED),
+        (7, "P2", "2016-01-01T00:00:00Z", None, "scada", RECEIVED),
+        (8, "P2", "2013-01-01T00:00:00Z", None, "scada", RECEIVED),
+        (9, "P3", "2016-01-01T00:00:00Z", None, "scada", RECEIVED),
+    ]
+    raw = spark.createDataFrame(rows, SCHEMA)
+    filled = gaps.fill_hourly(tele.hourly_load(raw), ["point_code"], max_gap=preparation.MAX_GAP_HOURS)
+    got = {(r.point_code, r.step): r.n for r in preparation.quality_table(raw, filled).collect()}
+    steps = ("bad_timestamp", "before_start", "missing_hours", "filled_hours", "long_gap_hours")
+    assert {p: [got[(p, s)] for s in steps] for p in ("P1", "P2", "P3")} == {
+        "P1": [2, 1, 7, 2, 5],
+        "P2": [0, 1, 0, 0, 0],
+        "P3": [0, 0, 0, 0, 0],
+    }
+    assert len(got) == 15
