@@ -95,9 +95,17 @@ def write_table(
 
     ``sort_by`` orders rows within each task before writing, so files hold
     narrow key and time ranges and their min/max statistics skip well.
+    With ``partition_by``, rows are first range-partitioned on ``sort_by``
+    (which should start with the partition columns), so each task covers a
+    narrow run of partition values and writes a few files, instead of every
+    task writing one small file into every partition folder.
     ``fmt`` is ``parquet`` or ``csv`` (with a header); CSV is read back as text.
     """
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    out = df
+    if partition_by:
+        out = out.repartitionByRange(*(sort_by or partition_by))
+    if sort_by:
+        out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
