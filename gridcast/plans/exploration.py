@@ -33,6 +33,59 @@ FROM s GROUP BY 1, 2
 """
 
 
+# DuckDB statement of the same result over the raw tables as views; weekday 0 is Monday.
+WEEKDAY_PROFILE_SQL = """
+WITH f AS (""" + INTERPOLATE_GAPS_SQL + """), p AS (SELECT DISTINCT point_code FROM f),
+s AS (SELECT point_code, weekday FROM p, range(7) AS r(weekday))
+SELECT s.point_code, CAST(s.weekday AS INTEGER) AS weekday, avg(f.load_mw) AS load_mw, count(f.load_mw) AS n_obs
+FROM s LEFT JOIN f ON f.point_code = s.point_code AND isodow(f.hour_ts) - 1 = s.weekday
+GROUP BY 1, 2
+"""
+
+# DuckDB statement of the same result over the raw tables as views; months of the Sunday labels.
+MONTH_PROFILE_SQL = """
+WITH y AS (""" + WEEKLY_LOAD_SQL + """), p AS (SELECT DISTINCT point_code FROM y),
+s AS (SELECT point_code, month FROM p, range(1, 13) AS r(month))
+SELECT s.point_code, CAST(s.month AS INTEGER) AS month, avg(y.load_mw) AS load_mw, count(y.load_mw) AS n_weeks
+FROM s LEFT JOIN y ON y.point_code = s.point_code AND month(y.week_end) = s.month
+GROUP BY 1, 2
+"""
+
+# DuckDB statement of the same result over the raw tables as views: 52-row frames ending at the
+# current week, NULL until all 52 rows exist.
+ROLLING_STATS_52_SQL = """
+WITH y AS (""" + WEEKLY_LOAD_SQL + """)
+SELECT point_code, week_end, load_mw,
+       CASE WHEN count(load_mw) OVER w = 52 THEN avg(load_mw) OVER w END AS roll_mean,
+       CASE WHEN count(load_mw) OVER w = 52 THEN stddev_samp(load_mw) OVER w END AS roll_std
+FROM y
+WINDOW w AS (PARTITION BY point_code ORDER BY week_end ROWS BETWEEN 51 PRECEDING AND CURRENT ROW)
+"""
+
+# DuckDB statement of the same result over the raw tables as views.
+LAST_104_WEEKS_SQL = """
+WITH y AS (""" + WEEKLY_LOAD_SQL + """)
+SELECT point_code, week_end, load_mw FROM y
+QUALIFY row_number() OVER (PARTITION BY point_code ORDER BY week_end DESC) <= 104
+"""
+
+# DuckDB statement of the same result over the raw tables as views; rows without the earlier
+# values a difference needs are left out.
+DIFFERENCED_SERIES_SQL = """
+WITH y AS (""" + WEEKLY_LOAD_SQL + """), d AS (
+  SELECT point_code, week_end, load_mw,
+         load_mw - lag(load_mw, 1) OVER w AS diff_1, load_mw - lag(load_mw, 52) OVER w AS diff_52
+  FROM y WINDOW w AS (PARTITION BY point_code ORDER BY week_end)
+), e AS (
+  SELECT *, diff_1 - lag(diff_1, 52) OVER (PARTITION BY point_code ORDER BY week_end) AS diff_1_52 FROM d
+)
+SELECT point_code, 'level' AS variant, week_end, load_mw AS value FROM e WHERE load_mw IS NOT NULL
+UNION ALL SELECT point_code, 'diff_1', week_end, diff_1 FROM e WHERE diff_1 IS NOT NULL
+UNION ALL SELECT point_code, 'diff_52', week_end, diff_52 FROM e WHERE diff_52 IS NOT NULL
+UNION ALL SELECT point_code, 'diff_1_52', week_end, diff_1_52 FROM e WHERE diff_1_52 IS NOT NULL
+"""
+
+
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean hourly load per point and weekday (Monday = 0), all seven present."""
     filled = filled_hourly_table(spark, folder)

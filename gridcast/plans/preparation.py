@@ -101,6 +101,54 @@ FROM parsed GROUP BY 1
 """
 
 
+# DuckDB statement of the same result over the raw tables as views: every hour from each point's
+# first to last hour, NULL load where the hourly table has none.
+REGULARIZE_HOURLY_SQL = """
+WITH h AS (""" + HOURLY_LOAD_SQL + """), b AS (
+  SELECT point_code, min(hour_ts) AS lo, max(hour_ts) AS hi FROM h GROUP BY 1
+), grid AS (
+  SELECT point_code, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour_ts FROM b
+)
+SELECT grid.point_code, grid.hour_ts, h.load_mw
+FROM grid LEFT JOIN h ON h.point_code = grid.point_code AND h.hour_ts = grid.hour_ts
+"""
+
+# DuckDB statement of the same result over the raw tables as views: per point, distinct readings
+# with a bad or too early time, and missing, filled and unfilled hours of the hourly grid.
+QUALITY_SUMMARY_SQL = """
+WITH r AS (
+  SELECT DISTINCT reading_id, point_code, trim(utc_timestamp) AS t FROM load_telemetry
+  WHERE point_code IS NOT NULL
+), p AS (
+  SELECT point_code, CASE
+           WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(Z|[+-]\\d{2}:\\d{2})')
+             THEN timezone('UTC', try_cast(t AS TIMESTAMPTZ))
+           WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+             THEN try_cast(t AS TIMESTAMP)
+         END AS ts
+  FROM r
+), removed AS (
+  SELECT point_code, count(*) FILTER (WHERE ts IS NULL) AS bad_timestamp,
+         count(*) FILTER (WHERE ts < TIMESTAMP '2015-01-01') AS before_start
+  FROM p GROUP BY 1
+), g AS (
+  SELECT point_code, count(*) FILTER (WHERE load_mw IS NULL OR filled) AS missing_hours,
+         count(*) FILTER (WHERE filled) AS filled_hours
+  FROM (""" + INTERPOLATE_GAPS_SQL + """) GROUP BY 1
+), j AS (
+  SELECT coalesce(removed.point_code, g.point_code) AS point_code,
+         coalesce(bad_timestamp, 0) AS bad_timestamp, coalesce(before_start, 0) AS before_start,
+         coalesce(missing_hours, 0) AS missing_hours, coalesce(filled_hours, 0) AS filled_hours
+  FROM removed FULL JOIN g ON removed.point_code = g.point_code
+)
+SELECT point_code, 'bad_timestamp' AS step, bad_timestamp::BIGINT AS n FROM j
+UNION ALL SELECT point_code, 'before_start', before_start::BIGINT FROM j
+UNION ALL SELECT point_code, 'missing_hours', missing_hours::BIGINT FROM j
+UNION ALL SELECT point_code, 'filled_hours', filled_hours::BIGINT FROM j
+UNION ALL SELECT point_code, 'long_gap_hours', (missing_hours - filled_hours)::BIGINT FROM j
+"""
+
+
 def hourly_table(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly mean load per point from the raw telemetry of ``folder`` (not written)."""
     prepare_session(spark)
