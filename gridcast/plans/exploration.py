@@ -86,6 +86,22 @@ UNION ALL SELECT point_code, 'diff_1_52', week_end, diff_1_52 FROM e WHERE diff_
 """
 
 
+# DuckDB statement of the same result over the raw tables as views: train up to the last week
+# minus two calendar years, test steps numbered from 1.
+HOLDOUT_SPLIT_SQL = """
+WITH y AS (""" + WEEKLY_LOAD_SQL + """), s AS (
+  SELECT point_code, week_end, load_mw,
+         CASE WHEN week_end <= max(week_end) OVER (PARTITION BY point_code) - INTERVAL 2 YEAR
+              THEN 'train' ELSE 'test' END AS split
+  FROM y
+)
+SELECT point_code, week_end, load_mw, split,
+       CASE WHEN split = 'test'
+            THEN CAST(row_number() OVER (PARTITION BY point_code, split ORDER BY week_end) AS INTEGER) END AS h
+FROM s
+"""
+
+
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean hourly load per point and weekday (Monday = 0), all seven present."""
     filled = filled_hourly_table(spark, folder)
