@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.operators import covariates as cov
-from gridcast.plans.preparation import weekly_table
+from gridcast.plans.preparation import WEEKLY_LOAD_SQL, weekly_table
 from gridcast.plans.workspace import output_dir, read_table, prepare_session, write_table
 from gridcast.sources import weather
 
@@ -42,6 +42,24 @@ def join_weekly_temperature(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# DuckDB statement of the same result over the raw tables as views: distinct holiday dates of the
+# point's country (national or the point's subdivision) within each Monday-to-Sunday week.
+HOLIDAY_WEEK_FEATURES_SQL = """
+WITH y AS (""" + WEEKLY_LOAD_SQL + """), hw AS (
+  SELECT y.point_code, y.week_end, count(DISTINCT hc.holiday_date) AS cnt
+  FROM y
+  JOIN metering_points mp ON mp.point_code = y.point_code
+  JOIN holiday_calendar hc ON hc.country_code = mp.country_code
+   AND (hc.subdivision IS NULL OR hc.subdivision = mp.subdivision)
+   AND hc.holiday_date BETWEEN y.week_end - 6 AND y.week_end
+  GROUP BY 1, 2
+)
+SELECT y.point_code, y.week_end, CAST(coalesce(hw.cnt, 0) AS INTEGER) AS holiday_count,
+       CAST(coalesce(hw.cnt, 0) > 0 AS INTEGER) AS has_holiday
+FROM y LEFT JOIN hw ON hw.point_code = y.point_code AND hw.week_end = y.week_end
+"""
+
+
 def holiday_week_features(spark: SparkSession, folder: str) -> DataFrame:
     """Holiday count and flag per point and load week."""
     return cov.holiday_week_features(

@@ -11,7 +11,7 @@ from gridcast.operators import features as feat
 from gridcast.operators import scaling, splits, windows
 from gridcast.plans.covariates import weekly_temperature_table
 from gridcast.plans.exploration import HOLDOUT_YEARS
-from gridcast.plans.preparation import KEYS, filled_hourly_table, weekly_table
+from gridcast.plans.preparation import KEYS, WEEKLY_LOAD_SQL, filled_hourly_table, weekly_table
 from gridcast.plans.workspace import output_dir, read_table, write_table
 
 LOOKBACK_HOURS = 168
@@ -51,6 +51,17 @@ def trailing_window_features(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*KEYS, "week_end", *feat.trailing_feature_columns(KEYS))
 
 
+# DuckDB statement of the same result over the raw tables as views: ISO week, calendar month,
+# quarter and year of each week label, and the week's angle on a 52-week circle.
+CALENDAR_FEATURES_SQL = """
+SELECT point_code, week_end, CAST(weekofyear(week_end) AS INTEGER) AS week_of_year,
+       CAST(month(week_end) AS INTEGER) AS month, CAST(quarter(week_end) AS INTEGER) AS quarter,
+       CAST(year(week_end) AS INTEGER) AS year,
+       sin(2 * pi() * weekofyear(week_end) / 52) AS sin_week, cos(2 * pi() * weekofyear(week_end) / 52) AS cos_week
+FROM (""" + WEEKLY_LOAD_SQL + """)
+"""
+
+
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
     """ISO week, month, quarter, year and cyclical week of each weekly label."""
     return weekly_table(spark, folder).select(*KEYS, "week_end", *calendar_columns("week_end"))
