@@ -10,6 +10,75 @@ from gridcast.plans.workspace import output_dir, read_table, prepare_session, wr
 from gridcast.sources import weather
 
 
+# DuckDB statement of the same result over the raw tables as views: per station the latest file
+# with a header line; data lines after it with a YYYY-MM-DD first cell; columns found by header name.
+PARSE_WEATHER_SQL = """
+WITH f AS (
+  SELECT file_id, delivered_at, string_split_regex(content, '\\r?\\n') AS lines FROM weather_files
+), l AS (
+  SELECT file_id, i AS pos, lines[i] AS line, lower(trim(split_part(lines[i], ',', 1))) AS first_cell
+  FROM f, range(1, len(lines) + 1) AS r(i)
+), h AS (
+  SELECT file_id, min(pos) FILTER (WHERE first_cell IN ('time', 'date')) AS header_pos,
+         arg_min(trim(split_part(line, ',', 2)), pos) FILTER (WHERE first_cell = 'station') AS station_code
+  FROM l GROUP BY 1
+), chosen AS (
+  SELECT h.file_id, h.station_code, h.header_pos,
+         list_transform(string_split(hl.line, ','),
+                        lambda x: lower(trim(regexp_replace(trim(x), ' \\(°C\\)$', '')))) AS header_cells
+  FROM h JOIN f ON f.file_id = h.file_id
+  JOIN l hl ON hl.file_id = h.file_id AND hl.pos = h.header_pos
+  WHERE h.header_pos IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY h.station_code ORDER BY f.delivered_at DESC, h.file_id DESC) = 1
+), cells AS (
+  SELECT c.station_code, c.file_id, l.pos, string_split(l.line, ',') AS v, c.header_cells
+  FROM chosen c JOIN l ON l.file_id = c.file_id AND l.pos > c.header_pos
+), typed AS (
+  SELECT station_code, file_id, pos,
+         CASE WHEN regexp_full_match(trim(v[1]), '\\d{4}-\\d{2}-\\d{2}')
+              THEN CAST(try_strptime(trim(v[1]), '%Y-%m-%d') AS DATE) END AS date,
+         try_cast(trim(v[list_position(header_cells, 'temperature_2m_mean')]) AS DOUBLE) AS t_mean,
+         try_cast(trim(v[list_position(header_cells, 'temperature_2m_min')]) AS DOUBLE) AS t_min,
+         try_cast(trim(v[list_position(header_cells, 'temperature_2m_max')]) AS DOUBLE) AS t_max
+  FROM cells
+)
+SELECT station_code, date,
+       arg_max(CASE WHEN isnan(t_mean) THEN NULL ELSE t_mean END, pos) AS temperature_2m_mean,
+       arg_max(CASE WHEN isnan(t_min) THEN NULL ELSE t_min END, pos) AS temperature_2m_min,
+       arg_max(CASE WHEN isnan(t_max) THEN NULL ELSE t_max END, pos) AS temperature_2m_max,
+       arg_max(file_id, pos) AS file_id
+FROM typed WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+
+# DuckDB statement of the same result over the raw tables as views: complete days averaged per
+# Monday-to-Sunday week, every week from a station's first to last complete day.
+WEEKLY_TEMPERATURE_SQL = """
+WITH d AS (
+  SELECT * FROM (""" + PARSE_WEATHER_SQL + """)
+  WHERE temperature_2m_mean IS NOT NULL AND temperature_2m_min IS NOT NULL AND temperature_2m_max IS NOT NULL
+), w AS (
+  SELECT station_code, CAST(date_trunc('week', date) AS DATE) + 6 AS week_end,
+         avg(temperature_2m_mean) AS temperature_2m_mean, avg(temperature_2m_min) AS temperature_2m_min,
+         avg(temperature_2m_max) AS temperature_2m_max
+  FROM d GROUP BY 1, 2
+), g AS (
+  SELECT station_code, CAST(unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY)) AS DATE) AS week_end
+  FROM w GROUP BY 1
+)
+SELECT g.station_code, g.week_end, w.temperature_2m_mean, w.temperature_2m_min, w.temperature_2m_max
+FROM g LEFT JOIN w ON w.station_code = g.station_code AND w.week_end = g.week_end
+"""
+
+# DuckDB statement of the same result over the raw tables as views: every weekly load row with
+# its point's station temperatures (NULL when unmatched).
+JOIN_WEEKLY_TEMPERATURE_SQL = """
+WITH y AS (""" + WEEKLY_LOAD_SQL + """), t AS (""" + WEEKLY_TEMPERATURE_SQL + """)
+SELECT y.point_code, y.week_end, y.load_mw, t.temperature_2m_mean, t.temperature_2m_min, t.temperature_2m_max
+FROM y LEFT JOIN metering_points mp ON mp.point_code = y.point_code
+LEFT JOIN t ON t.station_code = mp.station_code AND t.week_end = y.week_end
+"""
+
+
 def daily_weather_table(spark: SparkSession, folder: str) -> DataFrame:
     prepare_session(spark)
     return weather.parse_weather_files(read_table(spark, folder, "weather_files"))

@@ -39,7 +39,7 @@ def file_headers(files: DataFrame) -> DataFrame:
         "file_id",
         "file_name",
         "delivered_at",
-        F.trim(F.element_at(F.split(F.element_at(station_lines, 1), ","), 2)).alias("station_code"),
+        F.trim(F.try_element_at(F.split(F.try_element_at(station_lines, F.lit(1)), ","), F.lit(2))).alias("station_code"),
         header_line.cast("int").alias("header_line"),
         F.when(header_line > 0, header_cells).alias("header_cells"),
     )

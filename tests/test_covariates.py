@@ -35,6 +35,21 @@ def test_latest_delivery_wins_per_station(spark):
     assert row.temperature_2m_mean == 7.0 and row.file_id == 5
 
 
+def test_files_without_a_usable_station_line_do_not_fail_the_job(spark):
+    # Made-up files: one with no station line, one whose station line has no code cell.
+    body = "time,temperature_2m_mean,temperature_2m_min,temperature_2m_max\n2016-01-04,1,0,2\n"
+    files = spark.createDataFrame(
+        [(1, "a", dt.datetime(2020, 1, 1), "latitude\n50\n" + body),
+         (2, "b", dt.datetime(2020, 1, 1), "station\n" + body)],
+        "file_id bigint, file_name string, delivered_at timestamp, content string",
+    )
+    headers = {r.file_id: r for r in weather.file_headers(files).collect()}
+    assert headers[1].station_code is None and headers[2].station_code is None
+    assert headers[1].header_line == 3 and headers[2].header_line == 2
+    rows = weather.parse_weather_files(files).collect()
+    assert [(r.station_code, r.date, r.temperature_2m_mean) for r in rows] == [(None, dt.date(2016, 1, 4), 1.0)]
+
+
 def test_weekly_temperature_lists_empty_weeks(spark):
     daily = spark.createDataFrame(
         [("S", dt.date(2016, 1, 4), 1.0, 0.0, 2.0), ("S", dt.date(2016, 1, 20), 3.0, 1.0, 4.0),
