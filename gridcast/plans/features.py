@@ -9,7 +9,7 @@ from gridcast.functions import calendar_columns
 from gridcast.operators import covariates as cov
 from gridcast.operators import features as feat
 from gridcast.operators import scaling, splits, windows
-from gridcast.plans.covariates import weekly_temperature_table
+from gridcast.plans.covariates import JOIN_WEEKLY_TEMPERATURE_SQL, weekly_temperature_table
 from gridcast.plans.exploration import HOLDOUT_YEARS
 from gridcast.plans.preparation import KEYS, WEEKLY_LOAD_SQL, filled_hourly_table, weekly_table
 from gridcast.plans.workspace import output_dir, read_table, write_table
@@ -39,6 +39,55 @@ def complete_weather_rows(spark: SparkSession, folder: str) -> DataFrame:
     return temps.dropna(subset=["load_mw", *feat.TEMPERATURES])
 
 
+# DuckDB statement of the input rows of the lag and trailing features: weekly load rows whose
+# load and three temperatures are all present.
+COMPLETE_WEATHER_ROWS_SQL = """
+SELECT * FROM (""" + JOIN_WEEKLY_TEMPERATURE_SQL + """)
+WHERE load_mw IS NOT NULL AND temperature_2m_mean IS NOT NULL AND temperature_2m_min IS NOT NULL
+  AND temperature_2m_max IS NOT NULL
+"""
+
+# DuckDB statement of the same result over the raw tables as views: lags counted in rows.
+LAG_FEATURES_SQL = """
+SELECT point_code, week_end,
+       lag(load_mw, 1) OVER w AS load_lag_1, lag(load_mw, 2) OVER w AS load_lag_2,
+       lag(load_mw, 3) OVER w AS load_lag_3, lag(load_mw, 4) OVER w AS load_lag_4,
+       lag(load_mw, 8) OVER w AS load_lag_8, lag(load_mw, 12) OVER w AS load_lag_12,
+       lag(load_mw, 26) OVER w AS load_lag_26, lag(load_mw, 52) OVER w AS load_lag_52,
+       lag(temperature_2m_mean, 1) OVER w AS temp_lag_1, lag(temperature_2m_mean, 2) OVER w AS temp_lag_2,
+       lag(temperature_2m_mean, 4) OVER w AS temp_lag_4, lag(temperature_2m_mean, 8) OVER w AS temp_lag_8,
+       lag(temperature_2m_mean, 52) OVER w AS temp_lag_52
+FROM (""" + COMPLETE_WEATHER_ROWS_SQL + """)
+WINDOW w AS (PARTITION BY point_code ORDER BY week_end)
+"""
+
+# DuckDB statement of the same result over the raw tables as views: frames of the n rows before
+# the current one, NULL until all n exist.
+TRAILING_WINDOW_FEATURES_SQL = """
+SELECT point_code, week_end,
+       CASE WHEN count(load_mw) OVER w4 = 4 THEN avg(load_mw) OVER w4 END AS load_roll_mean_4,
+       CASE WHEN count(load_mw) OVER w4 = 4 THEN stddev_samp(load_mw) OVER w4 END AS load_roll_std_4,
+       CASE WHEN count(load_mw) OVER w8 = 8 THEN avg(load_mw) OVER w8 END AS load_roll_mean_8,
+       CASE WHEN count(load_mw) OVER w8 = 8 THEN stddev_samp(load_mw) OVER w8 END AS load_roll_std_8,
+       CASE WHEN count(load_mw) OVER w13 = 13 THEN avg(load_mw) OVER w13 END AS load_roll_mean_13,
+       CASE WHEN count(load_mw) OVER w13 = 13 THEN stddev_samp(load_mw) OVER w13 END AS load_roll_std_13,
+       CASE WHEN count(load_mw) OVER w26 = 26 THEN avg(load_mw) OVER w26 END AS load_roll_mean_26,
+       CASE WHEN count(load_mw) OVER w26 = 26 THEN stddev_samp(load_mw) OVER w26 END AS load_roll_std_26,
+       CASE WHEN count(load_mw) OVER w52 = 52 THEN avg(load_mw) OVER w52 END AS load_roll_mean_52,
+       CASE WHEN count(load_mw) OVER w52 = 52 THEN stddev_samp(load_mw) OVER w52 END AS load_roll_std_52,
+       CASE WHEN count(temperature_2m_mean) OVER w4 = 4 THEN avg(temperature_2m_mean) OVER w4 END AS temp_roll_mean_4,
+       CASE WHEN count(temperature_2m_mean) OVER w8 = 8 THEN avg(temperature_2m_mean) OVER w8 END AS temp_roll_mean_8,
+       CASE WHEN count(temperature_2m_mean) OVER w13 = 13 THEN avg(temperature_2m_mean) OVER w13 END AS temp_roll_mean_13,
+       CASE WHEN count(temperature_2m_mean) OVER w26 = 26 THEN avg(temperature_2m_mean) OVER w26 END AS temp_roll_mean_26
+FROM (""" + COMPLETE_WEATHER_ROWS_SQL + """)
+WINDOW w4 AS (PARTITION BY point_code ORDER BY week_end ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
+       w8 AS (PARTITION BY point_code ORDER BY week_end ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING),
+       w13 AS (PARTITION BY point_code ORDER BY week_end ROWS BETWEEN 13 PRECEDING AND 1 PRECEDING),
+       w26 AS (PARTITION BY point_code ORDER BY week_end ROWS BETWEEN 26 PRECEDING AND 1 PRECEDING),
+       w52 AS (PARTITION BY point_code ORDER BY week_end ROWS BETWEEN 52 PRECEDING AND 1 PRECEDING)
+"""
+
+
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
     """Row-counted lags of weekly load and temperature per point."""
     rows = complete_weather_rows(spark, folder)
