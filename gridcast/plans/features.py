@@ -9,7 +9,7 @@ from gridcast.functions import calendar_columns
 from gridcast.operators import covariates as cov
 from gridcast.operators import features as feat
 from gridcast.operators import scaling, splits, windows
-from gridcast.plans.covariates import JOIN_WEEKLY_TEMPERATURE_SQL, weekly_temperature_table
+from gridcast.plans.covariates import HOLIDAY_WEEK_FEATURES_SQL, JOIN_WEEKLY_TEMPERATURE_SQL, weekly_temperature_table
 from gridcast.plans.exploration import HOLDOUT_YEARS
 from gridcast.plans.preparation import KEYS, WEEKLY_LOAD_SQL, filled_hourly_table, weekly_table
 from gridcast.plans.workspace import output_dir, read_table, write_table
@@ -47,24 +47,17 @@ WHERE load_mw IS NOT NULL AND temperature_2m_mean IS NOT NULL AND temperature_2m
   AND temperature_2m_max IS NOT NULL
 """
 
-# DuckDB statement of the same result over the raw tables as views: lags counted in rows.
-LAG_FEATURES_SQL = """
-SELECT point_code, week_end,
+# Select-list pieces of the DuckDB feature statements: lags counted in rows over window w, and
+# trailing statistics over frames wN of the N rows before the current one, NULL until all N exist.
+LAG_COLUMNS_SQL = """
        lag(load_mw, 1) OVER w AS load_lag_1, lag(load_mw, 2) OVER w AS load_lag_2,
        lag(load_mw, 3) OVER w AS load_lag_3, lag(load_mw, 4) OVER w AS load_lag_4,
        lag(load_mw, 8) OVER w AS load_lag_8, lag(load_mw, 12) OVER w AS load_lag_12,
        lag(load_mw, 26) OVER w AS load_lag_26, lag(load_mw, 52) OVER w AS load_lag_52,
        lag(temperature_2m_mean, 1) OVER w AS temp_lag_1, lag(temperature_2m_mean, 2) OVER w AS temp_lag_2,
        lag(temperature_2m_mean, 4) OVER w AS temp_lag_4, lag(temperature_2m_mean, 8) OVER w AS temp_lag_8,
-       lag(temperature_2m_mean, 52) OVER w AS temp_lag_52
-FROM (""" + COMPLETE_WEATHER_ROWS_SQL + """)
-WINDOW w AS (PARTITION BY point_code ORDER BY week_end)
-"""
-
-# DuckDB statement of the same result over the raw tables as views: frames of the n rows before
-# the current one, NULL until all n exist.
-TRAILING_WINDOW_FEATURES_SQL = """
-SELECT point_code, week_end,
+       lag(temperature_2m_mean, 52) OVER w AS temp_lag_52"""
+TRAILING_COLUMNS_SQL = """
        CASE WHEN count(load_mw) OVER w4 = 4 THEN avg(load_mw) OVER w4 END AS load_roll_mean_4,
        CASE WHEN count(load_mw) OVER w4 = 4 THEN stddev_samp(load_mw) OVER w4 END AS load_roll_std_4,
        CASE WHEN count(load_mw) OVER w8 = 8 THEN avg(load_mw) OVER w8 END AS load_roll_mean_8,
@@ -78,15 +71,83 @@ SELECT point_code, week_end,
        CASE WHEN count(temperature_2m_mean) OVER w4 = 4 THEN avg(temperature_2m_mean) OVER w4 END AS temp_roll_mean_4,
        CASE WHEN count(temperature_2m_mean) OVER w8 = 8 THEN avg(temperature_2m_mean) OVER w8 END AS temp_roll_mean_8,
        CASE WHEN count(temperature_2m_mean) OVER w13 = 13 THEN avg(temperature_2m_mean) OVER w13 END AS temp_roll_mean_13,
-       CASE WHEN count(temperature_2m_mean) OVER w26 = 26 THEN avg(temperature_2m_mean) OVER w26 END AS temp_roll_mean_26
-FROM (""" + COMPLETE_WEATHER_ROWS_SQL + """)
-WINDOW w4 AS (PARTITION BY point_code ORDER BY week_end ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
+       CASE WHEN count(temperature_2m_mean) OVER w26 = 26 THEN avg(temperature_2m_mean) OVER w26 END AS temp_roll_mean_26"""
+FEATURE_WINDOWS_SQL = """
+WINDOW w AS (PARTITION BY point_code ORDER BY week_end),
+       w4 AS (PARTITION BY point_code ORDER BY week_end ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
        w8 AS (PARTITION BY point_code ORDER BY week_end ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING),
        w13 AS (PARTITION BY point_code ORDER BY week_end ROWS BETWEEN 13 PRECEDING AND 1 PRECEDING),
        w26 AS (PARTITION BY point_code ORDER BY week_end ROWS BETWEEN 26 PRECEDING AND 1 PRECEDING),
        w52 AS (PARTITION BY point_code ORDER BY week_end ROWS BETWEEN 52 PRECEDING AND 1 PRECEDING)
 """
 
+# DuckDB statement of the same result over the raw tables as views: lags counted in rows.
+LAG_FEATURES_SQL = (
+    "SELECT point_code, week_end," + LAG_COLUMNS_SQL
+    + "\nFROM (" + COMPLETE_WEATHER_ROWS_SQL + ")" + FEATURE_WINDOWS_SQL
+)
+
+# DuckDB statement of the same result over the raw tables as views: trailing means and deviations.
+TRAILING_WINDOW_FEATURES_SQL = (
+    "SELECT point_code, week_end," + TRAILING_COLUMNS_SQL
+    + "\nFROM (" + COMPLETE_WEATHER_ROWS_SQL + ")" + FEATURE_WINDOWS_SQL
+)
+
+# DuckDB statement of the same result over the raw tables as views: the merged weekly rows with
+# load and temperatures present, calendar, holiday, lag and trailing columns, rows with any NULL
+# feature dropped.
+FEATURE_TABLE_SQL = """
+WITH c AS (
+  SELECT r.*, h.holiday_count, h.has_holiday
+  FROM (""" + COMPLETE_WEATHER_ROWS_SQL + """) r
+  JOIN (""" + HOLIDAY_WEEK_FEATURES_SQL + """) h ON h.point_code = r.point_code AND h.week_end = r.week_end
+), f AS (
+  SELECT point_code, week_end, load_mw, temperature_2m_mean, temperature_2m_min, temperature_2m_max,
+         CAST(weekofyear(week_end) AS INTEGER) AS week_of_year, CAST(month(week_end) AS INTEGER) AS month,
+         CAST(quarter(week_end) AS INTEGER) AS quarter, CAST(year(week_end) AS INTEGER) AS year,
+         sin(2 * pi() * weekofyear(week_end) / 52) AS sin_week, cos(2 * pi() * weekofyear(week_end) / 52) AS cos_week,
+         holiday_count, has_holiday,""" + LAG_COLUMNS_SQL + "," + TRAILING_COLUMNS_SQL + """
+  FROM c""" + FEATURE_WINDOWS_SQL + """)
+SELECT * FROM f WHERE COLUMNS(*) IS NOT NULL
+"""
+
+# DuckDB statement of the same result over the raw tables as views: three expanding folds over
+# each point's feature rows, t = n div 4 test rows each.
+EXPANDING_FOLDS_SQL = """
+WITH r AS (
+  SELECT point_code, week_end, row_number() OVER (PARTITION BY point_code ORDER BY week_end) AS pos,
+         count(*) OVER (PARTITION BY point_code) AS n
+  FROM (""" + FEATURE_TABLE_SQL + """)
+), k AS (
+  SELECT r.*, n // 4 AS t, fold FROM r, range(3) AS f(fold)
+)
+SELECT point_code, CAST(fold AS INTEGER) AS fold, week_end,
+       CASE WHEN pos <= n - (3 - fold) * t THEN 'train' ELSE 'test' END AS role
+FROM k WHERE t > 0 AND pos <= n - (3 - fold) * t + t
+"""
+
+# DuckDB statement of the same result over the raw tables as views: train-period mean and
+# population deviation per point (a zero deviation divides by 1).
+STANDARDIZE_COVARIATES_SQL = """
+WITH c AS (
+  SELECT r.point_code, r.week_end, r.temperature_2m_mean, h.holiday_count
+  FROM (""" + COMPLETE_WEATHER_ROWS_SQL + """) r
+  JOIN (""" + HOLIDAY_WEEK_FEATURES_SQL + """) h ON h.point_code = r.point_code AND h.week_end = r.week_end
+), s AS (
+  SELECT *, CASE WHEN week_end <= max(week_end) OVER (PARTITION BY point_code) - INTERVAL 2 YEAR
+                 THEN 'train' ELSE 'test' END AS split
+  FROM c
+), st AS (
+  SELECT point_code, avg(temperature_2m_mean) AS mt, stddev_pop(temperature_2m_mean) AS st_t,
+         avg(holiday_count) AS mh, stddev_pop(holiday_count) AS st_h
+  FROM s WHERE split = 'train' GROUP BY 1
+)
+SELECT s.point_code, s.week_end, s.split,
+       (s.temperature_2m_mean - st.mt) / CASE WHEN st.st_t = 0 THEN 1 ELSE st.st_t END AS temp_z,
+       (s.holiday_count - st.mh) / CASE WHEN st.st_h = 0 THEN 1 ELSE st.st_h END AS holiday_z
+FROM s LEFT JOIN st ON st.point_code = s.point_code
+"""
+
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
     """Row-counted lags of weekly load and temperature per point."""
