@@ -149,6 +149,32 @@ UNION ALL SELECT point_code, 'long_gap_hours', (missing_hours - filled_hours)::B
 """
 
 
+# DuckDB statement of the same result over the raw tables as views: each distinct reading with the
+# first rule it fails, in the order bad time, unknown point, before 2015, missing load.
+QUARANTINE_SQL = """
+WITH r AS (
+  SELECT DISTINCT reading_id, point_code, trim(utc_timestamp) AS t, load_mw FROM load_telemetry
+), p AS (
+  SELECT reading_id, point_code, load_mw, CASE
+           WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(Z|[+-]\\d{2}:\\d{2})')
+             THEN timezone('UTC', try_cast(t AS TIMESTAMPTZ))
+           WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+             THEN try_cast(t AS TIMESTAMP)
+         END AS ts
+  FROM r
+), c AS (
+  SELECT p.reading_id, p.point_code, CASE
+           WHEN p.ts IS NULL THEN 'bad_timestamp'
+           WHEN k.point_code IS NULL THEN 'unknown_point'
+           WHEN p.ts < TIMESTAMP '2015-01-01' THEN 'before_start'
+           WHEN p.load_mw IS NULL OR isnan(p.load_mw) THEN 'missing_load'
+         END AS reason
+  FROM p LEFT JOIN (SELECT DISTINCT point_code FROM metering_points) k ON k.point_code = p.point_code
+)
+SELECT reading_id, point_code, reason FROM c WHERE reason IS NOT NULL
+"""
+
+
 def hourly_table(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly mean load per point from the raw telemetry of ``folder`` (not written)."""
     prepare_session(spark)
