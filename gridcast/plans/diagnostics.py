@@ -86,6 +86,24 @@ FROM g
 """
 
 
+# DuckDB statement of the same result over the raw tables as views: bandwidth sd * n^(-1/5) and
+# 1,000 grid points from min - range/2 to max + range/2, for non-constant residuals with n >= 2.
+RESIDUAL_DENSITY_SQL = """
+WITH r AS (""" + RESIDUALS_SQL + """), st AS (
+  SELECT point_code, count(residual) AS n, stddev_samp(residual) * power(count(residual), -0.2) AS b,
+         min(residual) - (max(residual) - min(residual)) / 2 AS x0, max(residual) + (max(residual) - min(residual)) / 2 AS x1
+  FROM r GROUP BY 1 HAVING count(residual) >= 2 AND max(residual) > min(residual)
+), g AS (
+  SELECT point_code, n, b, j, CASE WHEN j = 999 THEN x1 ELSE x0 + j * (x1 - x0) / 999.0 END AS x
+  FROM st, range(1000) AS t(j)
+)
+SELECT g.point_code, CAST(g.j AS INTEGER) AS j, g.x,
+       sum(exp(-0.5 * power((g.x - r.residual) / g.b, 2))) / (g.n * g.b * sqrt(2 * pi())) AS density
+FROM g JOIN r ON r.point_code = g.point_code
+GROUP BY g.point_code, g.j, g.x, g.n, g.b
+"""
+
+
 def residual_table(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal-naive one-step residuals per point and week."""
     d = differenced_table(spark, folder)

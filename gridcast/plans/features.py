@@ -11,7 +11,7 @@ from gridcast.operators import features as feat
 from gridcast.operators import scaling, splits, windows
 from gridcast.plans.covariates import HOLIDAY_WEEK_FEATURES_SQL, JOIN_WEEKLY_TEMPERATURE_SQL, weekly_temperature_table
 from gridcast.plans.exploration import HOLDOUT_YEARS
-from gridcast.plans.preparation import KEYS, WEEKLY_LOAD_SQL, filled_hourly_table, weekly_table
+from gridcast.plans.preparation import INTERPOLATE_GAPS_SQL, KEYS, WEEKLY_LOAD_SQL, filled_hourly_table, weekly_table
 from gridcast.plans.workspace import output_dir, read_table, write_table
 
 LOOKBACK_HOURS = 168
@@ -202,6 +202,42 @@ def standardize_covariates(spark: SparkSession, folder: str) -> DataFrame:
     return scaled.select(*KEYS, "week_end", "split", "temp_z", "holiday_z")
 
 
+# DuckDB statement of the hourly split used by the recurrent model: non-null gap-filled hours,
+# train up to the last hour minus two calendar years.
+HOURLY_SPLIT_SQL = """
+SELECT point_code, hour_ts, load_mw,
+       CASE WHEN hour_ts <= max(hour_ts) OVER (PARTITION BY point_code) - INTERVAL 2 YEAR
+            THEN 'train' ELSE 'test' END AS split
+FROM (""" + INTERPOLATE_GAPS_SQL + """) WHERE load_mw IS NOT NULL
+"""
+
+# DuckDB statement of the same result over the raw tables as views: the train range per point,
+# a zero range dividing by 1.
+MINMAX_SCALE_SQL = """
+WITH s AS (""" + HOURLY_SPLIT_SQL + """), st AS (
+  SELECT point_code, min(load_mw) AS lo, max(load_mw) AS hi FROM s WHERE split = 'train' GROUP BY 1
+)
+SELECT s.point_code, s.hour_ts, s.split,
+       (s.load_mw - st.lo) / CASE WHEN st.hi - st.lo = 0 THEN 1 ELSE st.hi - st.lo END AS scaled
+FROM s LEFT JOIN st ON st.point_code = s.point_code
+"""
+
+# DuckDB statement of the same result over the raw tables as views: train rows after the first
+# 168 are window targets; the last max(1, floor(n / 10)) of them are for validation.
+VALIDATION_TAIL_SQL = """
+WITH t AS (
+  SELECT point_code, hour_ts AS target_ts FROM (""" + HOURLY_SPLIT_SQL + """) WHERE split = 'train'
+  QUALIFY row_number() OVER (PARTITION BY point_code ORDER BY hour_ts) > 168
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY point_code ORDER BY target_ts DESC) AS back,
+         count(*) OVER (PARTITION BY point_code) AS n
+  FROM t
+)
+SELECT point_code, target_ts, CASE WHEN back <= greatest(1, floor(n * 0.1)) THEN 'validation' ELSE 'fit' END AS role
+FROM r
+"""
+
+
 def hourly_split_table(spark: SparkSession, folder: str) -> DataFrame:
     hourly = filled_hourly_table(spark, folder).where(F.col("load_mw").isNotNull()).select(*KEYS, "hour_ts", "load_mw")
     return splits.holdout_split(hourly, KEYS, "hour_ts", years=HOLDOUT_YEARS)
