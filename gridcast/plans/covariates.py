@@ -136,3 +136,14 @@ def holiday_week_features(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "metering_points"),
         read_table(spark, folder, "holiday_calendar"),
     )
+
+
+# DuckDB statement of the weekly modelling table that preparation writes, over the raw tables as
+# views: weekly load with station temperatures and holiday counts, every load week kept.
+MERGED_WEEKLY_SQL = """
+SELECT y.point_code, y.week_end, y.load_mw, y.n_obs, t.temperature_2m_mean, t.temperature_2m_min,
+       t.temperature_2m_max, h.holiday_count, h.has_holiday
+FROM (""" + WEEKLY_LOAD_SQL + """) y
+JOIN (""" + JOIN_WEEKLY_TEMPERATURE_SQL + """) t ON t.point_code = y.point_code AND t.week_end = y.week_end
+JOIN (""" + HOLIDAY_WEEK_FEATURES_SQL + """) h ON h.point_code = y.point_code AND h.week_end = y.week_end
+"""
