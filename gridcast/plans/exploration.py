@@ -102,29 +102,21 @@ FROM s
 """
 
 
-def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean hourly load per point and weekday (Monday = 0), all seven present."""
-    filled = filled_hourly_table(spark, folder)
+def weekday_profile_of(filled: DataFrame) -> DataFrame:
     return resample.slot_profile(filled, KEYS, F.weekday("hour_ts"), range(7), "load_mw", "weekday")
 
 
-def hour_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean hourly load per point and UTC hour of day, all 24 present."""
-    filled = filled_hourly_table(spark, folder)
+def hour_profile_of(filled: DataFrame) -> DataFrame:
     return resample.slot_profile(filled, KEYS, F.hour("hour_ts"), range(24), "load_mw", "hour")
 
 
-def month_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean of weekly load per point and month of the week label, all twelve present."""
-    weekly = weekly_table(spark, folder)
+def month_profile_of(weekly: DataFrame) -> DataFrame:
     return resample.slot_profile(
         weekly, KEYS, F.month("week_end"), range(1, 13), "load_mw", "month", count_name="n_weeks"
     )
 
 
-def rolling_stats_52(spark: SparkSession, folder: str) -> DataFrame:
-    """52-week rolling mean and sample deviation including the current week."""
-    weekly = weekly_table(spark, folder)
+def rolling_stats_of(weekly: DataFrame) -> DataFrame:
     return weekly.select(
         *KEYS,
         "week_end",
@@ -134,15 +126,38 @@ def rolling_stats_52(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def last_104_weeks(spark: SparkSession, folder: str) -> DataFrame:
-    """The 104 most recent weekly rows of each point (a per-point top-k)."""
+def last_weeks_of(weekly: DataFrame, weeks: int = 104) -> DataFrame:
     w = Window.partitionBy(*KEYS).orderBy(F.desc("week_end"))
-    weekly = weekly_table(spark, folder)
     return weekly.where(F.col("load_mw").isNotNull()).withColumn("_r", F.row_number().over(w)).where(
-        F.col("_r") <= 104
+        F.col("_r") <= weeks
     ).select(*KEYS, "week_end", "load_mw")
 
 
+def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean hourly load per point and weekday (Monday = 0), all seven present."""
+    return weekday_profile_of(filled_hourly_table(spark, folder))
+
+
+def hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean hourly load per point and UTC hour of day, all 24 present."""
+    return hour_profile_of(filled_hourly_table(spark, folder))
+
+
+def month_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of weekly load per point and month of the week label, all twelve present."""
+    return month_profile_of(weekly_table(spark, folder))
+
+
+def rolling_stats_52(spark: SparkSession, folder: str) -> DataFrame:
+    """52-week rolling mean and sample deviation including the current week."""
+    return rolling_stats_of(weekly_table(spark, folder))
+
+
+def last_104_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """The 104 most recent weekly rows of each point (a per-point top-k)."""
+    return last_weeks_of(weekly_table(spark, folder), 104)
+
+
 def holdout_table(spark: SparkSession, folder: str) -> DataFrame:
     weekly = weekly_table(spark, folder).select(*KEYS, "week_end", "load_mw")
     return splits.holdout_split(weekly, KEYS, "week_end", years=HOLDOUT_YEARS)
@@ -169,39 +184,66 @@ def differenced_series(spark: SparkSession, folder: str) -> DataFrame:
     return differenced_table(spark, folder)
 
 
+def stl_of(weekly: DataFrame) -> DataFrame:
+    from gridcast.operators.stl import stl_decomposition as stl
+
+    return stl(weekly, KEYS, "week_end", "load_mw", period=SEASON)
+
+
+def pairs_of(joined: DataFrame) -> DataFrame:
+    return joined.where(F.col("temperature_2m_mean").isNotNull()).select(
+        *KEYS, "week_end", "load_mw", "temperature_2m_mean"
+    )
+
+
 def stl_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     """Trend, seasonal (period 52) and residual parts of each point's weekly load."""
-    from gridcast.operators.stl import stl_decomposition as stl
     from gridcast.plans.workspace import prepare_session
 
     prepare_session(spark)
-    return stl(weekly_table(spark, folder), KEYS, "week_end", "load_mw", period=SEASON)
+    return stl_of(weekly_table(spark, folder))
 
 
 def load_temperature_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly load against same-week station mean temperature per point (weeks with both)."""
     from gridcast.plans.covariates import join_weekly_temperature
 
-    return (
-        join_weekly_temperature(spark, folder)
-        .where(F.col("temperature_2m_mean").isNotNull())
-        .select(*KEYS, "week_end", "load_mw", "temperature_2m_mean")
-    )
+    return pairs_of(join_weekly_temperature(spark, folder))
 
 
 def explore_load_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes every exploratory table per point and returns (table, rows) for each."""
-    from gridcast.plans.workspace import output_dir, write_table
+    """Writes every exploratory table per point and returns (table, rows) for each.
+
+    The raw telemetry is scanned and shuffled once: the gap-filled hourly
+    table and the weekly table are written first, and every exploratory
+    table is derived from those written tables.
+    """
+    from gridcast.operators import covariates as cov
+    from gridcast.plans.covariates import weekly_temperature_table
+    from gridcast.plans.preparation import with_month
+    from gridcast.plans.workspace import output_dir, prepare_session, read_table, write_table
 
+    prepare_session(spark)
     out = f"{output_dir(spark, folder)}/exploration"
+    filled = write_table(
+        with_month(filled_hourly_table(spark, folder)), f"{out}/hourly_filled", ["month"],
+        sort_by=["month", *KEYS, "hour_ts"],
+    ).drop("month")
+    weekly = write_table(
+        resample.resample_mean(filled.select(*KEYS, "hour_ts", "load_mw"), KEYS, "hour_ts", "load_mw", "week", "week_end"),
+        f"{out}/weekly_load",
+    )
+    joined = cov.join_weekly_temperature(
+        weekly, read_table(spark, folder, "metering_points"), weekly_temperature_table(spark, folder)
+    )
     tables = {
-        "weekday_profile": weekday_profile(spark, folder),
-        "hour_profile": hour_profile(spark, folder),
-        "month_profile": month_profile(spark, folder),
-        "rolling_stats_52": rolling_stats_52(spark, folder),
-        "last_104_weeks": last_104_weeks(spark, folder),
-        "stl_decomposition": stl_decomposition(spark, folder),
-        "load_temperature_pairs": load_temperature_pairs(spark, folder),
+        "weekday_profile": weekday_profile_of(filled),
+        "hour_profile": hour_profile_of(filled),
+        "month_profile": month_profile_of(weekly),
+        "rolling_stats_52": rolling_stats_of(weekly),
+        "last_104_weeks": last_weeks_of(weekly, 104),
+        "stl_decomposition": stl_of(weekly),
+        "load_temperature_pairs": pairs_of(joined),
     }
     counts = []
     for name, df in tables.items():
