@@ -11,7 +11,14 @@ from gridcast.operators import features as feat
 from gridcast.operators import scaling, splits, windows
 from gridcast.plans.covariates import HOLIDAY_WEEK_FEATURES_SQL, JOIN_WEEKLY_TEMPERATURE_SQL, weekly_temperature_table
 from gridcast.plans.exploration import HOLDOUT_YEARS
-from gridcast.plans.preparation import INTERPOLATE_GAPS_SQL, KEYS, WEEKLY_LOAD_SQL, filled_hourly_table, weekly_table
+from gridcast.plans.preparation import (
+    INTERPOLATE_GAPS_SQL,
+    KEYS,
+    WEEKLY_LOAD_SQL,
+    filled_hourly_table,
+    prepared_table,
+    weekly_table,
+)
 from gridcast.plans.workspace import output_dir, read_table, write_table
 
 LOOKBACK_HOURS = 168
@@ -19,6 +26,9 @@ LOOKBACK_HOURS = 168
 
 def merged_weekly_table(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly load with station temperatures and holiday features per point."""
+    prepared = prepared_table(spark, folder, "weekly_merged")
+    if prepared is not None:
+        return prepared
     merged = cov.weekly_with_covariates(
         weekly_table(spark, folder),
         read_table(spark, folder, "metering_points"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import gaps, resample
-from gridcast.plans.workspace import output_dir, read_table, prepare_session, write_table
+from gridcast.plans.workspace import output_dir, read_table, prepare_session, table_exists, write_table
 from gridcast.sources import telemetry as tele
 
 KEYS = ("point_code",)
@@ -181,13 +181,38 @@ def hourly_table(spark: SparkSession, folder: str) -> DataFrame:
     return tele.hourly_load(read_table(spark, folder, "load_telemetry"))
 
 
+# Session setting naming the folder of tables that prepare_load_data wrote earlier in the same
+# run. The stage runner sets it after preparation so later stages read those tables instead of
+# recomputing them from the raw telemetry; standalone jobs leave it unset and read the raw tables.
+PREPARED_TABLES_CONF = "spark.gridcast.preparedTables"
+
+
+def prepared_dir(spark: SparkSession, folder: str) -> str:
+    return f"{output_dir(spark, folder)}/prepared"
+
+
+def prepared_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """A table written by preparation in this run, or None when the session names none for ``folder``."""
+    root = spark.conf.get(PREPARED_TABLES_CONF, None)
+    if not root or root != prepared_dir(spark, folder) or not table_exists(spark, f"{root}/{name}"):
+        return None
+    return spark.read.parquet(f"{root}/{name}")
+
+
 def filled_hourly_table(spark: SparkSession, folder: str, max_gap: int | None = MAX_GAP_HOURS) -> DataFrame:
     """Complete hourly grid per point with gaps of up to ``max_gap`` hours filled."""
+    if max_gap == MAX_GAP_HOURS:
+        prepared = prepared_table(spark, folder, "hourly_filled")
+        if prepared is not None:
+            return prepared.drop("month")
     return gaps.fill_hourly(hourly_table(spark, folder), KEYS, "hour_ts", "load_mw", max_gap=max_gap)
 
 
 def weekly_table(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly mean of the gap-filled hourly load per point, labelled by the week's Sunday."""
+    prepared = prepared_table(spark, folder, "weekly_load")
+    if prepared is not None:
+        return prepared
     filled = filled_hourly_table(spark, folder)
     return resample.resample_mean(filled, KEYS, "hour_ts", "load_mw", "week", "week_end")
 
@@ -337,22 +362,22 @@ def prepare_load_data(spark: SparkSession, folder: str) -> DataFrame:
     from gridcast.sources.profile import check_required
 
     check_required(tables, {k: v for k, v in REQUIRED_COLUMNS.items() if k != "issued_forecasts"})
-    out = output_dir(spark, folder)
     filled = gaps.fill_hourly(tele.hourly_load(tables["load_telemetry"]), KEYS, max_gap=MAX_GAP_HOURS)
+    prep = prepared_dir(spark, folder)
     filled = write_table(
-        with_month(filled), f"{out}/prepared/hourly_filled", ["month"], sort_by=["month", "point_code", "hour_ts"]
+        with_month(filled), f"{prep}/hourly_filled", ["month"], sort_by=["month", "point_code", "hour_ts"]
     ).drop("month")
     filled_values = filled.select(*KEYS, "hour_ts", "load_mw")
     daily = resample.resample_mean(filled_values, KEYS, "hour_ts", "load_mw", "day", "date")
-    write_table(daily, f"{out}/prepared/daily_load")
+    write_table(daily, f"{prep}/daily_load")
     weekly = write_table(resample.resample_mean(filled_values, KEYS, "hour_ts", "load_mw", "week", "week_end"),
-                         f"{out}/prepared/weekly_load")
+                         f"{prep}/weekly_load")
     temps = write_table(cov.weekly_temperature(weather.parse_weather_files(tables["weather_files"])),
-                        f"{out}/prepared/weekly_temperature")
+                        f"{prep}/weekly_temperature")
     merged = cov.weekly_with_covariates(weekly, tables["metering_points"], temps, tables["holiday_calendar"]).select(
         *KEYS, "week_end", "load_mw", "n_obs",
         "temperature_2m_mean", "temperature_2m_min", "temperature_2m_max", "holiday_count", "has_holiday",
     )
-    merged = write_table(merged, f"{out}/prepared/weekly_merged")
-    write_table(quality_table(tables["load_telemetry"], filled), f"{out}/prepared/data_quality_summary")
+    merged = write_table(merged, f"{prep}/weekly_merged")
+    write_table(quality_table(tables["load_telemetry"], filled), f"{prep}/data_quality_summary")
     return merged

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import arima, checks
-from gridcast.plans.preparation import KEYS
+from gridcast.plans.preparation import KEYS, PREPARED_TABLES_CONF, prepared_dir
 from gridcast.plans.workspace import output_dir, prepare_session, table_exists
 
 
@@ -85,22 +85,33 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
 
     Completion of each stage is recorded as a small table in the output
     folder after the stage's own tables are written, so a run stopped midway
-    resumes at the first unfinished stage.
+    resumes at the first unfinished stage. Once preparation is done, later
+    stages read its written hourly, weekly and merged tables, so the raw
+    telemetry is scanned and shuffled by preparation (and the hourly jobs
+    of inspection) only, not again in every stage.
     """
     import importlib
 
     prepare_session(spark)
     out = output_dir(spark, folder)
     rows = []
-    for stage, module, job in STAGES:
-        marker = f"{out}/_stages/{stage}"
-        if table_exists(spark, marker):
-            rows.append((stage, "skipped", 0.0))
-            continue
-        start = time.perf_counter()
-        result = getattr(importlib.import_module(module), job)(spark, folder)
-        result.write.mode("overwrite").format("noop").save()
-        seconds = time.perf_counter() - start
-        spark.createDataFrame([(stage, seconds)], "stage string, seconds double").write.mode("overwrite").parquet(marker)
-        rows.append((stage, "completed", seconds))
+    try:
+        for stage, module, job in STAGES:
+            marker = f"{out}/_stages/{stage}"
+            if table_exists(spark, marker):
+                rows.append((stage, "skipped", 0.0))
+            else:
+                start = time.perf_counter()
+                result = getattr(importlib.import_module(module), job)(spark, folder)
+                result.write.mode("overwrite").format("noop").save()
+                seconds = time.perf_counter() - start
+                spark.createDataFrame([(stage, seconds)], "stage string, seconds double").write.mode(
+                    "overwrite"
+                ).parquet(marker)
+                rows.append((stage, "completed", seconds))
+            if stage == "preparation":
+                # Later stages read the tables preparation wrote instead of the raw telemetry.
+                spark.conf.set(PREPARED_TABLES_CONF, prepared_dir(spark, folder))
+    finally:
+        spark.conf.unset(PREPARED_TABLES_CONF)
     return spark.createDataFrame(rows, "stage string, status string, seconds double")

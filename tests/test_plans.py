@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import os
 
 from gridcast.plans import issued, preparation
 
@@ -35,3 +36,35 @@ def test_no_job_plans_a_cross_product(spark, data_dir):
                 features.lag_features, issued.score_issued_forecasts, issued.forecasts_wide):
         plan = _plan(job(spark, data_dir))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
+
+
+def test_stage_runner_setting_reads_prepared_tables_only_for_its_folder(spark, data_dir):
+    import math
+
+    from gridcast.plans import features, preparation
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    def close(a, b):
+        return len(a) == len(b) and all(
+            (math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) if isinstance(x, float) else x == y)
+            for ra, rb in zip(a, b) for x, y in zip(ra, rb)
+        )
+
+    raw_weekly = rows(preparation.weekly_table(spark, data_dir))
+    raw_merged = rows(features.merged_weekly_table(spark, data_dir))
+    raw_filled_n = preparation.filled_hourly_table(spark, data_dir).count()
+    preparation.prepare_load_data(spark, data_dir)
+    other = os.path.join(os.path.dirname(data_dir), "odd")
+    spark.conf.set(preparation.PREPARED_TABLES_CONF, preparation.prepared_dir(spark, data_dir))
+    try:
+        weekly = preparation.weekly_table(spark, data_dir)
+        assert "utc_timestamp" not in weekly._jdf.queryExecution().optimizedPlan().toString()
+        assert close(rows(weekly), raw_weekly)
+        assert close(rows(features.merged_weekly_table(spark, data_dir)), raw_merged)
+        assert preparation.filled_hourly_table(spark, data_dir).count() == raw_filled_n
+        odd_plan = preparation.weekly_table(spark, other)._jdf.queryExecution().optimizedPlan().toString()
+        assert "utc_timestamp" in odd_plan
+    finally:
+        spark.conf.unset(preparation.PREPARED_TABLES_CONF)
