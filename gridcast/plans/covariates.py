@@ -147,3 +147,10 @@ FROM (""" + WEEKLY_LOAD_SQL + """) y
 JOIN (""" + JOIN_WEEKLY_TEMPERATURE_SQL + """) t ON t.point_code = y.point_code AND t.week_end = y.week_end
 JOIN (""" + HOLIDAY_WEEK_FEATURES_SQL + """) h ON h.point_code = y.point_code AND h.week_end = y.week_end
 """
+
+# DuckDB statement of the load-temperature scatter data over the raw tables as views: weekly load
+# rows whose station mean temperature is known.
+LOAD_TEMPERATURE_PAIRS_SQL = """
+SELECT point_code, week_end, load_mw, temperature_2m_mean
+FROM (""" + JOIN_WEEKLY_TEMPERATURE_SQL + """) WHERE temperature_2m_mean IS NOT NULL
+"""
