@@ -95,18 +95,18 @@ def write_table(
 
     ``sort_by`` orders rows within each task before writing, so files hold
     narrow key and time ranges and their min/max statistics skip well.
-    With both ``partition_by`` and ``sort_by``, rows are first
-    range-partitioned on ``sort_by`` (which starts with the partition
-    columns and ends in fine-grained keys, so ranges stay balanced): each
-    task covers a narrow run of partition values and writes a few files,
-    instead of every task writing one small file into every partition
-    folder. Without ``sort_by`` the rows keep their partitioning, so a
-    partition column with few values never funnels rows into few tasks.
+    With ``partition_by``, rows are first rebalanced on the partition
+    columns: each partition value hashes to one shuffle partition, and
+    adaptive execution splits a large one into tasks of the advisory size
+    and merges small ones. Each task then writes a few files, instead of
+    every task writing one small file into every partition folder, a hot
+    value is still spread over many tasks, and unlike range partitioning no
+    extra sampling pass recomputes the input.
     ``fmt`` is ``parquet`` or ``csv`` (with a header); CSV is read back as text.
     """
     out = df
-    if partition_by and sort_by:
-        out = out.repartitionByRange(*sort_by)
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode("overwrite")
