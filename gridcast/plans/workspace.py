@@ -84,6 +84,16 @@ def output_dir(spark: SparkSession, inputs: str) -> str:
     return f"{shared_root(spark)}/gridcast-out/{STATE_VERSION}/{slug}-{digest}"
 
 
+def write_layout(df: DataFrame, partition_by: list[str] | None, sort_by: list[str] | None) -> DataFrame:
+    """The rows as ``write_table`` hands them to the writer: rebalanced on the partition columns, sorted within tasks."""
+    out = df
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
+    if sort_by:
+        out = out.sortWithinPartitions(*sort_by)
+    return out
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -104,11 +114,7 @@ def write_table(
     extra sampling pass recomputes the input.
     ``fmt`` is ``parquet`` or ``csv`` (with a header); CSV is read back as text.
     """
-    out = df
-    if partition_by:
-        out = out.hint("rebalance", *partition_by)
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+    out = write_layout(df, partition_by, sort_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

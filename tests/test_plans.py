@@ -68,3 +68,12 @@ def test_stage_runner_setting_reads_prepared_tables_only_for_its_folder(spark, d
         assert "utc_timestamp" in odd_plan
     finally:
         spark.conf.unset(preparation.PREPARED_TABLES_CONF)
+
+
+def test_month_partitioned_hourly_write_is_rebalanced_not_spread_over_every_task(spark, data_dir):
+    from gridcast.plans.workspace import write_layout
+
+    hourly = preparation.with_month(preparation.hourly_table(spark, data_dir))
+    plan = write_layout(hourly, ["month"], ["month", "point_code", "hour_ts"])._jdf.queryExecution().optimizedPlan()
+    text = plan.toString()
+    assert "RebalancePartitions [month" in text
