@@ -336,6 +336,27 @@ REQUIRED_COLUMNS = {
 }
 
 
+# DuckDB statement of the same result over the raw tables as views: each column's name, 1-based
+# position and type (DuckDB type names mapped to Spark's), with its table's row count.
+TABLE_PROFILE_SQL = """
+WITH n AS (
+  SELECT 'load_telemetry' AS table_name, count(*) AS row_count FROM load_telemetry
+  UNION ALL SELECT 'metering_points', count(*) FROM metering_points
+  UNION ALL SELECT 'weather_files', count(*) FROM weather_files
+  UNION ALL SELECT 'holiday_calendar', count(*) FROM holiday_calendar
+  UNION ALL SELECT 'issued_forecasts', count(*) FROM issued_forecasts
+)
+SELECT c.table_name, c.column_name, CAST(c.ordinal_position AS INTEGER) AS position,
+       CASE c.data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                        WHEN 'SMALLINT' THEN 'smallint' WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float'
+                        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                        ELSE lower(c.data_type) END AS data_type,
+       n.row_count
+FROM information_schema.columns c JOIN n ON n.table_name = c.table_name
+"""
+
+
 def inspect_raw_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Row count and column name, position and type of every raw input table."""
     from gridcast.sources.profile import check_required, profile_tables
