@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.decontamination import find_passages, words_hit
+from gridcast.llm.language_id import in_fold, predict_language, train_trees
 from gridcast.llm.mixing import mixture_plan, planned, sized
 from gridcast.llm.personal_data import find_personal_data, finding_labels
 from gridcast.llm.quality_ledger import passes, quality_ledger
@@ -69,3 +71,23 @@ def token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     prepare_session(spark)
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return read_token_records(write_token_records(docs, default_tokenizer())).withColumnRenamed("key", "doc_id")
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document inside ten-word passages of benchmark items, and which items."""
+    prepare_session(spark)
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", words_hit().alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("passages") > 0).alias("contaminated"),
+    )
+
+
+def document_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled documents outside the held-out fifth."""
+    prepare_session(spark)
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    trees = train_trees(docs.where(~in_fold("doc_id", 5, 0)))
+    held_out = in_fold("doc_id", 5, 0).alias("held_out")
+    return predict_language(docs.select("doc_id", "text", held_out), trees).select("doc_id", "held_out", "lang_pred", "score")

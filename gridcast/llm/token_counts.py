@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gridcast.llm.batches import add_columns
-from gridcast.llm.token_pieces import ChunkCache, whole_tokens
+from gridcast.llm.token_pieces import digest, live_cache, whole_tokens
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -23,10 +23,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = file.read()
+    name = digest(spec)
     shared = docs.sparkSession.sparkContext.broadcast((spec, whole_tokens(spec)))
 
     def make():
-        cache = ChunkCache(*shared.value, found=len)
+        cache = live_cache(f"count-{name}", shared, len)
 
         def count(texts):
             return [[len(t) for t in texts.to_pylist()],

@@ -7,6 +7,7 @@ encoded once. Most chunks are a word that is a single token.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 
@@ -26,6 +27,10 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+def digest(spec: str) -> str:
+    return hashlib.sha256(spec.encode()).hexdigest()
+
+
 def whole_tokens(spec: str) -> dict[str, int]:
     """Vocabulary strings that alone encode to exactly their own token, proved with the tokenizer itself."""
     from tokenizers import Tokenizer
@@ -43,10 +48,24 @@ def whole_tokens(spec: str) -> dict[str, int]:
     return {text: number for (text, number), e in zip(strings.items(), encoded) if e.ids == [number]}
 
 
+_LIVE: dict[str, ChunkCache] = {}
+
+
+def live_cache(key: str, shared, found) -> ChunkCache:
+    """This worker process's cache for a tokenizer and purpose, named by ``key``; later tasks go on with it.
+
+    ``shared`` is a broadcast (specification, whole tokens).
+    """
+    if key not in _LIVE:
+        _LIVE.clear()
+        _LIVE[key] = ChunkCache(*shared.value, found=found)
+    return _LIVE[key]
+
+
 class ChunkCache(dict):
     """Chunk to what ``found`` makes of its token ids; chunks are computed when first asked for."""
 
-    def __init__(self, spec: str, whole: dict[str, int], found, most: int = 400_000):
+    def __init__(self, spec: str, whole: dict[str, int], found, most: int = 800_000):
         import regex
         from tokenizers import Tokenizer
 
@@ -55,6 +74,20 @@ class ChunkCache(dict):
         self.special = [t["content"] for t in json.loads(spec)["added_tokens"]]
         self.pieces, self.letters = regex.compile(PIECES), byte_letters()
         self.whole, self.found, self.most = whole, found, most
+        self.merged: dict[str, list[int]] = {}
+
+    def merge(self, piece: str) -> list[int]:
+        """The ids of one piece; kept, as the same word often has another comma or quote around it."""
+        number = self.whole.get(piece)
+        if number is None:
+            shown = piece.encode().decode("latin-1").translate(self.letters)
+            ids = [t.id for t in self.tokenizer.model.tokenize(shown)]
+        else:
+            ids = [number]
+        if len(self.merged) >= self.most // 2:
+            self.merged.clear()
+        self.merged[piece] = ids
+        return ids
 
     def __missing__(self, chunk: str):
         ids: list[int] = []
@@ -62,12 +95,7 @@ class ChunkCache(dict):
             ids = [self.whole[chunk]]
         elif chunk and max(chunk) < AGREED:
             for piece in self.pieces.findall(chunk):
-                number = self.whole.get(piece)
-                if number is not None:
-                    ids.append(number)
-                else:
-                    shown = piece.encode().decode("latin-1").translate(self.letters)
-                    ids += [t.id for t in self.tokenizer.model.tokenize(shown)]
+                ids += self.merged.get(piece) or self.merge(piece)
         else:
             ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
         if len(self) >= self.most:

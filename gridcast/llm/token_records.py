@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.batches import text_slices
 from gridcast.llm.shared_files import run_folder, store, write_file
-from gridcast.llm.token_pieces import ChunkCache, whole_tokens
+from gridcast.llm.token_pieces import digest, live_cache, whole_tokens
 
 HEAD, HEAD_BYTES = "<QI", 12
 KEY, KEY_BYTES = "<Bq", 9
@@ -85,10 +85,10 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, end_id: int = 0, k
     top = max([*described["model"]["vocab"].values(), *[t["id"] for t in described["added_tokens"]], end_id])
     kind = np.dtype("<u2" if top < 1 << 16 else "<u4")
     shared = spark.sparkContext.broadcast((spec, whole_tokens(spec)))
-    folder = run_folder(spark, "token-records")
+    name, folder = digest(spec), run_folder(spark, "token-records")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = ChunkCache(*shared.value, found=lambda ids: np.array(ids, kind).tobytes())
+        cache = live_cache(f"{kind}-{name}", shared, lambda ids: np.array(ids, kind).tobytes())
         end = np.array([end_id], kind).tobytes()
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:8]}.rec"
