@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridcast.llm.decontamination import find_passages, words_hit
 from gridcast.llm.language_id import in_fold, predict_language, train_trees
 from gridcast.llm.mixing import mixture_plan, planned, sized
+from gridcast.llm.near_duplicates import near_duplicates
 from gridcast.llm.personal_data import find_personal_data, finding_labels
 from gridcast.llm.quality_ledger import passes, quality_ledger
 from gridcast.llm.token_counts import count_tokens
@@ -91,3 +92,12 @@ def document_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     trees = train_trees(docs.where(~in_fold("doc_id", 5, 0)))
     held_out = in_fold("doc_id", 5, 0).alias("held_out")
     return predict_language(docs.select("doc_id", "text", held_out), trees).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Component of near-duplicates of every document, and whether it is the one to keep."""
+    prepare_session(spark)
+    found = near_duplicates(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_shingles", F.col("component").alias("component_id"), F.col("doc_id").eqNullSafe(F.col("component")).alias("kept")
+    )
