@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.decontamination import find_passages, words_hit
 from gridcast.llm.language_id import in_fold, predict_language, train_trees
+from gridcast.llm.language_model import score, train
 from gridcast.llm.mixing import mixture_plan, planned, sized
 from gridcast.llm.near_duplicates import near_duplicates
 from gridcast.llm.personal_data import find_personal_data, finding_labels
 from gridcast.llm.quality_ledger import passes, quality_ledger
+from gridcast.llm.repeated_text import cut_repeated_text
 from gridcast.llm.token_counts import count_tokens
 from gridcast.llm.token_records import read_token_records, write_token_records
 from gridcast.plans.workspace import prepare_session, read_table
@@ -101,3 +103,21 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_shingles", F.col("component").alias("component_id"), F.col("doc_id").eqNullSafe(F.col("component")).alias("kept")
     )
+
+
+def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of each document without 50-byte strings that earlier documents have."""
+    prepare_session(spark)
+    cut = cut_repeated_text(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model of six sevenths of them."""
+    prepare_session(spark)
+    held_out = in_fold("doc_id", 7, 2).alias("held_out")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", held_out)
+    model = train(docs.where("not held_out"))
+    return score(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
+    )
