@@ -4,16 +4,18 @@ A string of ``length`` bytes repeats exactly when the same string starts in a
 document with a smaller key. Sorting every suffix would move each byte many
 times, so only some positions take part: of the short grams inside each
 string, the one with the smallest hash is its anchor, and equal strings have
-equal anchors. About one position in 15 anchors a run of neighbouring strings.
+equal anchors. About one position in 18 anchors a run of neighbouring strings.
 
 1. Anchors fall into buckets by their gram. A bucket that only one document
    uses is done: nothing around it repeats.
 2. Within a bucket, members are told apart by the identifier of the whole
    stretch their run covers. A member whose stretch an earlier document has
    is repeated as a whole.
-3. Where stretches differ, repeats begin or end inside them. Only these few
-   are refined again, string by string, by the pair of bucket identifiers at
-   their start and at the later offset half a string on.
+3. Where stretches differ, repeats may begin or end inside them. A repeated
+   string shares at least half of its other bytes on one side of the gram, so
+   only members that share such a side with another document are refined
+   again, string by string, by the pair of bucket identifiers at their start
+   and at the later offset half a string on.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ from gridcast.llm.batches import add_columns, bytes_and_offsets, text_slices
 from gridcast.llm.hashing import ODD, U, mix, prefix_hashes, span_hashes
 from gridcast.llm.shared_files import stored
 
-GRAM = 22
+GRAM = 16
+# Bits of a stretch's identifier, and of the identifiers of the bytes just before and after the gram.
+STRETCH_BITS, SIDE_BITS = 24, 12
 # A run is packed into one number: where it starts, how many strings it covers, and a tag of its text.
 COVER_BITS, TAG_BITS = 7, 24
 
@@ -63,7 +67,16 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
         return none
     new = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1])]))
     first, last = starts[new], starts[np.concatenate([new[1:] - 1, [len(starts) - 1]])]
-    return doc[new], first, last, grams[anchors[new]], span_hashes(sums, first, last + length)
+    gram = anchors[new]
+    side = (length - GRAM) // 2
+    before = np.where(gram - side >= first, gram - side, gram)
+    after = np.where(gram + GRAM + side <= last + length, gram + GRAM + side, gram + GRAM)
+    sides = [span_hashes(sums, before, gram), span_hashes(sums, gram + GRAM, after)]
+    full = (U(1) << U(SIDE_BITS)) - U(1)
+    left, right = (np.where(there, h % full + U(1), U(0)) for h, there in zip(sides, (before < gram, after > gram + GRAM)))
+    whole = span_hashes(sums, first, last + length) >> U(64 - STRETCH_BITS)
+    stretch = (whole << U(SIDE_BITS) | left) << U(SIDE_BITS) | right
+    return doc[new], first, last, grams[gram] >> U(16), stretch
 
 
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
@@ -77,13 +90,24 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
                 keys, tags = (rows.column(i).to_numpy() for i in (0, 1))
                 place = ((first - offsets[doc]) << COVER_BITS | (last - first)) << TAG_BITS | tags[doc]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket.view(np.int64)), pa.array(keys[doc]), pa.array(place), pa.array((stretch >> U(32)).astype(np.int64))],
+                    [pa.array(bucket.view(np.int64)), pa.array(keys[doc]), pa.array(place), pa.array(stretch.view(np.int64))],
                     names=["bucket", "key", "place", "stretch"],
                 )
 
     return docs.select("key", "tag", "text").mapInArrow(find, "bucket long, key long, place long, stretch long")
 
 
+def _shared(bucket: np.ndarray, side: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Members whose side (0: none) another document has in the same bucket."""
+    order = np.lexsort((side, bucket))
+    b, s, k = bucket[order], side[order], key[order]
+    starts = np.flatnonzero(np.concatenate([[True], (b[1:] != b[:-1]) | (s[1:] != s[:-1])]))
+    several = np.maximum.reduceat(k, starts) > np.minimum.reduceat(k, starts)
+    out = np.empty(len(key), bool)
+    out[order] = np.repeat(several, np.diff(np.append(starts, len(key)))) & (s > 0)
+    return out
+
+
 def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by bucket and key to those repeated as a whole and those to refine string by string.
 
@@ -91,6 +115,7 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stretch is carried over, so a bucket may be of any size.
     """
     carried = np.empty((4, 0), np.int64)
+    side = (1 << SIDE_BITS) - 1
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -107,11 +132,8 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leads[order] = opens
         # Members of the smallest key of a stretch repeat nothing within it.
         whole = (key > first_key) & ~old
-        starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
-        group = np.cumsum(np.concatenate([[True], bucket[1:] != bucket[:-1]])) - 1
-        differs = np.maximum.reduceat(key, starts) > np.minimum.reduceat(key, starts)
-        several = np.add.reduceat(leads.astype(np.int64), starts) > 1
-        partly = ~whole & (differs & several)[group] & (leads | (key == first_key))
+        near = _shared(bucket, stretch >> SIDE_BITS & side, key) | _shared(bucket, stretch & side, key)
+        partly = ~whole & near & (leads | (key == first_key))
         out = whole | partly
         yield pa.RecordBatch.from_arrays([pa.array(key[out]), pa.array(place[out]), pa.array(whole[out])], names=["key", "place", "whole"])
         carried = rows[:, leads & (bucket == bucket[-1])]
@@ -130,6 +152,7 @@ def _strings(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         half = length // 2
         for batch in batches:
+            batch = batch.filter(batch.column(3).is_valid())
             for rows, texts in text_slices(batch, "text", 1_000_000):
                 data, offsets = bytes_and_offsets(texts)
                 sums = prefix_hashes(data)
@@ -157,31 +180,31 @@ def cut_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text",
     starts in a document with a smaller key. Texts are judged as given, not
     as cut. Rows of equal key never cut each other; rows with a null key
     neither cut nor are cut. Null and empty texts stay empty. Strings are compared by
-    64-bit hashes (stretches by 96 bits). ``length`` is 30 to 128. Other columns pass through;
+    64-bit hashes (stretches by 96 bits in all). ``length`` is 30 to 128. Other columns pass through;
     columns named like a new one are replaced.
     """
-    tag = F.pmod(F.xxhash64(F.col(f"`{text}`")), F.lit(1 << TAG_BITS))
-    rows = docs.where(F.col(f"`{key}`").isNotNull() & (F.octet_length(F.col(f"`{text}`")) >= length)).select(
-        F.col(f"`{key}`").cast("bigint").alias("key"), tag.alias("tag"), F.col(f"`{text}`").alias("text")
-    )
-    sorted_anchors = _anchors(rows, length).repartition("bucket").sortWithinPartitions("bucket", "key")
+    new = ("n_bytes", "n_removed", "n_spans", "kept_bytes")
+    columns = [c for c in docs.columns if c not in new]
+    others = [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(columns) if c not in (key, text)]
+    tag = F.pmod(F.xxhash64(F.col(f"`{text}`")), F.lit(1 << TAG_BITS)).alias("tag")
+    # Both joins below take the same columns of all rows, so Spark shuffles the texts once for the two.
+    rows = docs.select(F.col(f"`{key}`").alias("key"), tag, F.col(f"`{text}`").alias("text"), *others)
+    judged = rows.where("key is not null").withColumn("key", F.col("key").cast("bigint"))
+    sorted_anchors = _anchors(judged, length).repartition("bucket").sortWithinPartitions("bucket", "key")
     found = _unpacked(stored(sorted_anchors.mapInArrow(_refine, "key long, place long, whole boolean"), "repeated-runs"))
     runs = found.where("not whole").groupBy("key", "tag").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    strings = _strings(rows.join(runs, ["key", "tag"]), length)
+    strings = _strings(rows.join(runs, ["key", "tag"], "left"), length)
     earliest = F.first("key").over(Window.partitionBy("pair").orderBy("key").rowsBetween(Window.unboundedPreceding, 0))
     single = strings.withColumn("earliest", earliest).where("key > earliest").select("key", "tag", "first", F.col("first").alias("last"))
     spans = (
         found.where("whole").select("key", "tag", "first", "last").union(single)
         .groupBy("key", "tag").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_spans"))
-        .select(F.col("key").alias("_key"), F.col("tag").alias("_tag"), "_spans")
-    )
-    marked = docs.withColumn("_text_tag", tag).join(
-        spans, (F.col(f"`{key}`") == F.col("_key")) & (F.col("_text_tag") == F.col("_tag")), "left"
     )
-    columns = [c for c in docs.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept_bytes")]
+    marked = rows.join(spans, ["key", "tag"], "left")
     # The spans travel in front of the text, so that both reach the cutting function in one column.
     ranges = F.array_join(F.transform("_spans", lambda s: F.concat_ws("-", s["first"], s["last"])), ",")
-    packed = F.concat(F.coalesce(ranges, F.lit("")), F.lit("\n"), F.coalesce(F.col(f"`{text}`"), F.lit("")))
+    packed = F.concat(F.coalesce(ranges, F.lit("")), F.lit("\n"), F.coalesce("text", F.lit("")))
+    names = {key: "key", text: "text"} | {c: f"_{i}" for i, c in enumerate(columns) if c not in (key, text)}
 
     def make():
         def cut(texts):
@@ -190,9 +213,9 @@ def cut_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
         return cut
 
-    new = "n_bytes long, n_removed long, n_spans long, kept_bytes binary"
-    done = add_columns(marked.select(*[F.col(f"`{c}`") for c in columns], packed.alias("_packed")), new, "_packed", make)
-    return done.drop("_packed")
+    schema = "n_bytes long, n_removed long, n_spans long, kept_bytes binary"
+    done = add_columns(marked.withColumn("_packed", packed), schema, "_packed", make)
+    return done.select(*[F.col(names[c]).alias(c) for c in columns], *new)
 
 
 def _cut(packed: bytes, length: int) -> tuple[int, int, int, bytes]:
