@@ -97,12 +97,12 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("key", "tag", "text").mapInArrow(find, "bucket long, key long, place long, stretch long")
 
 
-def _shared(bucket: np.ndarray, side: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Members whose side (0: none) another document has in the same bucket."""
+def _shared(bucket: np.ndarray, side: np.ndarray, key: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+    """Members whose side (0: none) another document has in the same bucket, within another stretch."""
     order = np.lexsort((side, bucket))
-    b, s, k = bucket[order], side[order], key[order]
+    b, s, k, t = bucket[order], side[order], key[order], stretch[order]
     starts = np.flatnonzero(np.concatenate([[True], (b[1:] != b[:-1]) | (s[1:] != s[:-1])]))
-    several = np.maximum.reduceat(k, starts) > np.minimum.reduceat(k, starts)
+    several = np.logical_and(*[np.maximum.reduceat(x, starts) > np.minimum.reduceat(x, starts) for x in (k, t)])
     out = np.empty(len(key), bool)
     out[order] = np.repeat(several, np.diff(np.append(starts, len(key)))) & (s > 0)
     return out
@@ -132,7 +132,7 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leads[order] = opens
         # Members of the smallest key of a stretch repeat nothing within it.
         whole = (key > first_key) & ~old
-        near = _shared(bucket, stretch >> SIDE_BITS & side, key) | _shared(bucket, stretch & side, key)
+        near = _shared(bucket, stretch >> SIDE_BITS & side, key, stretch) | _shared(bucket, stretch & side, key, stretch)
         partly = ~whole & near & (leads | (key == first_key))
         out = whole | partly
         yield pa.RecordBatch.from_arrays([pa.array(key[out]), pa.array(place[out]), pa.array(whole[out])], names=["key", "place", "whole"])
