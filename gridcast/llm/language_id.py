@@ -119,7 +119,7 @@ def train_trees(labelled: DataFrame, text: str = "text", lang: str = "lang", sam
     return ContextTrees(samples)
 
 
-def predict_language(docs: DataFrame, trees: ContextTrees, text: str = "text", most: int = 500_000) -> DataFrame:
+def predict_language(docs: DataFrame, trees: ContextTrees, text: str = "text", most: int = 250_000) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its probability among the learned languages.
 
     Null texts and texts without a letter, and all texts when nothing was

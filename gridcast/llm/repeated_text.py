@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.batches import add_columns, bytes_and_offsets, text_slices
@@ -135,7 +135,9 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = _shared(bucket, stretch >> SIDE_BITS & side, key, stretch) | _shared(bucket, stretch & side, key, stretch)
         partly = ~whole & near & (leads | (key == first_key))
         out = whole | partly
-        yield pa.RecordBatch.from_arrays([pa.array(key[out]), pa.array(place[out]), pa.array(whole[out])], names=["key", "place", "whole"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key[out]), pa.array(place[out]), pa.array(bucket[out], mask=whole[out])], names=["key", "place", "bucket"]
+        )
         carried = rows[:, leads & (bucket == bucket[-1])]
 
 
@@ -143,34 +145,61 @@ def _unpacked(rows: DataFrame) -> DataFrame:
     tag = F.col("place").bitwiseAND(F.lit((1 << TAG_BITS) - 1))
     run = F.shiftright("place", TAG_BITS)
     first = F.shiftright(run, COVER_BITS)
-    return rows.select("key", tag.alias("tag"), first.alias("first"), (first + run.bitwiseAND(F.lit((1 << COVER_BITS) - 1))).alias("last"), "whole")
+    return rows.select("key", tag.alias("tag"), first.alias("first"), (first + run.bitwiseAND(F.lit((1 << COVER_BITS) - 1))).alias("last"), "bucket")
 
 
-def _strings(docs: DataFrame, length: int) -> DataFrame:
-    """(pair, key, place) of the single strings in the runs that column ``runs`` lists."""
+def _stretches(docs: DataFrame, length: int) -> DataFrame:
+    """(bucket, key, tag, first, stretch) of the runs that column ``runs`` lists; stretch is the text they cover."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        half = length // 2
         for batch in batches:
-            batch = batch.filter(batch.column(3).is_valid())
-            for rows, texts in text_slices(batch, "text", 1_000_000):
-                data, offsets = bytes_and_offsets(texts)
-                sums = prefix_hashes(data)
-                runs = rows.column(3)
-                flat = runs.flatten()
-                doc = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
-                first, last = flat.field(0).to_numpy(), flat.field(1).to_numpy()
-                count = last - first + 1
-                doc = np.repeat(doc, count)
-                at = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                start = at + offsets[doc]
-                pair = mix(span_hashes(sums, start, start + half) * U(ODD) + span_hashes(sums, start + half, start + length))
-                keys, tags = (rows.column(i).to_numpy() for i in (0, 1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(pair.view(np.int64)), pa.array(keys[doc]), pa.array(tags[doc]), pa.array(at)], names=["pair", "key", "tag", "first"]
-                )
+            rows = [
+                (run["bucket"], key, tag, run["first"], text[run["first"] : run["last"] + length])
+                for key, tag, value, runs in zip(*(batch.column(i) for i in range(4))) if runs.is_valid
+                for key, tag, text in [(key.as_py(), tag.as_py(), value.as_py().encode())]
+                for run in runs.as_py()
+            ]
+            names = ["bucket", "key", "tag", "first", "stretch"]
+            kinds = [pa.int64()] * 4 + [pa.binary()]
+            columns = list(zip(*rows)) or [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+    return docs.select("key", "tag", "text", "runs").mapInArrow(find, "bucket long, key long, tag long, first long, stretch binary")
 
-    return docs.select("key", "tag", "text", "runs").mapInArrow(find, "pair long, key long, tag long, first long")
+
+def _repeated_strings(length: int):
+    """Function of stretches sorted by bucket and key to the (key, tag, first) of strings an earlier key has.
+
+    Of a bucket that goes on in the next batch, each string's first key is carried over.
+    """
+    half = length // 2
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = (np.empty(0, U), np.empty(0, np.int64))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            data, offsets = bytes_and_offsets(batch.column(4).cast(pa.large_binary()))
+            count = np.diff(offsets) - length + 1
+            row = np.repeat(np.arange(len(count)), count)
+            at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            start, sums = at + offsets[row], prefix_hashes(data)
+            pair = mix(span_hashes(sums, start, start + half) * U(ODD) + span_hashes(sums, start + half, start + length))
+            bucket, key, tag, first = (batch.column(i).to_numpy() for i in range(4))
+            pairs, keys = np.concatenate([carried[0], pair]), np.concatenate([carried[1], key[row]])
+            order = np.lexsort((keys, pairs))
+            opens = np.concatenate([[True], pairs[order][1:] != pairs[order][:-1]])
+            earliest = np.empty_like(keys)
+            earliest[order] = keys[order][np.flatnonzero(opens)[np.cumsum(opens) - 1]]
+            again = np.flatnonzero((keys > earliest)[len(carried[0]) :])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[row][again]), pa.array(tag[row][again]), pa.array((first[row] + at)[again])], names=["key", "tag", "first"]
+            )
+            last = np.concatenate([np.full(len(carried[0]), bucket[0] == bucket[-1]), bucket[row] == bucket[-1]])
+            lead = order[opens & last[order]]
+            carried = (pairs[lead], keys[lead])
+
+    return find
 
 
 def cut_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
@@ -191,13 +220,12 @@ def cut_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = docs.select(F.col(f"`{key}`").alias("key"), tag, F.col(f"`{text}`").alias("text"), *others)
     judged = rows.where("key is not null").withColumn("key", F.col("key").cast("bigint"))
     sorted_anchors = _anchors(judged, length).repartition("bucket").sortWithinPartitions("bucket", "key")
-    found = _unpacked(stored(sorted_anchors.mapInArrow(_refine, "key long, place long, whole boolean"), "repeated-runs"))
-    runs = found.where("not whole").groupBy("key", "tag").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    strings = _strings(rows.join(runs, ["key", "tag"], "left"), length)
-    earliest = F.first("key").over(Window.partitionBy("pair").orderBy("key").rowsBetween(Window.unboundedPreceding, 0))
-    single = strings.withColumn("earliest", earliest).where("key > earliest").select("key", "tag", "first", F.col("first").alias("last"))
+    found = _unpacked(stored(sorted_anchors.mapInArrow(_refine, "key long, place long, bucket long"), "repeated-runs"))
+    runs = found.where("bucket is not null").groupBy("key", "tag").agg(F.collect_set(F.struct("first", "last", "bucket")).alias("runs"))
+    stretches = _stretches(rows.join(runs, ["key", "tag"], "left"), length).repartition("bucket").sortWithinPartitions("bucket", "key")
+    single = stretches.mapInArrow(_repeated_strings(length), "key long, tag long, first long").withColumn("last", F.col("first"))
     spans = (
-        found.where("whole").select("key", "tag", "first", "last").union(single)
+        found.where("bucket is null").select("key", "tag", "first", "last").union(single)
         .groupBy("key", "tag").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_spans"))
     )
     marked = rows.join(spans, ["key", "tag"], "left")

@@ -65,7 +65,7 @@ def live_cache(key: str, shared, found) -> ChunkCache:
 class ChunkCache(dict):
     """Chunk to what ``found`` makes of its token ids; chunks are computed when first asked for."""
 
-    def __init__(self, spec: str, whole: dict[str, int], found, most: int = 800_000):
+    def __init__(self, spec: str, whole: dict[str, int], found, most: int = 300_000):
         import regex
         from tokenizers import Tokenizer
 

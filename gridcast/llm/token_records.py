@@ -20,6 +20,7 @@ import json
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,10 +86,11 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, end_id: int = 0, k
     top = max([*described["model"]["vocab"].values(), *[t["id"] for t in described["added_tokens"]], end_id])
     kind = np.dtype("<u2" if top < 1 << 16 else "<u4")
     shared = spark.sparkContext.broadcast((spec, whole_tokens(spec)))
+    letter = "H" if kind.itemsize == 2 else "I"
     name, folder = digest(spec), run_folder(spark, "token-records")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = live_cache(f"{kind}-{name}", shared, lambda ids: np.array(ids, kind).tobytes())
+        cache = live_cache(f"{kind}-{name}", shared, lambda ids: array(letter, ids).tobytes())
         end = np.array([end_id], kind).tobytes()
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:8]}.rec"
