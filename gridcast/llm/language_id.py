@@ -59,7 +59,7 @@ class ContextTrees:
         lower = None
         for k in range(ORDER + 1):
             seen = [np.unique(p[0][k][p[1] >= k], return_counts=True) if p else (np.empty(0, np.uint64), np.empty(0, int)) for p in parts]
-            keys = np.unique(np.concatenate([s[0] for s in seen]))
+            keys = np.unique(np.concatenate([np.empty(0, np.uint64), *[s[0] for s in seen]]))
             if not len(keys):
                 break
             hits = np.zeros((len(keys), count))
