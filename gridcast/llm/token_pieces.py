@@ -7,7 +7,6 @@ encoded once. Most chunks are a word that is a single token.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 
@@ -27,10 +26,6 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-def digest(spec: str) -> str:
-    return hashlib.sha256(spec.encode()).hexdigest()
-
-
 def whole_tokens(spec: str) -> dict[str, int]:
     """Vocabulary strings that alone encode to exactly their own token, proved with the tokenizer itself."""
     from tokenizers import Tokenizer
@@ -48,20 +43,6 @@ def whole_tokens(spec: str) -> dict[str, int]:
     return {text: number for (text, number), e in zip(strings.items(), encoded) if e.ids == [number]}
 
 
-_LIVE: dict[str, ChunkCache] = {}
-
-
-def live_cache(key: str, shared, found) -> ChunkCache:
-    """This worker process's cache for a tokenizer and purpose, named by ``key``; later tasks go on with it.
-
-    ``shared`` is a broadcast (specification, whole tokens).
-    """
-    if key not in _LIVE:
-        _LIVE.clear()
-        _LIVE[key] = ChunkCache(*shared.value, found=found)
-    return _LIVE[key]
-
-
 class ChunkCache(dict):
     """Chunk to what ``found`` makes of its token ids; chunks are computed when first asked for."""
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.batches import text_slices
 from gridcast.llm.shared_files import run_folder, store, write_file
-from gridcast.llm.token_pieces import digest, live_cache, whole_tokens
+from gridcast.llm.token_pieces import ChunkCache, whole_tokens
 
 HEAD, HEAD_BYTES = "<QI", 12
 KEY, KEY_BYTES = "<Bq", 9
@@ -87,10 +87,10 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, end_id: int = 0, k
     kind = np.dtype("<u2" if top < 1 << 16 else "<u4")
     shared = spark.sparkContext.broadcast((spec, whole_tokens(spec)))
     letter = "H" if kind.itemsize == 2 else "I"
-    name, folder = digest(spec), run_folder(spark, "token-records")
+    folder = run_folder(spark, "token-records")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = live_cache(f"{kind}-{name}", shared, lambda ids: array(letter, ids).tobytes())
+        cache = ChunkCache(*shared.value, found=lambda ids: array(letter, ids).tobytes())
         end = np.array([end_id], kind).tobytes()
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:8]}.rec"
