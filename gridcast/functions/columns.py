@@ -12,25 +12,29 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-def require_columns(df: DataFrame, required: Iterable[str], context: str) -> None:
-    """Raise ValueError naming every required column missing from ``df``."""
-    present = set(df.columns)
-    missing = [c for c in required if c not in present]
-    if missing:
-        raise ValueError(f"{context} is missing required columns: {missing}")
+
+def require_columns(table: DataFrame, needed: Iterable[str], called: str) -> None:
+    """Refuse a table that lacks columns a job reads, naming them before any work starts."""
+    absent = sorted(set(needed).difference(table.columns))
+    if absent:
+        raise ValueError(f"{called}: no column {', '.join(absent)} (found {', '.join(table.columns)})")
 
 
 def parse_utc_text(text: Column | str) -> Column:
     """Parse raw time text to a UTC instant; anything else gives NULL.
 
     Accepted, after trimming blanks: ``YYYY-MM-DDTHH:MM:SS`` followed by
-    ``Z`` or a ``+HH:MM``/``-HH:MM`` offset, and ``YYYY-MM-DD HH:MM:SS``,
+    ``Z`` or a numeric offset (``+HH:MM``, ``+HHMM`` or ``+HH``), and ``YYYY-MM-DD HH:MM:SS``,
     which is read as UTC. The shape is checked with cheap length and
     character tests (no regular expression per row); the cast then
     validates digits and calendar fields, so month 13 or 30 February give
     NULL. The result does not depend on the session time zone.
     """
     t = F.trim(F.col(text) if isinstance(text, str) else text)
+    offset = F.substring(t, 20, 1).isin("+", "-")
+    short = offset & F.length(t).isin(22, 24)
+    minutes = F.when(F.length(t) == 24, F.substring(t, 23, 2)).otherwise("00")
+    t = F.when(short, F.concat(F.substring(t, 1, 22), F.lit(":"), minutes)).otherwise(t)
     n = F.length(t)
     sep = F.substring(t, 11, 1)
     zoned = (n == 20) & t.endswith("Z") | (

@@ -3,8 +3,8 @@
 Model fits are small in bytes and heavy in CPU. Adaptive execution sizes
 shuffle partitions by bytes and would pack every series into one or two
 tasks, so grouped fits hash-partition their input into an explicit number
-of partitions (three per core in the application), which adaptive
-execution leaves as it is.
+of partitions, which adaptive execution leaves as it is: three per core,
+and at least the session's shuffle partitions, as executors may still join.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 
 def fit_partitions(df: DataFrame) -> int:
-    return max(1, df.sparkSession.sparkContext.defaultParallelism * 3)
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism * 3, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(df: DataFrame, *cols: str) -> DataFrame:

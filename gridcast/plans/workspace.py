@@ -29,7 +29,7 @@ def prepare_session(spark: SparkSession) -> None:
 
     Hour, day and week labels are UTC. Grouped Arrow jobs run functions of
     this package in executor Python workers, so the package is zipped once
-    per application into the shared folder and added with ``addPyFile``.
+    per application and added with ``addPyFile``, whatever store the shared folder is in.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     ship_package(spark)
@@ -41,16 +41,16 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    target = f"{shared_root(spark)}/gridcast-pkg-{re.sub(r'[^A-Za-z0-9]+', '_', app)}.zip"
-    if target.startswith("/") or target.startswith("file:"):
-        local = target.removeprefix("file:")
-        with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
-            for base, _, files in os.walk(package_dir):
-                for name in files:
-                    if name.endswith(".py") or name.endswith(".sql"):
-                        full = os.path.join(base, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-        sc.addPyFile(local)
+    shared_root(spark)
+    # Spark itself carries the file to the executors, so it may lie anywhere the driver can read.
+    local = os.path.join(tempfile.mkdtemp(prefix="gridcast-package-"), "gridcast.zip")
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(local)
     _SHIPPED.add(app)
 
 

@@ -9,6 +9,8 @@ def test_parse_utc_text_accepts_only_the_documented_shapes(spark):
         ("2016-03-27T01:00:00Z", dt.datetime(2016, 3, 27, 1)),
         ("2016-03-27T01:00:00+00:00", dt.datetime(2016, 3, 27, 1)),
         ("2016-03-27T01:00:00+02:00", dt.datetime(2016, 3, 26, 23)),
+        ("2016-03-27T01:00:00+0230", dt.datetime(2016, 3, 26, 22, 30)),
+        ("2016-03-27T01:00:00-02", dt.datetime(2016, 3, 27, 3)),
         ("2016-03-27 01:00:00", dt.datetime(2016, 3, 27, 1)),
         ("  2016-03-27T01:00:00Z   ", dt.datetime(2016, 3, 27, 1)),
         ("2016-13-27T01:00:00Z", None),
