@@ -17,6 +17,10 @@ INNER_SPACE = re.compile(r"\s (?:\s|$)")
 CUTS = re.compile(r" (?=\S)|(?<=\S) ")
 # Below this character, the pattern library and the tokenizer agree on what is a letter, digit or blank.
 AGREED = "\u0530"
+# Longer chunks, such as pages of blanks, are left to the tokenizer itself: the merger's pattern may give up on them.
+LONG_CHUNK = 10_000
+# Characters outside the agreed ones and common typographic marks, or very long runs of blanks.
+UNSURE = re.compile(r"[^\0-\u052f\u2010-\u2027\u20ac]|\s{1000}")
 
 
 def byte_letters() -> dict[int, str]:
@@ -43,40 +47,53 @@ def whole_tokens(spec: str) -> dict[str, int]:
     return {text: number for (text, number), e in zip(strings.items(), encoded) if e.ids == [number]}
 
 
+def merger(spec: str):
+    """The function from text to its merged token ids, for text whose characters are all ``AGREED``."""
+    import tiktoken
+
+    model, to_byte = json.loads(spec)["model"], {letter: b for b, letter in byte_letters().items()}
+    merges = [m if isinstance(m, str) else "".join(m) for m in model["merges"]]
+    order = [*to_byte, *(m.replace(" ", "") for m in merges)]
+    ranks = {bytes(to_byte[letter] for letter in token): rank for rank, token in enumerate(order)}
+    ids = [model["vocab"][token] for token in order]
+    encoding = tiktoken.Encoding("merges", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: [ids[rank] for rank in encoding.encode_ordinary(text)]
+
+
+def encoder(spec: str):
+    """The function from a whole text to its token ids, exactly as the tokenizer gives them.
+
+    The faster merger serves every text on which it is sure to agree with the tokenizer.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer, merge = Tokenizer.from_str(spec), merger(spec)
+    special = [t["content"] for t in json.loads(spec)["added_tokens"]]
+
+    def encode(text: str) -> list[int]:
+        if UNSURE.search(text) or any(s in text for s in special):
+            return tokenizer.encode(text, add_special_tokens=False).ids
+        return merge(text)
+
+    return encode
+
+
 class ChunkCache(dict):
     """Chunk to what ``found`` makes of its token ids; chunks are computed when first asked for."""
 
     def __init__(self, spec: str, whole: dict[str, int], found, most: int = 300_000):
-        import regex
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer, self.merge = Tokenizer.from_str(spec), merger(spec)
         self.special = [t["content"] for t in json.loads(spec)["added_tokens"]]
-        self.pieces, self.letters = regex.compile(PIECES), byte_letters()
         self.whole, self.found, self.most = whole, found, most
-        self.merged: dict[str, list[int]] = {}
-
-    def merge(self, piece: str) -> list[int]:
-        """The ids of one piece; kept, as the same word often has another comma or quote around it."""
-        number = self.whole.get(piece)
-        if number is None:
-            shown = piece.encode().decode("latin-1").translate(self.letters)
-            ids = [t.id for t in self.tokenizer.model.tokenize(shown)]
-        else:
-            ids = [number]
-        if len(self.merged) >= self.most // 2:
-            self.merged.clear()
-        self.merged[piece] = ids
-        return ids
 
     def __missing__(self, chunk: str):
-        ids: list[int] = []
         if chunk in self.whole:
             ids = [self.whole[chunk]]
-        elif chunk and max(chunk) < AGREED:
-            for piece in self.pieces.findall(chunk):
-                ids += self.merged.get(piece) or self.merge(piece)
+        elif len(chunk) < LONG_CHUNK and chunk and max(chunk) < AGREED:
+            ids = self.merge(chunk)
         else:
             ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
         if len(self) >= self.most:

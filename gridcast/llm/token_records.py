@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.batches import text_slices
 from gridcast.llm.shared_files import run_folder, store, write_file
-from gridcast.llm.token_pieces import ChunkCache, whole_tokens
+from gridcast.llm.token_pieces import encoder
 
 HEAD, HEAD_BYTES = "<QI", 12
 KEY, KEY_BYTES = "<Bq", 9
@@ -85,13 +85,12 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, end_id: int = 0, k
     described = json.loads(spec)
     top = max([*described["model"]["vocab"].values(), *[t["id"] for t in described["added_tokens"]], end_id])
     kind = np.dtype("<u2" if top < 1 << 16 else "<u4")
-    shared = spark.sparkContext.broadcast((spec, whole_tokens(spec)))
+    shared = spark.sparkContext.broadcast(spec)
     letter = "H" if kind.itemsize == 2 else "I"
     folder = run_folder(spark, "token-records")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = ChunkCache(*shared.value, found=lambda ids: array(letter, ids).tobytes())
-        end = np.array([end_id], kind).tobytes()
+        encode = encoder(shared.value)
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:8]}.rec"
         offsets, ids = [0], 0
@@ -101,7 +100,7 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, end_id: int = 0, k
             for batch in batches:
                 for rows, texts in text_slices(batch, "text"):
                     for number, value in zip(rows.column(0).to_pylist(), texts.to_pylist()):
-                        packed = b"".join([*cache.values_of(value.decode("utf-8", "replace")), end])
+                        packed = array(letter, [*encode(value.decode("utf-8", "replace")), end_id]).tobytes()
                         record = frame(struct.pack(KEY, number is not None, number or 0) + packed)
                         ids += len(packed) // kind.itemsize
                         offsets.append(offsets[-1] + len(record))

@@ -13,13 +13,13 @@ from gridcast.llm.token_counts import count_tokens
 from gridcast.llm.token_records import frame, read_record_at, read_records, read_token_records, write_token_records
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
-PARTS = [" ", "  ", "\n", "\t", "a", "the", " of", "'s", "12", "é", "中文", "😀", "<|endoftext|>", "<|", "\x1c", "\x85", " ", "Ж", "՘", "!", "word"]
+PARTS = [" ", "  ", "\n", "\t", "a", "the", " of", "'s", "12", "é", "中文", "😀", "<|endoftext|>", "<|", "\x1c", "\x85", " ", "Ж", "՘", "“", "…", "!", "word"]
 
 
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(4)
-    return [None, "", " ", "   ", "long " * 30_000] + ["".join(rng.choice(PARTS) for _ in range(rng.randint(0, 25))) for _ in range(3_000)]
+    return [None, "", " ", "   ", "long " * 30_000, "a" + "\n" * 200_000 + "b"] + ["".join(rng.choice(PARTS) for _ in range(rng.randint(0, 25))) for _ in range(3_000)]
 
 
 @pytest.fixture(scope="module")
