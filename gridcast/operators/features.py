@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions import calendar_columns
@@ -103,7 +103,8 @@ def _describe(name: str) -> tuple[str, str]:
     raise KeyError(name)
 
 
-def feature_dictionary(spark: SparkSession) -> DataFrame:
-    """Position, name, role and description of each feature column, in table order."""
-    rows = [(i + 1, name, *_describe(name)) for i, name in enumerate(feature_names())]
-    return spark.createDataFrame(rows, "position int, feature string, role string, description string")
+def feature_dictionary(table: DataFrame, keys: Sequence[str], ts: str = "week_end") -> DataFrame:
+    """Position, name, role and description of each feature column of a table, in its order."""
+    names = [c for c in table.columns if c not in (*keys, ts)]
+    rows = [(i + 1, name, *_describe(name)) for i, name in enumerate(names)]
+    return table.sparkSession.createDataFrame(rows, "position int, feature string, role string, description string")

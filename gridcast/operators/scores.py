@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 METRIC_COLUMNS = ("n", "rmse", "mae", "mape", "smape", "mase")
 
 
+def on_shared_times(forecasts: DataFrame, keys: Sequence[str], model: str, ts: str) -> DataFrame:
+    """The rows at times for which every model of the series has a forecast, so that scores compare like with like."""
+    rows = forecasts.where(F.col("forecast").isNotNull() & F.col("actual").isNotNull())
+    models = F.size(F.collect_set(model).over(Window.partitionBy(*keys)))
+    present = F.size(F.collect_set(model).over(Window.partitionBy(*keys, ts)))
+    return rows.withColumn("_all", models).withColumn("_here", present).where("_all = _here").drop("_all", "_here")
+
+
 def forecast_metrics(
     forecasts: DataFrame,
     group: Sequence[str],

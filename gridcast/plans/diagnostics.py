@@ -154,3 +154,18 @@ def residual_density(spark: SparkSession, folder: str) -> DataFrame:
 def qq_points(spark: SparkSession, folder: str) -> DataFrame:
     """Normal Q-Q points of the residuals with a least-squares line."""
     return diag.qq_points(residual_table(spark, folder), KEYS, "residual")
+
+
+def correlogram(series: DataFrame) -> DataFrame:
+    """Autocorrelation and partial autocorrelation of each point's values side by side, from lag 0."""
+    acf = diag.autocorrelation(series, KEYS, "week_end", "value")
+    pacf = diag.partial_autocorrelation(series, KEYS, "week_end", "value")
+    first = F.when(F.col("acf").isNotNull(), F.lit(1.0))
+    return acf.join(pacf, [*KEYS, "lag"], "left").select(
+        *KEYS, "lag", "acf", F.when(F.col("lag") == 0, first).otherwise(F.col("pacf")).alias("pacf")
+    )
+
+
+def differenced_correlogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Both correlations of weekly load after first and seasonal differencing, for judging ARIMA orders."""
+    return correlogram(differenced_table(spark, folder).where(F.col("variant") == f"diff_1_{SEASON}"))

@@ -19,7 +19,7 @@ from gridcast.plans.preparation import (
     prepared_table,
     weekly_table,
 )
-from gridcast.plans.workspace import output_dir, read_table, write_table
+from gridcast.plans.workspace import output_dir, prepare_session, read_table, write_table
 
 LOOKBACK_HOURS = 168
 
@@ -190,13 +190,66 @@ def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The 39-column weekly feature table; writes it and its column dictionary."""
     out = output_dir(spark, folder)
-    feat.feature_dictionary(spark).write.mode("overwrite").parquet(f"{out}/feature_dictionary")
-    return write_table(feature_rows(spark, folder), f"{out}/weekly_features")
+    table = write_table(feature_rows(spark, folder), f"{out}/weekly_features")
+    write_table(feat.feature_dictionary(table, KEYS), f"{out}/feature_dictionary")
+    return table
 
 
 def feature_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """Name, role and description of each feature column."""
-    return feat.feature_dictionary(spark)
+    """Name, role and description of each column of the weekly feature table as it is built."""
+    return feat.feature_dictionary(build_feature_table(spark, folder), KEYS)
+
+
+def feature_row_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """How many weeks of each point reach the feature table, and why a point has none there."""
+    prepare_session(spark)
+    weekly = write_table(merged_weekly_table(spark, folder), f"{output_dir(spark, folder)}/_work/feature_row_losses")
+    complete = F.greatest(*[F.col(c).isNull() for c in feat.TEMPERATURES]) == F.lit(False)
+    counts = weekly.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("weekly_rows"), F.count_if(complete).alias("temperature_rows")
+    )
+    kept = feat.feature_table(weekly, KEYS).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("feature_rows"))
+    weather = weekly_temperature_table(spark, folder).select("station_code", F.lit(True).alias("_weather")).distinct()
+    points = read_table(spark, folder, "metering_points").join(weather, "station_code", "left").groupBy(*KEYS).agg(
+        F.max(F.col("station_code").isNotNull()).alias("_station"), F.max("_weather").alias("_weather")
+    )
+    reason = (
+        F.when(F.col("feature_rows") > 0, None)
+        .when(F.col("_station").isNull(), "unknown_point")
+        .when(~F.col("_station"), "no_station")
+        .when(F.col("_weather").isNull(), "no_weather")
+        .when(F.col("temperature_rows") == 0, "no_common_weeks")
+        .otherwise("short_history")
+    )
+    return counts.join(kept, list(KEYS), "left").join(points, list(KEYS), "left").select(
+        *KEYS, "weekly_rows", "temperature_rows", F.coalesce("feature_rows", F.lit(0)).alias("feature_rows"), reason.alias("reason")
+    )
+
+
+def temperatures_for_all_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly load with station temperatures, or those of the network total's station where a point has none.
+
+    Also writes the feature table built from these temperatures, which keeps points without weather.
+    """
+    prepare_session(spark)
+    out = output_dir(spark, folder)
+    central = read_table(spark, folder, "metering_points").where("zone = 'ALL' and station_code is not null").agg(
+        F.min_by("station_code", "point_id").alias("station_code")
+    )
+    proxy = weekly_temperature_table(spark, folder).dropna(subset=list(feat.TEMPERATURES)).join(central, "station_code").select(
+        "week_end", F.struct(*feat.TEMPERATURES).alias("_proxy")
+    )
+    own = F.greatest(*[F.col(c).isNull() for c in feat.TEMPERATURES]) == F.lit(False)
+    joined = merged_weekly_table(spark, folder).join(proxy, "week_end", "left").withColumn("_own", own)
+    filled = joined.select(
+        *KEYS, "week_end", "load_mw",
+        *[F.when(F.col("_own"), F.col(c)).otherwise(F.col("_proxy")[c]).alias(c) for c in feat.TEMPERATURES],
+        "holiday_count", "has_holiday",
+        F.when(F.col("_own"), "station").when(F.col("_proxy").isNotNull(), "proxy").alias("source"),
+    )
+    filled = write_table(filled, f"{out}/weekly_all_temperatures")
+    write_table(feat.feature_table(filled, KEYS), f"{out}/weekly_features_all_points")
+    return filled.select(*KEYS, "week_end", "load_mw", *feat.TEMPERATURES, "source")
 
 
 def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:

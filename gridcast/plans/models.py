@@ -2,21 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import arima, scaling, scores, splits
+from gridcast.operators.features import TEMPERATURES
+from gridcast.operators.gaps import complete_weeks
 from gridcast.plans.exploration import HOLDOUT_YEARS, SEASON, holdout_table
 from gridcast.plans.features import merged_weekly_table
-from gridcast.plans.preparation import KEYS
-from gridcast.plans.workspace import output_dir, prepare_session, write_table
+from gridcast.plans.preparation import KEYS, weekly_table
+from gridcast.plans.workspace import output_dir, prepare_session, table_exists, write_table
 
 SARIMAX_COVARIATES = ("temp_z", "holiday_z")
 
 
+def on_weekly_grid(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Every week from each series' first to last row, split into train and the last two years.
+
+    Weeks without a row have null values, so lag 52 is always a year and each forecast step its own week.
+    """
+    return splits.holdout_split(complete_weeks(rows, keys, "week_end", values), keys, "week_end", years=HOLDOUT_YEARS)
+
+
+def weekly_model_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The evenly spaced weeks both ARIMA models are fitted on, with their train and test parts."""
+    prepare_session(spark)
+    complete = F.greatest(*[F.col(c).isNull() for c in TEMPERATURES]) == F.lit(False)
+    used = merged_weekly_table(spark, folder).withColumn(
+        "model", F.explode(F.array_compact(F.array(F.lit("sarima"), F.when(complete, "sarimax"))))
+    )
+    covariate = F.col("model") == "sarimax"
+    rows = used.select(*KEYS, "model", "week_end", "load_mw",
+                       *[F.when(covariate, F.col(c)).alias(c) for c in ("temperature_2m_mean", "holiday_count")])
+    values = ["load_mw", "temperature_2m_mean", "holiday_count"]
+    return on_weekly_grid(rows, [*KEYS, "model"], values).select(*KEYS, "model", "week_end", *values, "split", "h")
+
+
+def load_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return on_weekly_grid(weekly_table(spark, folder).select(*KEYS, "week_end", "load_mw"), KEYS, ["load_mw"])
+
+
 def grid_table(spark: SparkSession, folder: str) -> DataFrame:
     prepare_session(spark)
-    train = holdout_table(spark, folder).where(F.col("split") == "train")
+    train = load_grid(spark, folder).where(F.col("split") == "train")
     return arima.sarima_grid(train, KEYS, "week_end", "load_mw")
 
 
@@ -43,13 +73,16 @@ def select_best_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_grid_complete(spark: SparkSession, folder: str) -> DataFrame:
-    """Candidate orders missing from, repeated in or foreign to each point's grid."""
-    return arima.grid_violations(stored_grid(spark, folder, "check_grid_complete"), KEYS)
+    """Candidate orders missing from, repeated in or foreign to the stored grid of each point with train weeks."""
+    path = f"{output_dir(spark, folder)}/sarima_grid"
+    grid = spark.read.parquet(path) if table_exists(spark, path) else sarima_grid(spark, folder)
+    trained = holdout_table(spark, folder).where(F.col("split") == "train")
+    return arima.grid_violations(grid, KEYS, series=trained)
 
 
 def sarima_outputs(spark: SparkSession, folder: str, owner: str = "sarima") -> tuple[DataFrame, DataFrame]:
     best = arima.select_best_order(stored_grid(spark, folder, owner), KEYS)
-    return arima.sarima_forecast(holdout_table(spark, folder), best, KEYS, "week_end", "load_mw")
+    return arima.sarima_forecast(load_grid(spark, folder), best, KEYS, "week_end", "load_mw")
 
 
 def sarima_search_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,9 +94,9 @@ def sarima_search_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def standardized_split(spark: SparkSession, folder: str) -> DataFrame:
     """Merged weekly rows with complete weather, split, and covariates z-scored on train rows."""
     rows = merged_weekly_table(spark, folder).dropna(
-        subset=["load_mw", "temperature_2m_mean", "temperature_2m_min", "temperature_2m_max"]
+        subset=["load_mw", *TEMPERATURES]
     )
-    split = splits.holdout_split(rows, KEYS, "week_end", years=HOLDOUT_YEARS)
+    split = on_weekly_grid(rows, KEYS, ["load_mw", "temperature_2m_mean", "holiday_count"])
     return scaling.standard_scale(split, KEYS, {"temperature_2m_mean": "temp_z", "holiday_count": "holiday_z"})
 
 
@@ -86,7 +119,10 @@ def model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_weekly_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Leaderboard of every weekly model per point: scores, skill over seasonal naive, rank."""
+    """Leaderboard of every weekly model per point: scores, skill over seasonal naive, rank.
+
+    All models of a point are scored on the ``n`` weeks for which each of them has a forecast.
+    """
     from gridcast.plans.baselines import forecast_table
     from gridcast.plans.trees import tree_forecast_table
 
@@ -98,6 +134,7 @@ def compare_weekly_models(spark: SparkSession, folder: str) -> DataFrame:
     allf = parts[0]
     for p in parts[1:]:
         allf = allf.unionByName(p)
+    allf = scores.on_shared_times(allf, KEYS, "model", "week_end")
     metrics = scores.forecast_metrics(allf, [*KEYS, "model"], "week_end", season=SEASON).drop("zero_actuals")
     return scores.skill_and_rank(metrics, KEYS)
 
@@ -111,7 +148,7 @@ def weekly_interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.struct(F.lit("80").alias("level"), F.col("lower_80").alias("lower"), F.col("upper_80").alias("upper")),
         F.struct(F.lit("95").alias("level"), F.col("lower_95").alias("lower"), F.col("upper_95").alias("upper")),
     )
-    stacked = both.select(*KEYS, "model", "actual", F.inline(levels))
+    stacked = both.where("error is null").select(*KEYS, "model", "actual", F.inline(levels))
     return stacked.groupBy(*KEYS, "model", "level").agg(
         F.count_if((F.col("lower") <= F.col("actual")) & (F.col("actual") <= F.col("upper"))).alias("covered_count"),
         F.count(F.lit(1)).alias("total_count"),

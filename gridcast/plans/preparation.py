@@ -274,6 +274,21 @@ def interpolate_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return filled_hourly_table(spark, folder)
 
 
+def zone_load(filled: DataFrame, points: DataFrame) -> DataFrame:
+    """Hourly load per zone, with how many of its reporting points the sum holds and lacks."""
+    zones = points.select("point_code", "zone").distinct()
+    return filled.join(zones, "point_code").groupBy("zone", "hour_ts").agg(
+        F.sum("load_mw").alias("load_mw"),
+        F.count("load_mw").alias("n_points"),
+        F.count_if(F.col("load_mw").isNull()).alias("n_missing"),
+    )
+
+
+def zone_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Total gap-filled hourly load of each grid zone's metering points."""
+    return zone_load(filled_hourly_table(spark, folder), read_table(spark, folder, "metering_points"))
+
+
 def daily_load_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean gap-filled load per point and UTC day."""
     filled = filled_hourly_table(spark, folder)

@@ -8,7 +8,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.operators import arima, checks
+from gridcast.operators import checks
 from gridcast.plans.preparation import KEYS, PREPARED_TABLES_CONF, prepared_dir
 from gridcast.plans.workspace import output_dir, prepare_session, table_exists
 
@@ -56,7 +56,7 @@ def final_validation(spark: SparkSession, folder: str) -> DataFrame:
         _summary("unique_timestamps", issued.check_unique_timestamps(spark, folder)),
         _summary("aligned_test_dates", checks.alignment_problems(weekly_models, test_weeks, KEYS, "model", "week_end")),
         _summary("nested_model_intervals", checks.interval_order_violations(model_intervals)),
-        _summary("complete_grid", arima.grid_violations(read(f"{out}/sarima_grid"), KEYS)),
+        _summary("complete_grid", models.check_grid_complete(spark, folder)),
         _summary("recomputed_coverage", issued.reconcile_coverage(spark, folder)),
         _summary("importance_sums", importance),
     ]
