@@ -32,8 +32,9 @@ from gridcast.llm.hashing import ODD, U, mix, prefix_hashes, span_hashes
 from gridcast.llm.shared_files import stored
 
 GRAM = 16
-# Bits of a stretch's identifier, and of the identifiers of the bytes just before and after the gram.
-STRETCH_BITS, SIDE_BITS = 24, 12
+# Bits of the identifiers of the bytes just before and after the gram. They only choose what to refine. Both
+# are packed below the gram's bucket, which leaves a whole number for the identifier of the stretch.
+SIDE_BITS = 12
 # A run is packed into one number: where it starts, how many strings it covers, and a tag of its text.
 COVER_BITS, TAG_BITS = 7, 24
 
@@ -49,7 +50,7 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Document index, first and last string start, gram bucket and stretch identifier of every anchor's run."""
+    """Document index, first and last string start, gram bucket with its sides and stretch hash of every anchor's run."""
     none = tuple(np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, U, U))
     if len(data) < length:
         return none
@@ -74,13 +75,12 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
     sides = [span_hashes(sums, before, gram), span_hashes(sums, gram + GRAM, after)]
     full = (U(1) << U(SIDE_BITS)) - U(1)
     left, right = (np.where(there, h % full + U(1), U(0)) for h, there in zip(sides, (before < gram, after > gram + GRAM)))
-    whole = span_hashes(sums, first, last + length) >> U(64 - STRETCH_BITS)
-    stretch = (whole << U(SIDE_BITS) | left) << U(SIDE_BITS) | right
-    return doc[new], first, last, grams[gram] >> U(16), stretch
+    bucket = (grams[gram] >> U(2 * SIDE_BITS) << U(SIDE_BITS) | left) << U(SIDE_BITS) | right
+    return doc[new], first, last, bucket, span_hashes(sums, first, last + length)
 
 
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
-    """(bucket, key, place, stretch) of every run of strings."""
+    """(bucket, key, place, stretch) of every run of strings; the lowest bits of bucket are its sides."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +121,8 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         rows = np.concatenate([carried, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
         old = np.arange(rows.shape[1]) < carried.shape[1]
-        bucket, key, place, stretch = rows
+        packed, key, place, stretch = rows
+        bucket = packed >> 2 * SIDE_BITS
         order = np.lexsort((np.arange(len(key)), key, stretch, bucket))
         b, s = bucket[order], stretch[order]
         opens = np.concatenate([[True], (b[1:] != b[:-1]) | (s[1:] != s[:-1])])
@@ -132,7 +133,7 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leads[order] = opens
         # Members of the smallest key of a stretch repeat nothing within it.
         whole = (key > first_key) & ~old
-        near = _shared(bucket, stretch >> SIDE_BITS & side, key, stretch) | _shared(bucket, stretch & side, key, stretch)
+        near = _shared(bucket, packed >> SIDE_BITS & side, key, stretch) | _shared(bucket, packed & side, key, stretch)
         partly = ~whole & near & (leads | (key == first_key))
         out = whole | partly
         yield pa.RecordBatch.from_arrays(
@@ -209,7 +210,7 @@ def cut_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text",
     starts in a document with a smaller key. Texts are judged as given, not
     as cut. Rows of equal key never cut each other; rows with a null key
     neither cut nor are cut. Null and empty texts stay empty. Strings are compared by
-    64-bit hashes (stretches by 96 bits in all). ``length`` is 30 to 128. Other columns pass through;
+    64-bit hashes. ``length`` is 30 to 128. Other columns pass through;
     columns named like a new one are replaced.
     """
     new = ("n_bytes", "n_removed", "n_spans", "kept_bytes")
@@ -219,7 +220,8 @@ def cut_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # Both joins below take the same columns of all rows, so Spark shuffles the texts once for the two.
     rows = docs.select(F.col(f"`{key}`").alias("key"), tag, F.col(f"`{text}`").alias("text"), *others)
     judged = rows.where("key is not null").withColumn("key", F.col("key").cast("bigint"))
-    sorted_anchors = _anchors(judged, length).repartition("bucket").sortWithinPartitions("bucket", "key")
+    bucket = F.shiftright("bucket", 2 * SIDE_BITS)
+    sorted_anchors = _anchors(judged, length).repartition(bucket).sortWithinPartitions(bucket, "key")
     found = _unpacked(stored(sorted_anchors.mapInArrow(_refine, "key long, place long, bucket long"), "repeated-runs"))
     runs = found.where("bucket is not null").groupBy("key", "tag").agg(F.collect_set(F.struct("first", "last", "bucket")).alias("runs"))
     stretches = _stretches(rows.join(runs, ["key", "tag"], "left"), length).repartition("bucket").sortWithinPartitions("bucket", "key")

@@ -103,3 +103,15 @@ def test_repeated_text_equals_all_strings(documents):
         spans = sum(g and not before for g, before in zip(gone, b"\0" + gone))
         kept = bytes(b for b, g in zip(data, gone) if not g)
         assert (rows[i].n_bytes, rows[i].n_removed, rows[i].n_spans, bytes(rows[i].kept_bytes)) == (len(data), sum(gone), spans, kept)
+
+
+def test_text_after_a_passage_many_documents_share_is_kept(documents):
+    rng = random.Random(3)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(80))
+    texts = [passage + "".join(rng.choice("abcdefgh ") for _ in range(40)) for _ in range(30_000)]
+    removed = {r.doc_id: r.n_removed for r in cut_repeated_text(documents(texts)).select("doc_id", "n_removed").collect()}
+    seen: set[str] = set()
+    for i, text in enumerate(texts):
+        starts = [text[:end] for end in range(len(passage), len(text) + 1)]
+        assert removed[i] == max((len(s) for s in starts if s in seen), default=0), i
+        seen.update(starts)
