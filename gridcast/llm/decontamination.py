@@ -26,7 +26,7 @@ WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 class PassageIndex:
     """Suffix automaton over the words of many items."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int):
         self.window = window
         self.names = [name for name, _ in items]
         self.ids: dict[bytes, int] = {}
@@ -160,11 +160,13 @@ def find_passages(
     Items are taken in blocks of about ``block_bytes``, and one block's
     automaton is broadcast at a time, so their number is not limited;
     documents stream past one block after another and are never shuffled. Null and empty texts have no words; items without words are
-    never found, and repeated item ids count once. Other columns pass through;
+    never found, and repeated item ids count once. Items with a null id are
+    found like others, so their passages are listed, but they add nothing to
+    ``items``. Other columns pass through;
     columns named like a new one are replaced.
     """
     spark = docs.sparkSession
-    item = items.select(F.col(f"`{item_id}`").cast("string").alias("item_id"), F.col(f"`{item_text}`").alias("text")).dropna()
+    item = items.select(F.col(f"`{item_id}`").cast("string").alias("item_id"), F.col(f"`{item_text}`").alias("text")).dropna(subset="text")
     total = item.agg(F.sum(F.octet_length("text") + 40)).first()[0] or 0
     blocks = 1 + total // block_bytes
     found = docs
@@ -193,7 +195,7 @@ def _match_block(docs: DataFrame, shared, text: str, first: bool) -> DataFrame:
                 hits, owners = index.search(words)
                 counts.append(len(words))
                 ranges.append([{"first": a, "end": b} for a, b in _union(hits)])
-                names.append(sorted({index.names[o] for o in owners}))
+                names.append(sorted({index.names[o] for o in owners} - {None}))
             return [counts, ranges, names]
 
         return match

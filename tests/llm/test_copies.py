@@ -44,6 +44,13 @@ def test_passages(spark, documents, window, block_bytes):
     assert clean <= {r.doc_id for r in cut.collect()}
 
 
+def test_items_without_an_id_are_found(spark, documents):
+    items = spark.createDataFrame([(None, "a b c d"), (7, "e f g h"), (8, None)], "item_id long, text string")
+    found = find_passages(documents(["x a b c d y", "a b c d e f g h", "x y"]), items, window=4)
+    hits = {r.doc_id: (r.hit, r["items"]) for r in found.withColumn("hit", words_hit()).collect()}
+    assert hits == {0: (4, []), 1: (8, ["7"]), 2: (0, [])}
+
+
 def plain_shingles(text):
     words = re.findall(r"[^ \t-\r]+", (text or "").lower())
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
