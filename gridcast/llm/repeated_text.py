@@ -14,8 +14,7 @@ equal anchors. About one position in 18 anchors a run of neighbouring strings.
 3. Where stretches differ, repeats may begin or end inside them. A repeated
    string shares at least half of its other bytes on one side of the gram, so
    only members that share such a side with another document are refined
-   again, string by string, by the pair of bucket identifiers at their start
-   and at the later offset half a string on.
+   again, string by string, by the hashes of each string's two halves.
 """
 
 from __future__ import annotations
