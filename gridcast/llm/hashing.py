@@ -56,14 +56,15 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all blank-separated words, A-Z lower-cased, and where each text's words start.
+def word_hashes(texts: pa.Array, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, A-Z lower-cased, and where each text's words start.
 
-    The second result has one more entry than there are texts.
+    Words are runs of the bytes that ``in_word`` marks, by default what blanks
+    separate. The second result has one more entry than there are texts.
     """
     data, offsets = bytes_and_offsets(texts)
     inside = np.zeros(len(data) + 1, bool)
-    inside[: len(data)] = IN_WORD[data]
+    inside[: len(data)] = in_word[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     begins = offsets[:-1][offsets[:-1] < offsets[1:]]

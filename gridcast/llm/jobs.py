@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.byte_pairs import decode_tokens, encode_texts
 from gridcast.llm.decontamination import find_passages, words_hit
 from gridcast.llm.language_id import in_fold, predict_language, train_trees
 from gridcast.llm.language_model import score, train
+from gridcast.llm.lexical_search import index_documents, search
 from gridcast.llm.mixing import mixture_plan, planned, sized
 from gridcast.llm.near_duplicates import near_duplicates
 from gridcast.llm.personal_data import find_personal_data, finding_labels
@@ -121,3 +123,23 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score(docs, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
     )
+
+
+def byte_pair_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document with a table of byte-pair ranks, decode the ids again, and describe both."""
+    prepare_session(spark)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    both = decode_tokens(encode_texts(docs, path).drop("text"), path)
+    return both.select(
+        "doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def item_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, with their scores."""
+    prepare_session(spark)
+    index = index_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return search(index, read_table(spark, sf_dir, "benchmark")).withColumnRenamed("key", "doc_id")
