@@ -4,16 +4,16 @@ A text is cut into the pieces of the tokenizer's pattern. The bytes of all
 pieces a task has not met before become rows (piece, place, token), and a
 recursive DuckDB query joins neighbouring tokens: every round looks up each
 pair in the table of merges and contracts the leftmost pair of least rank in
-every piece, until no pair is left. Decoding looks up the bytes of each token
-and joins them in order. Both directions remember the words they have met, so
-the queries only see new ones.
+every piece, until no pair is left. Words met before are remembered, so the
+query only sees new ones. Decoding looks up the bytes of each token and joins
+them in order.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,10 @@ from pyspark.sql import types as T
 from gridcast.llm.batches import add_columns
 from gridcast.llm.token_pieces import CUTS, INNER_SPACE, PIECES
 
-# Words remembered by each worker, and bytes of pieces in one query.
-REMEMBERED, AT_ONCE = 500_000, 200_000
+# Words remembered by each worker, and bytes or token ids in one query.
+REMEMBERED, AT_ONCE = 600_000, 200_000
 # Rows that all rounds of a query may make, about; after as many rounds it starts again from its result.
-ROWS = 5_000_000
+ROWS = 3_000_000
 # Longer pieces contract all places of their least pair in one round: rows of one character would take a round for each.
 SHORT = 64
 
@@ -68,112 +68,131 @@ FROM ids JOIN vocabulary USING (token) GROUP BY word ORDER BY word
 """
 
 
-def _places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For lists laid end to end: the list of each element, and the place of the element after it (-1: none)."""
-    following = np.arange(1, lengths.sum() + 1)
-    following[np.cumsum(lengths)[lengths > 0] - 1] = -1
-    return np.repeat(np.arange(len(lengths)), lengths), following
+def read_ranks(tokens: bytes) -> dict[bytes, int]:
+    """Token bytes to ranks, from lines with a token in base64 and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, tokens.splitlines())}
 
 
-def _groups(items: list[int], sizes: list[int]) -> Iterator[list[int]]:
-    """The items in groups of about ``AT_ONCE`` in size; a larger item is alone or the last of its group."""
-    if items:
-        group = np.cumsum(sizes) // AT_ONCE
-        yield from (part.tolist() for part in np.split(np.array(items), np.flatnonzero(np.diff(group)) + 1))
+def _database(name: str, **columns):
+    """An in-memory database with one table."""
+    import duckdb
 
+    database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+    database.register("given", pa.table(columns))
+    database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+    database.unregister("given")
+    return database
 
-class PairTables:
-    """The merges and the vocabulary of one tokenizer in an in-memory database, and the words already worked out."""
+
+def _groups(sizes: np.ndarray) -> Iterator[range]:
+    """Neighbouring items in groups of about ``AT_ONCE`` in size; a larger item is alone or the last of its group."""
+    group = np.cumsum(sizes) // AT_ONCE
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
+    yield from (range(a, b) for a, b in zip(edges[:-1], edges[1:]) if a < b)
+
+
+class Encoder:
+    """The merges of one tokenizer in a database, and the words already encoded, as packed 32-bit ids."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        import duckdb
         import regex
 
         self.pattern = regex.compile(PIECES)
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "600MB", "temp_directory": ""})
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        merges = [
+        merges = np.array([
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items() for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks
-        ]
-        self._store("merges", pair=[m[0] for m in merges], merged=pa.array([m[1] for m in merges], pa.int32()))
-        self._store("vocabulary", token=pa.array(ranks.values(), pa.int32()), letters=[token.hex() for token in ranks])
-        spaced = [rank for token, rank in ranks.items() if token.startswith(b" ")]
-        self.opens_word = np.zeros(max(ranks.values()) + 1, bool)
-        self.opens_word[spaced] = True
-        self.known = np.zeros(len(self.opens_word), bool)
-        self.known[list(ranks.values())] = True
-        self.ids_of: dict[str, bytes] = {"": b""}
-        self.bytes_of: dict[bytes, bytes] = {b"": b""}
-
-    def _store(self, name: str, **columns) -> None:
-        self.database.register("given", pa.table(columns))
-        self.database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+        ])
+        self.database = _database("merges", pair=merges[:, 0], merged=merges[:, 1].astype(np.int32))
+        # Words that follow a space are kept without it.
+        self.spaced: dict[str, bytes] = {}
+        self.plain: dict[str, bytes] = {}
 
     def merge(self, pieces: list[bytes], contracted: str) -> list[bytes]:
-        """The token ids of each piece as packed 32-bit numbers."""
+        """The token ids of each piece."""
         data = np.frombuffer(b"".join(pieces), np.uint8)
-        piece, following = _places(np.array([len(p) for p in pieces]))
-        rows = pa.table({"piece": piece, "place": np.arange(len(data)), "next": following, "token": self.single[data]})
-        most = max(1, ROWS // max(1, len(data)))
+        sizes = np.array([len(p) for p in pieces])
+        following = np.arange(1, len(data) + 1)
+        following[np.cumsum(sizes) - 1] = -1
+        rows = pa.table({"piece": np.repeat(np.arange(len(pieces)), sizes), "place": np.arange(len(data)), "next": following, "token": self.single[data]})
+        most = max(1, ROWS // len(data))
         query = PAIRS.format(rounds=most, contracted=contracted)
         while True:
             self.database.register("start", rows)
             rows = self.database.sql(query).to_arrow_table()
-            if rows["round"].to_numpy().max(initial=0) < most:
+            if rows["round"].to_numpy().max() < most:
                 break
         packed = rows["token"].to_numpy().astype("<i4").tobytes()
         ends = np.searchsorted(rows["piece"].to_numpy(), np.arange(len(pieces) + 1)) * 4
         return [packed[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed token ids of whole texts."""
+    def known(self, text: str) -> bytes | None:
+        """The ids of a word or piece met before."""
+        return self.spaced.get(text[1:]) if text[:1] == " " else self.plain.get(text)
+
+    def _learn(self, plain: set[str], spaced: set[str]) -> None:
+        """Encode new words: cut them into pieces, and merge the pieces that are new as well."""
+        # A word of plain letters is one piece; only the others need the pattern.
+        words = {
+            before + word: [before + word] if word.isascii() and word.isalpha() else self.pattern.findall(before + word)
+            for before, some in (("", plain), (" ", spaced)) for word in some
+        }
+        ids = {piece: self.known(piece) for found in words.values() for piece in found}
+        new = [piece.encode() for piece, known in ids.items() if known is None]
+        for contracted, some in ((LEFTMOST, [p for p in new if len(p) <= SHORT]), (EVERYWHERE, [p for p in new if len(p) > SHORT])):
+            for places in _groups(np.array([len(p) for p in some])):
+                group = some[places.start : places.stop]
+                ids.update(zip([p.decode() for p in group], self.merge(group, contracted)))
+        for text, value in [*ids.items(), *[(word, b"".join([ids[piece] for piece in found])) for word, found in words.items()]]:
+            if text[:1] == " ":
+                self.spaced[text[1:]] = value
+            else:
+                self.plain[text] = value
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids begin."""
+        if len(self.spaced) > REMEMBERED:
+            self.spaced.clear()
+            self.plain.clear()
         # A space between visible characters always opens a piece, so the words between spaces stand alone.
-        words = []
+        words, counts = [], []
         for text in texts:
-            first, *rest = CUTS.split(text) if INNER_SPACE.search(text) else text.split(" ")
-            words.append([first, *[" " + word for word in rest]])
-        ids = self.ids_of
-        if len(ids) > REMEMBERED:
-            ids.clear()
-            ids[""] = b""
-        new = {word: self.pattern.findall(word) for word in {w for text in words for w in text}.difference(ids)}
-        pieces = list({piece for found in new.values() for piece in found}.difference(ids))
-        coded = [piece.encode() for piece in pieces]
-        for contracted, fits in ((LEFTMOST, lambda n: n <= SHORT), (EVERYWHERE, lambda n: n > SHORT)):
-            chosen = [i for i, data in enumerate(coded) if fits(len(data))]
-            for some in _groups(chosen, [len(coded[i]) for i in chosen]):
-                ids.update(zip([pieces[i] for i in some], self.merge([coded[i] for i in some], contracted)))
-        for word, found in new.items():
-            ids[word] = b"".join([ids[piece] for piece in found])
-        return [b"".join([ids[word] for word in text]) for text in words]
-
-    def decode(self, lists: Iterable[np.ndarray]) -> list[bytes]:
-        """The bytes that lists of token ids stand for."""
-        words = []
-        for ids in lists:
-            if len(ids) and not (0 <= ids.min() and ids.max() < len(self.known) and self.known[ids].all()):
-                raise ValueError("token ids outside the vocabulary")
-            packed = ids.astype("<i4").tobytes()
-            cuts = [0, *(np.flatnonzero(self.opens_word[ids]) * 4).tolist(), len(packed)]
-            words.append([packed[a:b] for a, b in zip(cuts[:-1], cuts[1:])])
-        known = self.bytes_of
-        if len(known) > REMEMBERED:
-            known.clear()
-            known[b""] = b""
-        new = list({w for text in words for w in text}.difference(known))
-        if new:
-            word, _ = _places(np.array([len(w) // 4 for w in new]))
-            rows = pa.table({"word": word, "place": np.arange(len(word)), "token": np.frombuffer(b"".join(new), "<i4")})
-            self.database.register("ids", rows)
-            known.update(zip(new, self.database.sql(DECODED).to_arrow_table()["data"].to_pylist()))
-        return [b"".join([known[word] for word in text]) for text in words]
-
-
-@functools.lru_cache(maxsize=1)
-def _tables(tokens: bytes) -> PairTables:
-    """The tables of a tokenizer, kept by the worker for its next tasks."""
-    return PairTables({base64.b64decode(t): int(r) for t, r in map(bytes.split, tokens.splitlines())})
+            parts = CUTS.split(text) if INNER_SPACE.search(text) else text.split(" ")
+            words += parts
+            counts.append(len(parts))
+        firsts = np.cumsum([0, *counts[:-1]]).tolist()
+        self._learn({words[at] for at in firsts if self.known(words[at]) is None}, set(words).difference(self.spaced))
+        values = list(map(self.spaced.__getitem__, words))
+        for at in firsts:
+            values[at] = self.known(words[at])
+        ends = np.append(0, np.cumsum(np.fromiter(map(len, values), np.int64, len(values)))) // 4
+        return np.frombuffer(b"".join(values), "<i4"), ends[np.cumsum([0, *counts])]
+
+
+class Decoder:
+    """The bytes of a tokenizer's tokens in a database."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.database = _database("vocabulary", token=pa.array(ranks.values(), pa.int32()), letters=[token.hex() for token in ranks])
+        self.known = np.zeros(max(ranks.values()) + 1, bool)
+        self.known[list(ranks.values())] = True
+
+    def decode(self, ids: np.ndarray, begins: np.ndarray) -> Iterator[bytes]:
+        """The bytes of each list of ids."""
+        if len(ids) and not (0 <= ids.min() and ids.max() < len(self.known) and self.known[ids].all()):
+            raise ValueError("token ids outside the vocabulary")
+        for lists in _groups(np.diff(begins)):
+            first, last = begins[lists.start], begins[lists.stop]
+            word = np.repeat(np.arange(len(lists)), np.diff(begins[lists.start : lists.stop + 1]))
+            self.database.register("ids", pa.table({"word": word, "place": np.arange(last - first), "token": ids[first:last]}))
+            decoded = dict(zip(*self.database.sql(DECODED).to_arrow_table().to_pydict().values()))
+            yield from (decoded.get(at, b"") for at in range(len(lists)))
+
+
+@functools.lru_cache(maxsize=2)
+def _kept(kind: type, tokens: bytes):
+    """An encoder or decoder that the worker keeps for its next tasks."""
+    return kind(read_ranks(tokens))
 
 
 def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
@@ -187,11 +206,11 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
-        tables = _tables(shared.value)
+        encoder = _kept(Encoder, shared.value)
 
         def encode(texts: pa.Array) -> list:
-            packed = tables.encode([t.decode() for t in texts.to_pylist()])
-            return [[np.frombuffer(ids, "<i4") for ids in packed]]
+            ids, begins = encoder.encode([t.decode() for t in texts.to_pylist()])
+            return [np.split(ids, begins[1:-1])]
 
         return encode
 
@@ -212,11 +231,10 @@ def decode_tokens(rows: DataFrame, path: str, tokens: str = "tokens") -> DataFra
     schema = T.StructType([*[T.StructField(n, f.dataType) for n, f in zip(names, kept.schema)], T.StructField("decoded", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _tables(shared.value)
+        decoder = _kept(Decoder, shared.value)
         for batch in batches:
             lists = batch.column(at)
-            values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-            data = tables.decode(values[a:b] for a, b in zip(ends[:-1], ends[1:]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], names=[*names, "decoded"])
+            data = decoder.decode(lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(data), pa.binary())], names=[*names, "decoded"])
 
     return kept.toDF(*names).mapInArrow(run, schema).toDF(*kept.columns, "decoded")

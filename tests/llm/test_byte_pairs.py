@@ -46,11 +46,11 @@ def test_long_merges_resume_and_forgotten_words_come_back(documents, library, te
     monkeypatch.setattr(byte_pairs, "ROWS", 3_000)
     monkeypatch.setattr(byte_pairs, "REMEMBERED", 50)
     monkeypatch.setattr(byte_pairs, "AT_ONCE", 900)
-    tables = byte_pairs.PairTables(ranks)
+    encoder = byte_pairs.Encoder(ranks)
     some = texts[8:48]
     for part in (some[:20], some[20:40], some[:20]):
-        packed = tables.encode(part)
-        assert [list(memoryview(p).cast("i")) for p in packed] == [library.encode_ordinary(t) for t in part]
+        ids, begins = encoder.encode(part)
+        assert [ids[a:b].tolist() for a, b in zip(begins[:-1], begins[1:])] == [library.encode_ordinary(t) for t in part]
 
 
 def test_unknown_ids_raise_and_missing_lists_are_empty(spark):
