@@ -24,9 +24,9 @@ from gridcast.llm.batches import add_columns
 from gridcast.llm.token_pieces import CUTS, INNER_SPACE, PIECES
 
 # Words remembered by each worker, and bytes or token ids in one query.
-REMEMBERED, AT_ONCE = 600_000, 200_000
+REMEMBERED, AT_ONCE = 450_000, 100_000
 # Rows that all rounds of a query may make, about; after as many rounds it starts again from its result.
-ROWS = 3_000_000
+ROWS = 2_000_000
 # Longer pieces contract all places of their least pair in one round: rows of one character would take a round for each.
 SHORT = 64
 
@@ -44,7 +44,7 @@ SELECT piece, place, next, token, round FROM state
 WHERE (piece, round) IN (SELECT (piece, max(round)) FROM state GROUP BY piece) ORDER BY piece, place
 """
 LEFTMOST = """best AS MATERIALIZED (
-  SELECT piece, min((merged::BIGINT << 32) | place) & 4294967295 AS place, arg_min(next, (merged::BIGINT << 32) | place) AS gone
+  SELECT piece, (min((merged::BIGINT << 32) | place) & 4294967295)::INT AS place, arg_min(next, (merged::BIGINT << 32) | place) AS gone
   FROM pairs WHERE merged IS NOT NULL GROUP BY piece
 )
 SELECT p.piece, p.place, if(p.place = b.place, p.after, p.next), if(p.place = b.place, p.merged, p.token), p.round + 1
@@ -112,9 +112,10 @@ class Encoder:
         """The token ids of each piece."""
         data = np.frombuffer(b"".join(pieces), np.uint8)
         sizes = np.array([len(p) for p in pieces])
-        following = np.arange(1, len(data) + 1)
+        following = np.arange(1, len(data) + 1, dtype=np.int32)
         following[np.cumsum(sizes) - 1] = -1
-        rows = pa.table({"piece": np.repeat(np.arange(len(pieces)), sizes), "place": np.arange(len(data)), "next": following, "token": self.single[data]})
+        piece, place = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes), np.arange(len(data), dtype=np.int32)
+        rows = pa.table({"piece": piece, "place": place, "next": following, "token": self.single[data]})
         most = max(1, ROWS // len(data))
         query = PAIRS.format(rounds=most, contracted=contracted)
         while True:
@@ -177,16 +178,14 @@ class Decoder:
         self.known = np.zeros(max(ranks.values()) + 1, bool)
         self.known[list(ranks.values())] = True
 
-    def decode(self, ids: np.ndarray, begins: np.ndarray) -> Iterator[bytes]:
-        """The bytes of each list of ids."""
+    def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+        """The bytes of lists of ids that lie in a row."""
         if len(ids) and not (0 <= ids.min() and ids.max() < len(self.known) and self.known[ids].all()):
             raise ValueError("token ids outside the vocabulary")
-        for lists in _groups(np.diff(begins)):
-            first, last = begins[lists.start], begins[lists.stop]
-            word = np.repeat(np.arange(len(lists)), np.diff(begins[lists.start : lists.stop + 1]))
-            self.database.register("ids", pa.table({"word": word, "place": np.arange(last - first), "token": ids[first:last]}))
-            decoded = dict(zip(*self.database.sql(DECODED).to_arrow_table().to_pydict().values()))
-            yield from (decoded.get(at, b"") for at in range(len(lists)))
+        word = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        self.database.register("ids", pa.table({"word": word, "place": np.arange(len(ids), dtype=np.int32), "token": ids}))
+        decoded = dict(zip(*self.database.sql(DECODED).to_arrow_table().to_pydict().values()))
+        return [decoded.get(at, b"") for at in range(len(sizes))]
 
 
 @functools.lru_cache(maxsize=2)
@@ -233,8 +232,10 @@ def decode_tokens(rows: DataFrame, path: str, tokens: str = "tokens") -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _kept(Decoder, shared.value)
         for batch in batches:
-            lists = batch.column(at)
-            data = decoder.decode(lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(data), pa.binary())], names=[*names, "decoded"])
+            ids, begins = batch.column(at).values.to_numpy(zero_copy_only=False), batch.column(at).offsets.to_numpy()
+            for some in _groups(np.diff(begins)):
+                data = decoder.decode(ids[begins[some.start] : begins[some.stop]], np.diff(begins[some.start : some.stop + 1]))
+                rows = batch.slice(some.start, len(some))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(data, pa.binary())], names=[*names, "decoded"])
 
     return kept.toDF(*names).mapInArrow(run, schema).toDF(*kept.columns, "decoded")
