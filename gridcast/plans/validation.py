@@ -32,8 +32,6 @@ def final_validation(spark: SparkSession, folder: str) -> DataFrame:
     out = output_dir(spark, folder)
     if not table_exists(spark, f"{out}/baseline_forecasts"):
         baselines.backtest_baselines(spark, folder)
-    if not table_exists(spark, f"{out}/sarima_grid"):
-        models.sarima_grid(spark, folder)
     for name, job in (("sarima_forecast", models.sarima_search_forecast), ("sarimax_forecast", models.sarimax_forecast)):
         if not table_exists(spark, f"{out}/{name}"):
             job(spark, folder)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.operators import arima, arima_math, scores
+from gridcast.operators import arima, kalman, scores
 from gridcast.plans import diagnostics, features, issued, models, preparation
 from gridcast.plans.workspace import output_dir, prepare_session
 
@@ -42,7 +42,7 @@ def test_missing_values_are_left_out_of_the_fit():
     for t in range(1, 4000):
         y[t] = 0.7 * y[t - 1] + e[t]
     y[rng.choice(4000, 100, replace=False)] = np.nan
-    fit = arima_math.fit_arma_css(y, 1, 0, 50)
+    fit = kalman.fit_orders(y, [(1, 0, 0)], 0, 52, 50)[0]
     assert abs(fit["phi"][0] - 0.7) < 0.06 and fit["n_eff"] in (3899, 3900)
 
 
