@@ -60,6 +60,13 @@ def forecast_metrics(
     return agg.select(*group, "n", "rmse", "mae", "mape", "smape", mase.alias("mase"), "zero_actuals")
 
 
+def shared_metrics(forecasts: DataFrame, keys: Sequence[str], model: str, ts: str, season: int) -> DataFrame:
+    """Scores of every model of each series on the times that all its models share; ``n`` is 0 where there are none."""
+    metrics = forecast_metrics(on_shared_times(forecasts, keys, model, ts), [*keys, model], ts, season=season).drop("zero_actuals")
+    every = forecasts.select(*keys, model).distinct()
+    return every.join(metrics, [*keys, model], "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
+
+
 def skill_and_rank(
     metrics: DataFrame,
     keys: Sequence[str],

@@ -159,7 +159,8 @@ def model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 def compare_weekly_models(spark: SparkSession, folder: str) -> DataFrame:
     """Leaderboard of every weekly model per point: scores, skill over seasonal naive, rank.
 
-    All models of a point are scored on the ``n`` weeks for which each of them has a forecast.
+    All models of a point are scored on the ``n`` weeks for which each of them has a forecast. A
+    model without any, or a point whose models share no week, keeps its rows, with n = 0 and no scores.
     """
     from gridcast.plans.baselines import forecast_table
     from gridcast.plans.trees import tree_forecast_table
@@ -167,14 +168,12 @@ def compare_weekly_models(spark: SparkSession, folder: str) -> DataFrame:
     base = forecast_table(spark, folder).select(*KEYS, "model", "week_end", "actual", "forecast")
     s1 = sarima_outputs(spark, folder)[0]
     s2, _ = sarimax_outputs(spark, folder)
-    trees_part = tree_forecast_table(spark, folder, "compare_weekly_models").select(base.columns)
+    trees_part = tree_forecast_table(spark, folder).select(base.columns)
     parts = [base, s1.select(base.columns), s2.select(base.columns), trees_part]
     allf = parts[0]
     for p in parts[1:]:
         allf = allf.unionByName(p)
-    allf = scores.on_shared_times(allf, KEYS, "model", "week_end")
-    metrics = scores.forecast_metrics(allf, [*KEYS, "model"], "week_end", season=SEASON).drop("zero_actuals")
-    return scores.skill_and_rank(metrics, KEYS)
+    return scores.skill_and_rank(scores.shared_metrics(allf, KEYS, "model", "week_end", SEASON), KEYS)
 
 
 def weekly_interval_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import checks
 from gridcast.plans.preparation import KEYS, PREPARED_TABLES_CONF, prepared_dir
+from gridcast.plans.versions import input_state, latest, write_version
 from gridcast.plans.workspace import output_dir, prepare_session, table_exists
 
 
@@ -24,7 +25,9 @@ def final_validation(spark: SparkSession, folder: str) -> DataFrame:
 
     Checks: unique hourly and forecast timestamps, model dates aligned with
     the test weeks, nested intervals, a complete order grid, stored coverage
-    equal to a recomputation, and importances summing to one per model.
+    equal to a recomputation, stored tree forecasts for exactly the test weeks,
+    and importances summing to one per model. Points without station weather have no
+    tree forecasts, so their test weeks count as missing.
     """
     from gridcast.plans import baselines, issued, models, trees
 
@@ -56,6 +59,7 @@ def final_validation(spark: SparkSession, folder: str) -> DataFrame:
         _summary("nested_model_intervals", checks.interval_order_violations(model_intervals)),
         _summary("complete_grid", models.check_grid_complete(spark, folder)),
         _summary("recomputed_coverage", issued.reconcile_coverage(spark, folder)),
+        _summary("aligned_tree_weeks", trees.check_tree_alignment(spark, folder)),
         _summary("importance_sums", importance),
     ]
     result = parts[0]
@@ -64,6 +68,7 @@ def final_validation(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+INPUTS = ("load_telemetry", "metering_points", "weather_files", "holiday_calendar", "issued_forecasts")
 STAGES = (
     ("inspection", "gridcast.plans.preparation", "inspect_raw_inputs"),
     ("preparation", "gridcast.plans.preparation", "prepare_load_data"),
@@ -79,11 +84,11 @@ STAGES = (
 
 
 def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every stage in order; a stage that finished in an earlier run is skipped.
+    """Run every stage in order; a stage that finished in an earlier run over the same input is skipped.
 
-    Completion of each stage is recorded as a small table in the output
-    folder after the stage's own tables are written, so a run stopped midway
-    resumes at the first unfinished stage. Once preparation is done, later
+    Completion of each stage is recorded, with the state of the input's files, as a small table in the
+    output folder after the stage's own tables are written, so a run stopped midway
+    resumes at the first unfinished stage, and new input runs every stage again. Once preparation is done, later
     stages read its written hourly, weekly and merged tables, so the raw
     telemetry is scanned and shuffled by preparation (and the hourly jobs
     of inspection) only, not again in every stage.
@@ -91,21 +96,19 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     import importlib
 
     prepare_session(spark)
-    out = output_dir(spark, folder)
+    out, state = output_dir(spark, folder), input_state(spark, folder, *INPUTS)
     rows = []
     try:
         for stage, module, job in STAGES:
             marker = f"{out}/_stages/{stage}"
-            if table_exists(spark, marker):
+            if latest(spark, marker, state):
                 rows.append((stage, "skipped", 0.0))
             else:
                 start = time.perf_counter()
                 result = getattr(importlib.import_module(module), job)(spark, folder)
                 result.write.mode("overwrite").format("noop").save()
                 seconds = time.perf_counter() - start
-                spark.createDataFrame([(stage, seconds)], "stage string, seconds double").write.mode(
-                    "overwrite"
-                ).parquet(marker)
+                write_version(spark.createDataFrame([(stage, seconds)], "stage string, seconds double"), marker, state)
                 rows.append((stage, "completed", seconds))
             if stage == "preparation":
                 # Later stages read the tables preparation wrote instead of the raw telemetry.

@@ -31,23 +31,34 @@ def input_state(spark: SparkSession, folder: str, *tables: str) -> str:
     return f"{(state or 0) & (1 << 64) - 1:016x}"
 
 
-def read_version(spark: SparkSession, path: str, key: str | None = None) -> DataFrame | None:
-    """The latest version of a table, or the latest one written for ``key``; None if there is none."""
+def latest(spark: SparkSession, path: str, key: str | None = None) -> str | None:
+    """The folder of the latest version, or of the latest one written for ``key``; None if there is none."""
     if not table_exists(spark, f"{path}/list"):
         return None
     entries = spark.read.schema(ENTRY).parquet(f"{path}/list")
     if key is not None:
         entries = entries.where(F.col("key") == key)
     version = entries.agg(F.max_by("version", "written")).first()[0]
-    return spark.read.parquet(f"{path}/{version}") if version else None
+    return f"{path}/{version}" if version else None
+
+
+def add_version(spark: SparkSession, path: str, key: str, save: Callable[[str], None]) -> str:
+    """Let ``save`` fill a new folder, make it the latest version, and return it."""
+    version = f"version-{uuid.uuid4().hex}"
+    save(f"{path}/{version}")
+    spark.createDataFrame([(key, version, time.time())], ENTRY).coalesce(1).write.mode("append").parquet(f"{path}/list")
+    return f"{path}/{version}"
+
+
+def read_version(spark: SparkSession, path: str, key: str | None = None) -> DataFrame | None:
+    """The latest version of a table, or the latest one written for ``key``; None if there is none."""
+    version = latest(spark, path, key)
+    return spark.read.parquet(version) if version else None
 
 
 def write_version(df: DataFrame, path: str, key: str = "") -> DataFrame:
     """Write a new version of a table, make it the latest, and return it read back."""
-    spark, version = df.sparkSession, f"version-{uuid.uuid4().hex}"
-    df.write.parquet(f"{path}/{version}")
-    spark.createDataFrame([(key, version, time.time())], ENTRY).coalesce(1).write.mode("append").parquet(f"{path}/list")
-    return spark.read.parquet(f"{path}/{version}")
+    return df.sparkSession.read.parquet(add_version(df.sparkSession, path, key, df.write.parquet))
 
 
 def remembered(spark: SparkSession, path: str, key: str, make: Callable[[], DataFrame]) -> DataFrame:

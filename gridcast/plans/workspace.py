@@ -73,7 +73,7 @@ def shared_root(spark: SparkSession) -> str:
 
 # Layout version of the written state (stream checkpoints, arrival logs, stage markers).
 # A new version starts from empty state instead of resuming state of another layout.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def output_dir(spark: SparkSession, inputs: str) -> str:
