@@ -34,6 +34,7 @@ END = U(0x0123456789ABCDEF)
 # Counts over this are kept beside the one-byte counts.
 SMALL = 255
 HELD = 4_000_000
+LEAST_DISCOUNT = 0.05
 
 
 def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,11 +44,14 @@ def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def discounts(times: list[int]) -> np.ndarray:
-    """What is taken off counts of 1, 2, and 3 or more, from how many counts are 1, 2, 3 and 4."""
+    """What is taken off counts of 1, 2, and 3 or more, from how many counts are 1, 2, 3 and 4.
+
+    Never nothing, so that some probability is left for what was not seen.
+    """
     n1, n2, n3, n4 = (max(int(t), 1) for t in times)
     base = n1 / (n1 + 2 * n2)
     taken = [1 - 2 * base * n2 / n1, 2 - 3 * base * n3 / n2, 3 - 4 * base * n4 / n3]
-    return np.array([0.0, *(min(max(d, 0.0), most) for d, most in zip(taken, (1, 2, 3)))])
+    return np.array([0.0, *(min(max(d, LEAST_DISCOUNT), most) for d, most in zip(taken, (1, 2, 3)))])
 
 
 def mapped(path: str, kind: str) -> np.ndarray:
@@ -65,20 +69,27 @@ def mapped(path: str, kind: str) -> np.ndarray:
     return np.memmap(local, kind, "r")
 
 
-def _columns(batches: Iterator[pa.RecordBatch], count: int) -> list[np.ndarray]:
-    held = [[np.empty(0, np.int64)] for _ in range(count)]
-    for batch in batches:
-        for column, values in zip(held, batch.columns):
-            column.append(values.to_numpy(zero_copy_only=False))
-    return [np.concatenate(column) for column in held]
-
-
 def _by_part(parts: np.ndarray) -> Iterator[tuple[int, slice]]:
     edges = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1], [True]])) if len(parts) else [0]
     for first, last in zip(edges[:-1], edges[1:]):
         yield int(parts[first]), slice(int(first), int(last))
 
 
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Rows sorted by their first column, the segment, as (segment, other columns): one segment at a time is held."""
+    segment, held = -1, []
+    for batch in batches:
+        columns = [values.to_numpy(zero_copy_only=False) for values in batch.columns]
+        for part, here in _by_part(columns[0]):
+            if held and part != segment:
+                yield segment, [np.concatenate(column) for column in zip(*held)]
+                held = []
+            segment = part
+            held.append([values[here].copy() for values in columns[1:]])
+    if held:
+        yield segment, [np.concatenate(column) for column in zip(*held)]
+
+
 @dataclass
 class Model:
     """Where the model's files are, and the few numbers that hold for all of it."""
@@ -160,10 +171,9 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     model = Model(bits)
 
     def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, words = _columns(batches, 2)
-        for part, here in _by_part(parts):
+        for part, (words,) in _segments(batches):
             path = f"{folder}/words-{part}-{uuid.uuid4().hex[:8]}"
-            distinct = np.unique(words[here].view(U))
+            distinct = np.unique(words.view(U))
             if len(distinct) > 1 << (32 - bits):
                 raise ValueError("more distinct words than 32-bit numbers")
             write_file(path, [distinct.tobytes()])
@@ -175,10 +185,9 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     model.words = {r.part: r.path for r in files.collect()}  # one row per segment
 
     def write_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, pairs, times = _columns(batches, 3)
-        for part, here in _by_part(parts):
-            starts = np.flatnonzero(np.concatenate([[True], pairs[here][1:] != pairs[here][:-1]]))
-            distinct, counts = pairs[here][starts].view(U), np.add.reduceat(times[here], starts)
+        for part, (pairs, times) in _segments(batches):
+            starts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+            distinct, counts = pairs[starts].view(U), np.add.reduceat(times, starts)
             order = np.argsort(distinct)  # Spark sorts numbers over 2^63 first
             distinct, counts = distinct[order], counts[order]
             path = f"{folder}/pairs-{part}-{uuid.uuid4().hex[:8]}"
@@ -223,12 +232,11 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     taken, unseen = model.taken, model.unseen
 
     def write_stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, _, total, n1, n2, n3, preceded = _columns(batches, 7)
-        for part, here in _by_part(parts):
+        for part, (_, total, n1, n2, n3, preceded) in _segments(batches):
             path = f"{folder}/stats-{part}-{uuid.uuid4().hex[:8]}"
-            weight = (taken[1] * n1[here] + taken[2] * n2[here] + taken[3] * n3[here]) / total[here]
-            lower = (preceded[here] - low[np.minimum(preceded[here], 3)]) / bigrams + unseen
-            write_file(path, [np.stack([total[here], weight, lower], axis=1).astype("<f8").tobytes()])
+            weight = (taken[1] * n1 + taken[2] * n2 + taken[3] * n3) / total
+            lower = (preceded - low[np.minimum(preceded, 3)]) / bigrams + unseen
+            write_file(path, [np.stack([total, weight, lower], axis=1).astype("<f8").tobytes()])
             yield pa.RecordBatch.from_pylist([{"part": part, "path": path}])
 
     placed = known.select(F.shiftright("word", 32 - bits).alias("part"), "word", "total", "n1", "n2", "n3", "preceded")

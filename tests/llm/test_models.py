@@ -65,3 +65,11 @@ def test_scores_follow_the_formula(documents):
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
         assert (r.n_tokens, r.n_known) == (len(tokens) - 1, sum(times[w] > 0 for w in tokens[1:]))
     assert {r.score for r in score(docs, train(docs.limit(0))).collect()} == {0.0}
+
+
+def test_scores_stay_finite_when_all_counts_are_equal(documents):
+    """Many pairs that each occur exactly four times once left no probability for new ones."""
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randrange(200)}" for _ in range(12)) for _ in range(20)]
+    model = train(documents(texts * 4))
+    assert all(math.isfinite(r.score) for r in score(documents([*texts, "never seen before", None]), model).collect())
