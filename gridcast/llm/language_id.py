@@ -9,7 +9,6 @@ belongs to the language that codes it in the fewest bits.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,7 +19,6 @@ from gridcast.llm.batches import add_columns
 ORDER = 4
 # ASCII letters lower-cased; other ASCII characters separate words; bytes beyond ASCII are kept.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,7 +141,7 @@ def predict_language(docs: DataFrame, trees: ContextTrees, text: str = "text", m
                 table = [np.concatenate([*table, trees.costs(new)])]
             names, scores = [], []
             for value, words in zip(texts.to_pylist(), split):
-                if not trees.orders or not words or not LETTER.search(value.decode("utf-8", "replace")):
+                if not trees.orders or not words or not any(map(str.isalpha, value.decode("utf-8", "replace"))):
                     names.append("und")
                     scores.append(0.0)
                     continue

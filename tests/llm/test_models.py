@@ -17,8 +17,8 @@ def test_held_out_language(spark):
     trees = train_trees(docs.where(~in_fold("doc_id", 5, 0)))
     found = predict_language(docs.where(in_fold("doc_id", 5, 0)), trees)
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
-    odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("the and of",)], "text string")
-    assert [r.lang_pred for r in predict_language(odd, trees).collect()] == ["und", "und", "und", "en"]
+    odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("² ½",), ("the and of",)], "text string")
+    assert [r.lang_pred for r in predict_language(odd, trees).collect()] == ["und"] * 4 + ["en"]
     untrained = train_trees(docs.limit(0))
     assert predict_language(odd, untrained).where("lang_pred != 'und'").count() == 0
 
