@@ -24,7 +24,7 @@ from gridcast.llm.batches import add_columns
 from gridcast.llm.token_pieces import CUTS, INNER_SPACE, PIECES
 
 # Words remembered by each worker, and bytes or token ids in one query.
-REMEMBERED, AT_ONCE = 450_000, 100_000
+REMEMBERED, AT_ONCE = 600_000, 100_000
 # Rows that all rounds of a query may make, about; after as many rounds it starts again from its result.
 ROWS = 2_000_000
 # Longer pieces contract all places of their least pair in one round: rows of one character would take a round for each.
@@ -41,7 +41,7 @@ WITH RECURSIVE state AS (
   ), {contracted})
 )
 SELECT piece, place, next, token, round FROM state
-WHERE (piece, round) IN (SELECT (piece, max(round)) FROM state GROUP BY piece) ORDER BY piece, place
+WHERE (piece, round) IN (SELECT (piece, max(round)) FROM state GROUP BY piece)
 """
 LEFTMOST = """best AS MATERIALIZED (
   SELECT piece, (min((merged::BIGINT << 32) | place) & 4294967295)::INT AS place, arg_min(next, (merged::BIGINT << 32) | place) AS gone
@@ -63,7 +63,7 @@ EVERYWHERE = """best AS MATERIALIZED (
 SELECT p.piece, p.place, if(c.place IS NULL, p.next, p.after), if(c.place IS NULL, p.token, p.merged), p.round + 1
 FROM pairs p JOIN best b ON p.piece = b.piece LEFT JOIN chosen c ON c.place = p.place ANTI JOIN chosen g ON g.gone = p.place"""
 DECODED = """
-SELECT word, unhex(string_agg(letters, '' ORDER BY place)) AS data
+SELECT word, unhex(array_to_string(list(letters ORDER BY place), '')) AS data
 FROM ids JOIN vocabulary USING (token) GROUP BY word ORDER BY word
 """
 
@@ -123,9 +123,13 @@ class Encoder:
             rows = self.database.sql(query).to_arrow_table()
             if rows["round"].to_numpy().max() < most:
                 break
-        packed = rows["token"].to_numpy().astype("<i4").tobytes()
-        ends = np.searchsorted(rows["piece"].to_numpy(), np.arange(len(pieces) + 1)) * 4
-        return [packed[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        # Places grow from piece to piece, so the tokens go back to where their first bytes were.
+        token, there = np.zeros(len(data), "<i4"), np.zeros(len(data), bool)
+        at = rows["place"].to_numpy()
+        token[at], there[at] = rows["token"].to_numpy(), True
+        packed = token[there].tobytes()
+        ends = np.append(0, np.cumsum(there) * 4)[np.append(0, np.cumsum(sizes))].tolist()
+        return [packed[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
     def known(self, text: str) -> bytes | None:
         """The ids of a word or piece met before."""
@@ -144,7 +148,8 @@ class Encoder:
             for places in _groups(np.array([len(p) for p in some])):
                 group = some[places.start : places.stop]
                 ids.update(zip([p.decode() for p in group], self.merge(group, contracted)))
-        for text, value in [*ids.items(), *[(word, b"".join([ids[piece] for piece in found])) for word, found in words.items()]]:
+        ids.update([(word, b"".join([ids[piece] for piece in found])) for word, found in words.items() if len(found) != 1])
+        for text, value in ids.items():
             if text[:1] == " ":
                 self.spaced[text[1:]] = value
             else:
@@ -162,8 +167,11 @@ class Encoder:
             words += parts
             counts.append(len(parts))
         firsts = np.cumsum([0, *counts[:-1]]).tolist()
-        self._learn({words[at] for at in firsts if self.known(words[at]) is None}, set(words).difference(self.spaced))
-        values = list(map(self.spaced.__getitem__, words))
+        values = list(map(self.spaced.get, words))
+        new = [at for at, value in enumerate(values) if value is None]
+        self._learn({words[at] for at in firsts if self.known(words[at]) is None}, {words[at] for at in new})
+        for at in new:
+            values[at] = self.spaced[words[at]]
         for at in firsts:
             values[at] = self.known(words[at])
         ends = np.append(0, np.cumsum(np.fromiter(map(len, values), np.int64, len(values)))) // 4
