@@ -9,7 +9,6 @@ belongs to the language that codes it in the fewest bits.
 
 from __future__ import annotations
 
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -12,7 +12,6 @@ certain. The best of all tasks are ranked again to give the final ones.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
