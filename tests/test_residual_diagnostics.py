@@ -1,9 +1,7 @@
 """Residuals of the refitted ARIMA models, their tests, and tables remembered by their inputs."""
 
-import datetime as dt
 from statistics import NormalDist
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
