@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.operators import arima, baselines
+from gridcast.operators import arima, baselines, covariates
 from gridcast.plans.baselines import forecast_table
+from gridcast.plans.covariates import weekly_temperature_table
 from gridcast.plans.exploration import SEASON, holdout_table
-from gridcast.plans.models import on_weekly_grid, sarima_outputs, select_best_order
+from gridcast.plans.models import SARIMAX_COVARIATES, on_weekly_grid, sarima_outputs, select_best_order, standardized_split
 from gridcast.plans.preparation import KEYS, weekly_table
-from gridcast.plans.workspace import output_dir, prepare_session, write_table
+from gridcast.plans.workspace import output_dir, prepare_session, read_table, write_table
 
 WEEKS = 52
 
@@ -64,3 +65,59 @@ def weekly_outlook(spark: SparkSession, folder: str) -> DataFrame:
     ahead = plain.select(*columns, "h").unionByName(model.select(*columns, "h"))
     forecasts = chosen.join(ahead, [*KEYS, "model"]).select(*KEYS, F.col("h").cast("int").alias("h"), "week_end", "model", "holdout_rmse", "forecast")
     return write_table(forecasts, f"{out}/forecasts")
+
+
+def past_weather(future: DataFrame, stations: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """Temperatures of each point's ``future`` weeks (point_code, h, week_end) as they were in past years, by ``scenario``.
+
+    Scenario k repeats the weather of 52 k weeks earlier. Only scenarios that
+    know the temperature of every week are kept. Weeks meet on their number
+    modulo 52, so no week is compared with all others.
+    """
+    def slot(day: str) -> F.Column:
+        return F.pmod(F.floor(F.unix_date(day) / 7), F.lit(WEEKS))
+
+    past = temperatures.where("temperature_2m_mean is not null").select(
+        "station_code", F.col("week_end").alias("past"), F.col("temperature_2m_mean").alias("temperature"), slot("week_end").alias("slot"))
+    years = F.datediff("week_end", "past") / (7 * WEEKS)
+    rows = future.join(stations.select(*KEYS, "station_code"), list(KEYS)).withColumn("slot", slot("week_end")).join(past, ["station_code", "slot"])
+    rows = rows.withColumn("scenario", years.cast("int")).where("scenario >= 1")
+    whole = F.count("*").over(Window.partitionBy(*KEYS, "scenario")) == WEEKS
+    return rows.withColumn("_whole", whole).where("_whole").select(*KEYS, "scenario", "h", "week_end", "temperature")
+
+
+def weather_scenario_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Each point's next 52 weeks under the weather of every past year, to show how much load depends on it.
+
+    The regression-ARIMA model is fitted once to all weeks of a point and
+    forecasts them without covariates; the effects of temperature and
+    holidays, which are linear, are added to it for each scenario.
+    """
+    prepare_session(spark)
+    out = f"{output_dir(spark, folder)}/weather_scenarios"
+    raw = ["temperature_2m_mean", "holiday_count"]
+    known = write_table(standardized_split(spark, folder).select(*KEYS, "week_end", "load_mw", *raw), f"{out}/weeks")
+    # Covariates are centred on their means and divided by their spread, so that both have a similar size.
+    scale = known.groupBy(*KEYS).agg(*[f(c).alias(f"{n}_{c}") for c in raw for n, f in (("mean", F.avg), ("sd", F.stddev_pop))])
+
+    def scaled(column: str, of: str) -> F.Column:
+        return (F.col(column) - F.col(f"mean_{of}")) / F.when(F.col(f"sd_{of}") == 0, 1.0).otherwise(F.col(f"sd_{of}"))
+
+    future = with_next_weeks(known).where("split = 'test'")
+    train = known.join(scale, list(KEYS)).select(
+        *KEYS, "week_end", "load_mw", F.lit("train").alias("split"), *[scaled(c, c).alias(z) for c, z in zip(raw, SARIMAX_COVARIATES)])
+    plain = future.select(*KEYS, "week_end", "load_mw", "split", *[F.lit(0.0).alias(z) for z in SARIMAX_COVARIATES])
+    base, effects = arima.sarimax_forecast(train.unionByName(plain), KEYS, "week_end", "load_mw", SARIMAX_COVARIATES, beyond=True)
+    effects = effects.groupBy(*KEYS).agg(*[F.max(F.when(F.col("name") == z, F.col("value"))).alias(z) for z in SARIMAX_COVARIATES])
+    points = read_table(spark, folder, "metering_points")
+    holidays = covariates.holiday_week_features(future, points, read_table(spark, folder, "holiday_calendar"))
+    weather = past_weather(future.select(*KEYS, "h", "week_end"), points, weekly_temperature_table(spark, folder))
+    rows = (
+        weather.join(holidays.select(*KEYS, "week_end", "holiday_count"), [*KEYS, "week_end"])
+        .join(base.select(*KEYS, "week_end", "forecast"), [*KEYS, "week_end"], "left")
+        .join(effects, list(KEYS), "left").join(scale, list(KEYS))
+    )
+    temperature, holiday = SARIMAX_COVARIATES
+    forecast = F.col("forecast") + F.col(temperature) * scaled("temperature", raw[0]) + F.col(holiday) * scaled("holiday_count", raw[1])
+    result = rows.select(*KEYS, "scenario", F.col("h").cast("int").alias("h"), "week_end", "temperature", "holiday_count", forecast.alias("forecast"))
+    return write_table(result, f"{out}/forecasts")

@@ -8,10 +8,33 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.operators import checks
-from gridcast.plans.preparation import KEYS, PREPARED_TABLES_CONF, prepared_dir
-from gridcast.plans.versions import input_state, latest, write_version
-from gridcast.plans.workspace import output_dir, prepare_session, table_exists
+from gridcast.operators import baselines as forecasters
+from gridcast.operators import checks, gaps, resample, splits
+from gridcast.plans.baselines import BASELINE_LEADERBOARD_SQL, leaderboard_table, ranked_scores
+from gridcast.plans.exploration import HOLDOUT_YEARS, SEASON
+from gridcast.plans.preparation import KEYS, MAX_GAP_HOURS, PREPARED_TABLES_CONF, prepared_dir
+from gridcast.plans.versions import input_state, latest, remembered, write_version
+from gridcast.plans.workspace import output_dir, prepare_session, read_table, table_exists, write_table
+from gridcast.sources import telemetry
+
+# The baseline scores were accepted as they stood at this time (UTC), with these tolerances.
+ACCEPTED_AT = "2020-10-01T00:00:00Z"
+TOLERANCES = {"rmse": 0.001, "mae": 0.001, "rmse_skill": 0.02, "mae_skill": 0.02}
+
+# DuckDB statement of the same result over the raw tables as views: scores from the readings received
+# before the time of acceptance beside those from all readings.
+MOVED_SCORES_SQL = f"""
+WITH early AS ({BASELINE_LEADERBOARD_SQL.replace("FROM load_telemetry", f"FROM load_telemetry WHERE received_at < TIMESTAMPTZ '{ACCEPTED_AT}'")}),
+expected AS (UNPIVOT (SELECT point_code, model, rmse, mae, rmse_skill, mae_skill FROM early)
+             ON rmse, mae, rmse_skill, mae_skill INTO NAME metric VALUE expected),
+late AS ({BASELINE_LEADERBOARD_SQL}),
+actual AS (UNPIVOT (SELECT point_code, model, rmse, mae, rmse_skill, mae_skill FROM late)
+           ON rmse, mae, rmse_skill, mae_skill INTO NAME metric VALUE actual)
+SELECT point_code, model, metric, expected, actual
+FROM expected FULL JOIN actual USING (point_code, model, metric)
+WHERE expected IS NULL OR actual IS NULL
+   OR abs(expected - actual) > CASE WHEN metric IN ('rmse', 'mae') THEN 0.001 ELSE 0.02 END
+"""
 
 
 def _summary(name: str, violations: DataFrame) -> DataFrame:
@@ -68,6 +91,39 @@ def final_validation(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def accepted_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored baseline scores and their tolerances; stored, for the telemetry as it is now, by the first check."""
+
+    def make() -> DataFrame:
+        early = read_table(spark, folder, "load_telemetry").where(F.col("received_at") < F.lit(ACCEPTED_AT).cast("timestamp"))
+        filled = gaps.fill_hourly(telemetry.hourly_load(early), KEYS, "hour_ts", "load_mw", max_gap=MAX_GAP_HOURS)
+        weekly = resample.resample_mean(filled, KEYS, "hour_ts", "load_mw", "week", "week_end")
+        split = splits.holdout_split(weekly, KEYS, "week_end", years=HOLDOUT_YEARS)
+        scores = ranked_scores(forecasters.baseline_forecasts(split, KEYS, "week_end", "load_mw", season=SEASON))
+        return checks.with_tolerances(scores, [*KEYS, "model"], TOLERANCES)
+
+    path = f"{output_dir(spark, folder)}/accepted_scores"
+    return remembered(spark, path, input_state(spark, folder, "load_telemetry"), make)
+
+
+def check_expected_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline scores that moved beyond their tolerance since they were accepted, with both values.
+
+    Where an earlier run of ``train_tree_forecasters`` has stored scores of the
+    tree models, they are checked in the same way against the scores of the
+    models for the present input; that result is written as ``moved_tree_scores``.
+    """
+    from gridcast.plans.trees import tree_forecast_metrics
+
+    prepare_session(spark)
+    out, by = output_dir(spark, folder), [*KEYS, "model"]
+    if table_exists(spark, f"{out}/tree_metrics"):
+        tolerances = {m: t for m, t in TOLERANCES.items() if m in ("rmse", "mae")}
+        stored = checks.with_tolerances(spark.read.parquet(f"{out}/tree_metrics"), by, tolerances)
+        write_table(checks.moved_scores(stored, tree_forecast_metrics(spark, folder), by), f"{out}/moved_tree_scores")
+    return checks.moved_scores(accepted_scores(spark, folder), leaderboard_table(spark, folder), by)
+
+
 INPUTS = ("load_telemetry", "metering_points", "weather_files", "holiday_calendar", "issued_forecasts")
 STAGES = (
     ("inspection", "gridcast.plans.preparation", "inspect_raw_inputs"),
