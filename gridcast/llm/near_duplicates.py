@@ -88,6 +88,33 @@ def _families(sets: DataFrame) -> DataFrame:
     return met.join(hubs, "bucket").select("hub", "set_id", "n_shingles").distinct()
 
 
+def _sharing_rare(codes: np.ndarray, counts: np.ndarray, percent: int):
+    """Function from a set to all sets that can be ``percent`` similar to it.
+
+    With the shingles of every set in one order, rarest first, two sets that
+    similar have a shingle in common among the first few of each: those that
+    may be missing from the other set, and one more. Texts that only share
+    common shingles, such as a template's, never meet.
+    """
+    owner = np.repeat(np.arange(len(counts)), counts)
+    often = np.bincount(codes)
+    order = np.lexsort((codes, often[codes], owner))
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
+    early = place <= (counts - -(-percent * counts // 100))[owner]
+    shingle = codes[order][early & (often[codes[order]] > 1)]
+    holder = owner[early & (often[codes[order]] > 1)]
+    by_shingle = np.argsort(shingle, kind="stable")
+    ranked, holders = shingle[by_shingle], holder[by_shingle]
+    edges = np.searchsorted(holder, np.arange(len(counts) + 1))
+
+    def mates(one: int) -> np.ndarray:
+        rare = shingle[edges[one] : edges[one + 1]]
+        spans = zip(np.searchsorted(ranked, rare).tolist(), np.searchsorted(ranked, rare, "right").tolist())
+        return np.unique(np.concatenate([np.empty(0, np.int64), *[holders[a:b] for a, b in spans]]))
+
+    return mates
+
+
 def _compare(size: int, percent: int):
     """Function of one family block: links that join all its sets connected by similarity."""
 
@@ -104,22 +131,31 @@ def _compare(size: int, percent: int):
         part = np.arange(len(ids))
         own = np.zeros(len(distinct), np.int32)
 
-        def join(one: int) -> None:
+        def join(one: int, others: np.ndarray) -> None:
+            """Put ``one`` and those of the ``others`` that it links to in one part."""
+            sizes = counts[others]
+            first = np.cumsum(sizes) - sizes
+            theirs = codes[np.repeat(starts[others] - first, sizes) + np.arange(sizes.sum())]
             mine = codes[starts[one] : starts[one] + counts[one]]
             own[mine] = 1
-            both = np.add.reduceat(own[codes], starts)
+            both = np.add.reduceat(own[theirs], first)
             own[mine] = 0
-            linked = 100 * both >= percent * (counts + counts[one] - both)
+            linked = others[100 * both >= percent * (sizes + counts[one] - both)]
             part[np.isin(part, part[linked])] = part[one]
 
         if hub < len(ids) and ids[hub] == table["hub"][0].as_py():
-            join(hub)
+            join(hub, np.arange(len(ids)))
             rest = np.flatnonzero(part != part[hub])
         else:
             rest = np.arange(len(ids))
         # A link between two parts has an end outside the hub's part.
-        for one in rest.tolist():
-            join(one)
+        if len(rest):
+            mates = _sharing_rare(codes, counts, percent)
+            for one in rest.tolist():
+                others = mates(one)
+                others = others[part[others] != part[one]]
+                if len(others):
+                    join(one, others)
         roots = ids[np.array([np.flatnonzero(part == p)[0] for p in np.unique(part)])]
         root = roots[np.searchsorted(np.unique(part), part)]
         apart = root != ids
@@ -197,12 +233,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """One document of each component: the one with the smallest key. Documents without words all stay."""
+    """One document of each component: the one with the smallest key; of repeated rows, one.
+
+    Documents without words, null texts too, all stay. Columns keep their values, whatever their names.
+    """
     found = near_duplicates(docs, key, text, **options)
     kept = found.where(F.col(f"`{key}`").eqNullSafe(F.col("component")))
-    first = kept.where("n_shingles > 0").groupBy("component").agg(F.min("row").alias("_row")).select("_row")
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    marked = docs.withColumn("_row", F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`")))
+    first = kept.where("n_shingles > 0").groupBy("component").agg(F.min("row").alias("row")).select("row")
     blank = F.coalesce(F.col(f"`{text}`"), F.lit("")).rlike(r"^[\x20\x09-\x0D]*$")
-    chosen = marked.where(~blank).join(first, "_row").dropDuplicates(["_row"])
-    return chosen.select(*columns).unionByName(marked.where(blank).select(*columns))
+    marked = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`")).alias("row"), blank.alias("blank"))
+    chosen = marked.where("not blank").join(first, "row").dropDuplicates(["row"])
+    return chosen.select("doc.*").unionByName(marked.where("blank").select("doc.*"))
