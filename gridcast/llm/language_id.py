@@ -98,20 +98,26 @@ class ContextTrees:
 
 
 def train_trees(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_bytes: int = 400_000, longest: int = 50_000) -> ContextTrees:
-    """Learn from about ``sample_bytes`` of each language's text.
+    """Learn from about ``sample_bytes`` of each language's distinct texts.
 
     The sample is drawn by a hash of the text, so it is the same on every
-    run, and only it reaches the driver. Texts over ``longest`` bytes are not
-    drawn. Rows with a null text or label are left out.
+    run, and only it reaches the driver. Of a text over ``longest`` bytes, a
+    stretch of a quarter as many characters takes part, from a place that the hash chooses. Every
+    language has at least one text in the sample. Rows with a null text or label are left out.
     """
-    rows = labelled.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text")).dropna().where(F.octet_length("text") <= longest)
-    sizes = {r.lang: r.size for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    hashed = F.xxhash64("text")
+    most = longest // 4
+    start = F.pmod(hashed, F.greatest(F.lit(1), F.length("text") - most)).cast("int") + 1
+    part = F.when(F.octet_length("text") <= longest, F.col("text")).otherwise(F.substring("text", start, F.lit(most)))
+    rows = labelled.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text")).dropna()
+    rows = rows.withColumn("draw", F.pmod(hashed, F.lit(1_000_000_007)) / 1_000_000_007)
+    size = F.least(F.octet_length("text"), F.lit(longest)).alias("size")
+    totals = rows.select("lang", "draw", size).distinct().groupBy("lang").agg(F.sum("size").alias("size"), F.min("draw").alias("least")).collect()
     chosen = F.lit(False)
-    for name, size in sizes.items():
-        chosen = chosen | ((F.col("lang") == name) & (draw < sample_bytes / max(size, 1)))
-    samples: dict[str, list[bytes]] = {name: [] for name in sizes}
-    for row in rows.where(chosen).collect():
+    for r in totals:
+        chosen = chosen | ((F.col("lang") == r.lang) & (F.col("draw") <= max(sample_bytes / max(r.size, 1), r.least)))
+    samples: dict[str, list[bytes]] = {r.lang: [] for r in totals}
+    for row in rows.where(chosen).select("lang", part.alias("text")).distinct().collect():
         samples[row.lang] += row.text.encode().translate(LETTERS).split()
     return ContextTrees(samples)
 
