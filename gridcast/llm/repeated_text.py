@@ -111,15 +111,17 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by bucket and key to those repeated as a whole and those to refine string by string.
 
     Of a bucket that goes on in the next batch, only the first member of each
-    stretch is carried over, so a bucket may be of any size.
+    stretch is carried over, so a bucket may be of any size. Each member is
+    written at most once, however many batches its bucket spans.
     """
-    carried = np.empty((4, 0), np.int64)
+    carried, written = np.empty((4, 0), np.int64), np.empty(0, bool)
     side = (1 << SIDE_BITS) - 1
     for batch in batches:
         if not batch.num_rows:
             continue
         rows = np.concatenate([carried, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
         old = np.arange(rows.shape[1]) < carried.shape[1]
+        done = np.concatenate([written, np.zeros(batch.num_rows, bool)])
         packed, key, place, stretch = rows
         bucket = packed >> 2 * SIDE_BITS
         order = np.lexsort((np.arange(len(key)), key, stretch, bucket))
@@ -134,11 +136,12 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = (key > first_key) & ~old
         near = _shared(bucket, packed >> SIDE_BITS & side, key, stretch) | _shared(bucket, packed & side, key, stretch)
         partly = ~whole & near & (leads | (key == first_key))
-        out = whole | partly
+        out = whole | (partly & ~done)
         yield pa.RecordBatch.from_arrays(
             [pa.array(key[out]), pa.array(place[out]), pa.array(bucket[out], mask=whole[out])], names=["key", "place", "bucket"]
         )
-        carried = rows[:, leads & (bucket == bucket[-1])]
+        kept = leads & (bucket == bucket[-1])
+        carried, written = rows[:, kept], (done | out)[kept]
 
 
 def _unpacked(rows: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridcast.llm import near_duplicates as near
+from gridcast.llm import repeated_text
 from gridcast.llm.decontamination import cut_passages, find_passages, words_hit
 from gridcast.llm.repeated_text import cut_repeated_text
 
@@ -122,3 +125,23 @@ def test_text_after_a_passage_many_documents_share_is_kept(documents):
         starts = [text[:end] for end in range(len(passage), len(text) + 1)]
         assert removed[i] == max((len(s) for s in starts if s in seen), default=0), i
         seen.update(starts)
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other():
+    template, count = np.arange(60), 3_000
+    sets = [np.concatenate([template, 1_000 + 60 * i + np.arange(60)]) for i in range(count)]
+    sets[7] = np.concatenate([sets[5][:115], [5, 6, 7, 8, 9_999_999]])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    mates = near._sharing_rare(codes, np.array([len(s) for s in sets]), 85)
+    met = [set(mates(i).tolist()) - {i} for i in range(count)]
+    assert met[5] == {7} and met[7] == {5} and sum(map(len, met)) == 2
+
+
+def test_members_of_a_large_bucket_are_written_once():
+    # One bucket of different stretches that share their left side, over many batches.
+    bucket = 1 << 2 * repeated_text.SIDE_BITS | 1 << repeated_text.SIDE_BITS
+    rows = 5_000
+    columns = [np.full(rows, bucket), np.arange(rows), np.arange(rows) << 31, np.arange(rows) * 7 + 1]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c[a : a + 100]) for c in columns], names=["b", "k", "p", "s"]) for a in range(0, rows, 100)]
+    keys = np.concatenate([b.column(0).to_numpy() for b in repeated_text._refine(iter(batches))])
+    assert sorted(keys) == list(range(rows))
