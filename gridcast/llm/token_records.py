@@ -48,25 +48,34 @@ def frame(payload: bytes) -> bytes:
     return b"".join((length, struct.pack("<I", masked_checksum(length)), payload, struct.pack("<I", masked_checksum(payload))))
 
 
+def _next_payload(file, path: str) -> bytes | None:
+    """The payload of the record at the file's position, None at its end; ValueError on a wrong checksum."""
+    head = file.read(HEAD_BYTES)
+    if not head:
+        return None
+    if len(head) == HEAD_BYTES:
+        length, check = struct.unpack(HEAD, head)
+        if check == masked_checksum(head[:8]):
+            payload, end = file.read(length), file.read(4)
+            if end == struct.pack("<I", masked_checksum(payload)):
+                return payload
+    raise ValueError(f"damaged record in {path}")
+
+
 def read_records(path: str) -> Iterator[bytes]:
     """The payloads of a record file in order; raises ValueError on a wrong checksum."""
     system, inner = store(path)
     with system.open_input_stream(inner, buffer_size=1 << 20) as file:
-        while head := file.read(HEAD_BYTES):
-            length, check = struct.unpack(HEAD, head)
-            payload = file.read(length)
-            (end,) = struct.unpack("<I", file.read(4))
-            if check != masked_checksum(head[:8]) or end != masked_checksum(payload):
-                raise ValueError(f"damaged record in {path}")
+        while (payload := _next_payload(file, path)) is not None:
             yield payload
 
 
-def read_record_at(path: str, offset: int) -> bytes:
-    """The payload of the record that the index places at ``offset``."""
+def read_record_at(path: str, offset: int) -> bytes | None:
+    """The payload of the record that the index places at ``offset``; raises ValueError on a wrong checksum."""
     system, inner = store(path)
     with system.open_input_file(inner) as file:
         file.seek(offset)
-        return file.read(struct.unpack(HEAD, file.read(HEAD_BYTES))[0])
+        return _next_payload(file, path)
 
 
 def write_token_records(docs: DataFrame, tokenizer_file: str, end_id: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
