@@ -1,11 +1,14 @@
 """Stages of the corpus pipeline: each applies one operator and keeps the columns of its documents.
 
 A stage takes (spark, docs, folder); ``folder`` holds the other tables, such
-as ``benchmark``. An empty table goes through every stage.
+as ``benchmark``. An empty table goes through every stage. Columns that a
+stage does not need pass through with their values, whatever their names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,24 +21,39 @@ from gridcast.llm.token_records import read_token_records, write_token_records
 from gridcast.plans.workspace import prepare_session, read_table
 
 
+def _on_columns(docs: DataFrame, used: tuple[str, ...], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of a step that keeps its input's columns; those not in ``used`` have neutral names meanwhile."""
+    names = [c if c in used else f"column{i}" for i, c in enumerate(docs.columns)]
+    return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with text in one of the labelled languages; those without a letter or a clear language go."""
+    """Documents with text in one of the labelled languages; those without a letter or a clear language, null texts too, go.
+
+    Repeated rows are judged alike and all stay or go.
+    """
     prepare_session(spark)
-    known = predict_language(docs, train_trees(docs))
-    return known.where("lang_pred != 'und' and score >= 0.5").select(*docs.columns)
+    trees = train_trees(docs)
+    return _on_columns(docs, ("text",), lambda rows: predict_language(rows, trees).where("lang_pred != 'und' and score >= 0.5"))
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies. Word shingles of five, similarity 0.8 or more."""
+    """One document of each group of near copies and repeated rows. Word shingles of five, similarity 0.8 or more.
+
+    Documents without words, null texts too, all stay.
+    """
     prepare_session(spark)
     return keep_one(docs, percent=80)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of benchmark items; documents that are little else go."""
+    """Documents without passages of benchmark items; documents that are little else go.
+
+    Null texts and repeated rows stay. ``n_chars`` follows the cut text.
+    """
     prepare_session(spark)
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    cut = cut_passages(found)
+    items = read_table(spark, sf_dir, "benchmark")
+    cut = _on_columns(docs, ("text",), lambda rows: cut_passages(find_passages(rows, items)))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
