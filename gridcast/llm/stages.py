@@ -17,6 +17,7 @@ from gridcast.llm.jobs import default_tokenizer
 from gridcast.llm.language_id import predict_language, train_trees
 from gridcast.llm.mixing import mix
 from gridcast.llm.near_duplicates import keep_one
+from gridcast.llm.shared_files import stored
 from gridcast.llm.token_records import read_token_records, write_token_records
 from gridcast.plans.workspace import prepare_session, read_table
 
@@ -53,7 +54,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     prepare_session(spark)
     items = read_table(spark, sf_dir, "benchmark")
-    cut = _on_columns(docs, ("text",), lambda rows: cut_passages(find_passages(rows, items)))
+    # Stored in between, the search runs once for both the texts to cut and the others, and no task needs two Python workers.
+    cut = _on_columns(docs, ("text",), lambda rows: cut_passages(stored(find_passages(rows, items), "found-passages")))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
