@@ -36,11 +36,12 @@ def run_stream(
     query.awaitTermination()
 
 
-def stream_hourly(spark: SparkSession, state: str, source: str, schema) -> DataFrame:
+def stream_hourly(spark: SparkSession, state: str, source: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """Maintain the hourly table from raw telemetry files landing under ``source``.
 
-    Files are taken in the order they appear, one per micro-batch. The
-    stream's progress is checkpointed under ``state``; a micro-batch that is
+    Files are taken in the order they appear, ``files_per_trigger`` in each
+    micro-batch. A micro-batch costs a few seconds whatever its size, so a
+    delivery of many files is best taken at once. The stream's progress is checkpointed under ``state``; a micro-batch that is
     replayed after a stop merges to the same table, so readings are neither
     lost nor counted twice.
     """
@@ -50,5 +51,5 @@ def stream_hourly(spark: SparkSession, state: str, source: str, schema) -> DataF
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         upsert.merge_batch(batch.sparkSession, state, batch, f"stream-{batch_id:06d}")
 
-    run_stream(spark, source, schema, f"{state}/checkpoint", on_batch)
+    run_stream(spark, source, schema, f"{state}/checkpoint", on_batch, files_per_trigger)
     return upsert.hourly_table(spark, state)

@@ -81,20 +81,24 @@ def stream_scores(
     forecast_source: str,
     telemetry_schema,
     forecast_schema,
+    files_per_trigger: tuple[int, int] = (1, 1),
 ) -> DataFrame:
-    """Run (or resume) the combined stream to the end of both folders; returns the score table."""
+    """Run (or resume) the combined stream to the end of both folders; returns the score table.
+
+    Every micro-batch takes ``files_per_trigger`` files of telemetry and of forecasts.
+    """
     telemetry_columns = [f.name for f in spark.createDataFrame([], telemetry_schema).schema.fields]
     forecast_columns = [f.name for f in spark.createDataFrame([], forecast_schema).schema.fields]
     if not upsert.is_initialised(spark, state):
         upsert.initialise(spark, state, spark.createDataFrame([], telemetry_schema))
 
     tele_stream = (
-        spark.readStream.schema(telemetry_schema).option("maxFilesPerTrigger", 1)
+        spark.readStream.schema(telemetry_schema).option("maxFilesPerTrigger", files_per_trigger[0])
         .option("recursiveFileLookup", "true").parquet(telemetry_source)
         .withColumn("_kind", F.lit("telemetry"))
     )
     fc_stream = (
-        spark.readStream.schema(forecast_schema).option("maxFilesPerTrigger", 1)
+        spark.readStream.schema(forecast_schema).option("maxFilesPerTrigger", files_per_trigger[1])
         .option("recursiveFileLookup", "true").parquet(forecast_source)
         .withColumn("_kind", F.lit("forecast"))
     )
