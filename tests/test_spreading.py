@@ -1,6 +1,20 @@
 import math
 
+from pyspark.sql import functions as F
+
 from gridcast.operators import arima
+from gridcast.operators.parallel import fit_partitions, spread
+
+
+def test_fits_stay_spread_where_rows_are_hashed_on_the_same_columns(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", str(fit_partitions(spark.range(1))))
+        series = spark.range(2_000).groupBy((F.col("id") % 500).alias("series")).agg(F.sum("id").alias("total"))
+        used = spread(series, "series").select(F.spark_partition_id().alias("p")).distinct().count()
+        assert used > fit_partitions(series) / 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_all_orders_of_a_series_are_fitted_together(spark):
