@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.llm import stages
 from gridcast.llm.shared_files import run_folder
-from gridcast.plans.workspace import prepare_session, read_table
+from gridcast.plans.workspace import prepare_workers, read_table
 
 STAGES = [
     ("language", stages.keep_known_languages),
@@ -25,7 +25,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table of a folder."""
-    prepare_session(spark)
+    prepare_workers(spark)
     docs = read_table(spark, sf_dir, "documents")
     folder = run_folder(spark, "corpus")
     for name, stage in STAGES:

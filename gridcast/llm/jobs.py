@@ -19,7 +19,7 @@ from gridcast.llm.quality_ledger import passes, quality_ledger
 from gridcast.llm.repeated_text import cut_repeated_text
 from gridcast.llm.token_counts import count_tokens
 from gridcast.llm.token_records import read_token_records, write_token_records
-from gridcast.plans.workspace import prepare_session, read_table
+from gridcast.plans.workspace import prepare_workers, read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -51,7 +51,7 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the weighted mix takes from each document, with its source's size and target."""
-    prepare_session(spark)
+    prepare_workers(spark)
     rows = sized(read_table(spark, sf_dir, "documents"), keep=("doc_id",)).checkpoint()
     return planned(rows, mixture_plan(rows)).select(
         "doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken")
@@ -64,7 +64,7 @@ def default_tokenizer() -> str:
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a 512-token context."""
-    prepare_session(spark)
+    prepare_workers(spark)
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return count_tokens(docs, default_tokenizer()).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit")
@@ -73,14 +73,14 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every document's token ids as binary records and describe each from the files read back."""
-    prepare_session(spark)
+    prepare_workers(spark)
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return read_token_records(write_token_records(docs, default_tokenizer())).withColumnRenamed("key", "doc_id")
 
 
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of each document inside ten-word passages of benchmark items, and which items."""
-    prepare_session(spark)
+    prepare_workers(spark)
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
     return found.select(
@@ -91,7 +91,7 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document, learned from the labelled documents outside the held-out fifth."""
-    prepare_session(spark)
+    prepare_workers(spark)
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
     trees = train_trees(docs.where(~in_fold("doc_id", 5, 0)))
     held_out = in_fold("doc_id", 5, 0).alias("held_out")
@@ -100,7 +100,7 @@ def document_language(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Component of near-duplicates of every document, and whether it is the one to keep."""
-    prepare_session(spark)
+    prepare_workers(spark)
     found = near_duplicates(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return found.select(
         "doc_id", "n_shingles", F.col("component").alias("component_id"), F.col("doc_id").eqNullSafe(F.col("component")).alias("kept")
@@ -109,14 +109,14 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of each document without 50-byte strings that earlier documents have."""
-    prepare_session(spark)
+    prepare_workers(spark)
     cut = cut_repeated_text(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log10 probability of every document under a bigram model of six sevenths of them."""
-    prepare_session(spark)
+    prepare_workers(spark)
     held_out = in_fold("doc_id", 7, 2).alias("held_out")
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", held_out)
     model = train(docs.where("not held_out"))
@@ -127,7 +127,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_pair_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document with a table of byte-pair ranks, decode the ids again, and describe both."""
-    prepare_session(spark)
+    prepare_workers(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     both = decode_tokens(encode_texts(docs, path).drop("text"), path)
@@ -140,6 +140,6 @@ def byte_pair_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def item_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, with their scores."""
-    prepare_session(spark)
+    prepare_workers(spark)
     index = index_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return search(index, read_table(spark, sf_dir, "benchmark")).withColumnRenamed("key", "doc_id")

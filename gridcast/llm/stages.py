@@ -19,7 +19,7 @@ from gridcast.llm.mixing import mix
 from gridcast.llm.near_duplicates import keep_one
 from gridcast.llm.shared_files import stored
 from gridcast.llm.token_records import read_token_records, write_token_records
-from gridcast.plans.workspace import prepare_session, read_table
+from gridcast.plans.workspace import prepare_workers, read_table
 
 
 def _on_columns(docs: DataFrame, used: tuple[str, ...], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -33,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows are judged alike and all stay or go.
     """
-    prepare_session(spark)
+    prepare_workers(spark)
     trees = train_trees(docs)
     return _on_columns(docs, ("text",), lambda rows: predict_language(rows, trees).where("lang_pred != 'und' and score >= 0.5"))
 
@@ -43,7 +43,7 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without words, null texts too, all stay.
     """
-    prepare_session(spark)
+    prepare_workers(spark)
     return keep_one(docs, percent=80)
 
 
@@ -52,7 +52,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null texts and repeated rows stay. ``n_chars`` follows the cut text.
     """
-    prepare_session(spark)
+    prepare_workers(spark)
     items = read_table(spark, sf_dir, "benchmark")
     # Stored in between, the search runs once for both the texts to cut and the others, and no task needs two Python workers.
     cut = _on_columns(docs, ("text",), lambda rows: cut_passages(stored(find_passages(rows, items), "found-passages")))
@@ -61,11 +61,11 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents taken as often as their source's share of the mix asks for."""
-    prepare_session(spark)
+    prepare_workers(spark)
     return mix(docs)
 
 
 def encode_records(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the corpus as token records; one row per document, described from the files read back."""
-    prepare_session(spark)
+    prepare_workers(spark)
     return read_token_records(write_token_records(docs, default_tokenizer())).withColumnRenamed("key", "doc_id")

@@ -1,11 +1,11 @@
 import pytest
 
-from gridcast.plans.workspace import prepare_session
+from gridcast.plans.workspace import prepare_workers
 
 
 @pytest.fixture(scope="session", autouse=True)
 def session(spark):
-    prepare_session(spark)
+    prepare_workers(spark)
     return spark
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import arima
 from gridcast.operators.parallel import fit_partitions, spread
+from gridcast.plans import workspace
 
 
 def test_fits_stay_spread_where_rows_are_hashed_on_the_same_columns(spark):
@@ -17,6 +18,20 @@ def test_fits_stay_spread_where_rows_are_hashed_on_the_same_columns(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_shuffles_start_with_many_partitions_unless_the_user_sets_their_number(spark):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(name, None)
+    try:
+        spark.conf.unset(name)
+        workspace.prepare_session(spark)
+        assert spark.conf.get(name) == "1000"
+        spark.conf.set(name, "50")
+        workspace.prepare_session(spark)
+        assert spark.conf.get(name) == "50"
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def test_all_orders_of_a_series_are_fitted_together(spark):
     # Made-up yearly load; fits that share their steps through time also share the time they took.
     rows = [("a", i, 100 + 10 * math.sin(i / 8) + i * 7 % 5) for i in range(140)]
