@@ -22,6 +22,9 @@ def horizon_scores(grid: DataFrame, searched: DataFrame) -> DataFrame:
     train week and all test weeks that have a later one. A baseline knows the
     loads up to its origin, by running aggregates over the grid. ``n`` counts
     the origins whose target week has a load.
+
+    The rows of all origins and horizons shuffle to very few bytes, so Spark would take them
+    for a small table and collect them on the driver to broadcast them; the hints keep the joins distributed.
     """
     week = Window.partitionBy(*KEYS).orderBy("week_end")
     so_far = week.rowsBetween(Window.unboundedPreceding, 0)
@@ -38,7 +41,8 @@ def horizon_scores(grid: DataFrame, searched: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("h"),
     ).withColumn("target", F.date_add("week_end", F.col("h") * 7))
     targets = rows.where("load_mw is not null").select(*KEYS, F.col("week_end").alias("target"), F.col("load_mw").alias("actual"), "year_ago")
-    pairs = origins.join(targets, [*KEYS, "target"]).join(searched.withColumnRenamed("forecast", "arima"), [*KEYS, "week_end", "h"], "left")
+    pairs = origins.hint("merge").join(targets, [*KEYS, "target"]).hint("merge").join(
+        searched.withColumnRenamed("forecast", "arima"), [*KEYS, "week_end", "h"], "left")
     forecasts = {
         "historical_mean": F.col("historical_mean"), "naive": F.col("naive"), "seasonal_naive": F.col("year_ago"),
         "drift": F.col("naive") + F.col("h") * F.col("slope"), "arima": F.col("arima"),

@@ -4,6 +4,8 @@ import contextlib
 import io
 import os
 
+from pyspark.sql import functions as F
+
 from gridcast.plans import issued, preparation
 
 
@@ -77,3 +79,16 @@ def test_month_partitioned_hourly_write_is_rebalanced_not_spread_over_every_task
     plan = write_layout(hourly, ["month"], ["month", "point_code", "hour_ts"])._jdf.queryExecution().optimizedPlan()
     text = plan.toString()
     assert "RebalancePartitions [month" in text
+
+
+def test_scores_by_horizon_collect_no_table_on_the_driver(spark):
+    from gridcast.plans.horizon import horizon_scores
+
+    # Made-up weekly loads of one point, the last ten weeks of which are tested.
+    days = F.date_add(F.lit("2019-01-06").cast("date"), (F.col("id") * 7).cast("int"))
+    grid = spark.range(80).select(F.lit("a").alias("point_code"), days.alias("week_end"), F.col("id").cast("double").alias("load_mw"),
+                                  F.when(F.col("id") < 70, "train").otherwise("test").alias("split"))
+    searched = grid.select("point_code", "week_end", F.lit(1).alias("h"), F.col("load_mw").alias("forecast"))
+    scores = horizon_scores(grid, searched)
+    assert {r.n for r in scores.where("h = 1").collect()} == {10}
+    assert "Broadcast" not in scores._jdf.queryExecution().executedPlan().toString()
