@@ -92,3 +92,15 @@ def test_scores_by_horizon_collect_no_table_on_the_driver(spark):
     scores = horizon_scores(grid, searched)
     assert {r.n for r in scores.where("h = 1").collect()} == {10}
     assert "Broadcast" not in scores._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reading_filters_compile_to_code_that_the_jvm_optimises(spark, data_dir):
+    # The JVM only interprets methods of more than 8,000 bytes.
+    for rows in (preparation.hourly_table(spark, data_dir), issued.paired_table(spark, data_dir).where("actual is not null")):
+        spark.conf.set("spark.sql.adaptive.enabled", False)
+        try:
+            parts = rows.select("*")._jdf.queryExecution().debug().codegenToSeq()
+        finally:
+            spark.conf.unset("spark.sql.adaptive.enabled")
+        sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
+        assert sizes and max(sizes) < 8000
