@@ -104,3 +104,12 @@ def test_reading_filters_compile_to_code_that_the_jvm_optimises(spark, data_dir)
             spark.conf.unset("spark.sql.adaptive.enabled")
         sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
         assert sizes and max(sizes) < 8000
+
+
+def test_model_jobs_read_the_telemetry_once_to_store_the_weekly_load(spark, data_dir):
+    from gridcast.plans import exploration, features, models
+
+    for rows in (exploration.holdout_table(spark, data_dir), features.merged_weekly_table(spark, data_dir), models.load_grid(spark, data_dir)):
+        assert "utc_timestamp" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    stored = {tuple(r) for r in preparation.stored_weekly_table(spark, data_dir).select("point_code", "week_end", "n_obs").collect()}
+    assert stored == {tuple(r) for r in preparation.weekly_table(spark, data_dir).select("point_code", "week_end", "n_obs").collect()}
