@@ -113,3 +113,9 @@ def test_model_jobs_read_the_telemetry_once_to_store_the_weekly_load(spark, data
         assert "utc_timestamp" not in rows._jdf.queryExecution().optimizedPlan().toString()
     stored = {tuple(r) for r in preparation.stored_weekly_table(spark, data_dir).select("point_code", "week_end", "n_obs").collect()}
     assert stored == {tuple(r) for r in preparation.weekly_table(spark, data_dir).select("point_code", "week_end", "n_obs").collect()}
+
+
+def test_data_splits_take_the_weekly_load_from_the_stored_hours(spark, data_dir):
+    from gridcast.plans import trees
+
+    assert "utc_timestamp" not in trees.model_data_splits(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
