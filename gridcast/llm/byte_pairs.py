@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import base64
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -62,10 +63,7 @@ EVERYWHERE = """best AS MATERIALIZED (
 )
 SELECT p.piece, p.place, if(c.place IS NULL, p.next, p.after), if(c.place IS NULL, p.token, p.merged), p.round + 1
 FROM pairs p JOIN best b ON p.piece = b.piece LEFT JOIN chosen c ON c.place = p.place ANTI JOIN chosen g ON g.gone = p.place"""
-DECODED = """
-SELECT word, unhex(array_to_string(list(letters ORDER BY place), '')) AS data
-FROM ids JOIN vocabulary USING (token) GROUP BY word ORDER BY word
-"""
+DECODED = "SELECT unhex(array_to_string(list_select(letters, places), '')) AS data FROM ids, vocabulary ORDER BY word"
 
 
 def read_ranks(tokens: bytes) -> dict[bytes, int]:
@@ -99,6 +97,7 @@ class Encoder:
 
         self.pattern = regex.compile(PIECES)
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.tokens = dict(zip(ranks, np.array(list(ranks.values()), "<i4").reshape(-1, 1).view("V4").ravel().tolist()))
         merges = np.array([
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items() for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks
@@ -108,7 +107,7 @@ class Encoder:
         self.spaced: dict[str, bytes] = {}
         self.plain: dict[str, bytes] = {}
 
-    def merge(self, pieces: list[bytes], contracted: str) -> list[bytes]:
+    def merge(self, pieces: Sequence[bytes], contracted: str) -> list[bytes]:
         """The token ids of each piece."""
         data = np.frombuffer(b"".join(pieces), np.uint8)
         sizes = np.array([len(p) for p in pieces])
@@ -138,22 +137,31 @@ class Encoder:
     def _learn(self, plain: set[str], spaced: set[str]) -> None:
         """Encode new words: cut them into pieces, and merge the pieces that are new as well."""
         # A word of plain letters is one piece; only the others need the pattern.
-        words = {
-            before + word: [before + word] if word.isascii() and word.isalpha() else self.pattern.findall(before + word)
-            for before, some in (("", plain), (" ", spaced)) for word in some
-        }
-        ids = {piece: self.known(piece) for found in words.values() for piece in found}
-        new = [piece.encode() for piece, known in ids.items() if known is None]
-        for contracted, some in ((LEFTMOST, [p for p in new if len(p) <= SHORT]), (EVERYWHERE, [p for p in new if len(p) > SHORT])):
-            for places in _groups(np.array([len(p) for p in some])):
-                group = some[places.start : places.stop]
-                ids.update(zip([p.decode() for p in group], self.merge(group, contracted)))
-        ids.update([(word, b"".join([ids[piece] for piece in found])) for word, found in words.items() if len(found) != 1])
-        for text, value in ids.items():
+        new, cut = set(), {}
+        for before, words in (("", plain), (" ", spaced)):
+            for word in words:
+                if word.isascii() and word.isalpha():
+                    new.add(before + word)
+                else:
+                    cut[before + word] = self.pattern.findall(before + word)
+        new.update(piece for piece in set(chain.from_iterable(cut.values())) if self.known(piece) is None)
+        data = {piece: piece.encode() for piece in new}
+        # A piece that is a token needs no merging.
+        self._remember((piece, self.tokens[some]) for piece, some in data.items() if some in self.tokens)
+        left = [(piece, some) for piece, some in data.items() if some not in self.tokens]
+        for contracted, long in ((LEFTMOST, False), (EVERYWHERE, True)):
+            group = [pair for pair in left if (len(pair[1]) > SHORT) == long]
+            for places in _groups(np.array([len(some) for _, some in group])):
+                pieces, some = zip(*group[places.start : places.stop])
+                self._remember(zip(pieces, self.merge(some, contracted)))
+        self._remember([(word, b"".join(map(self.known, pieces))) for word, pieces in cut.items() if len(pieces) != 1])
+
+    def _remember(self, found: Iterable[tuple[str, bytes]]) -> None:
+        for text, ids in found:
             if text[:1] == " ":
-                self.spaced[text[1:]] = value
+                self.spaced[text[1:]] = ids
             else:
-                self.plain[text] = value
+                self.plain[text] = ids
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin."""
@@ -182,18 +190,20 @@ class Decoder:
     """The bytes of a tokenizer's tokens in a database."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.database = _database("vocabulary", token=pa.array(ranks.values(), pa.int32()), letters=[token.hex() for token in ranks])
         self.known = np.zeros(max(ranks.values()) + 1, bool)
         self.known[list(ranks.values())] = True
+        letters = {rank: token.hex() for token, rank in ranks.items()}
+        # One row with the list of all tokens' bytes, by id.
+        self.database = _database("vocabulary", letters=[[letters.get(rank) for rank in range(len(self.known))]])
 
     def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
         """The bytes of lists of ids that lie in a row."""
         if len(ids) and not (0 <= ids.min() and ids.max() < len(self.known) and self.known[ids].all()):
             raise ValueError("token ids outside the vocabulary")
-        word = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        self.database.register("ids", pa.table({"word": word, "place": np.arange(len(ids), dtype=np.int32), "token": ids}))
-        decoded = dict(zip(*self.database.sql(DECODED).to_arrow_table().to_pydict().values()))
-        return [decoded.get(at, b"") for at in range(len(sizes))]
+        # Places in a list begin at 1.
+        places = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(ids + 1, pa.int32()))
+        self.database.register("ids", pa.table({"word": np.arange(len(sizes)), "places": places}))
+        return self.database.sql(DECODED).to_arrow_table()["data"].to_pylist()
 
 
 @functools.lru_cache(maxsize=2)

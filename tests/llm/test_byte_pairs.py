@@ -71,3 +71,11 @@ def test_job_describes_ids_and_texts(spark, documents, library, texts, tmp_path)
     empty = f"{tmp_path}/empty"
     documents([None]).limit(0).write.parquet(f"{empty}/documents.parquet")
     assert byte_pair_tokens(spark, empty).count() == 0
+
+
+def test_pieces_that_are_tokens_need_no_merging(library, monkeypatch):
+    ranks = {library.decode_single_token_bytes(i): i for i in range(library.n_vocab)}
+    encoder = byte_pairs.Encoder(ranks)
+    monkeypatch.setattr(encoder, "merge", None)
+    ids, _ = encoder.encode(["the word of the\nword"])
+    assert ids.tolist() == library.encode_ordinary("the word of the\nword")
